@@ -8,6 +8,9 @@ need.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
@@ -47,17 +50,25 @@ def build_session(
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables.
+    """The cluster's shared folder for checkpoints, stream progress and job outputs.
 
-    Read from ``spark.checkpoint.dir``; jobs that keep stream progress or cut
-    lineage write below it. A machine-local folder would be lost with its
-    executor, so there is no fallback: the setting must be present.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    On a cluster it must be set: a machine-local folder would be lost with
+    its executor. Only a local-mode session without the setting gets a fresh
+    temporary folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        path = tempfile.mkdtemp(prefix="orchard-work-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return str(path).rstrip("/")
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` below the shared work folder."""
+    return f"{shared_work_dir(spark)}/{job}/{uuid.uuid4().hex}"
