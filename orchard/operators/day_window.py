@@ -11,8 +11,10 @@ running day total at every tick, idle ticks included. Computed as:
 3. ``explode(sequence(tick, next_tick - 1 tick))`` fills idle ticks in
    parallel, row by row.
 
-Rankings per tick use ``row_number`` filtered to the top k, which Spark runs
-as a partial window-group limit before the shuffle.
+Rankings per second (:func:`top_k_per_day`) work on one day's per-second
+totals at a time: after step 1 a day holds at most seconds-per-day rows per
+key whatever the data volume, and ranking it in one vectorized pass avoids
+sorting the filled (second x key) rows twice through a shuffle.
 """
 
 from __future__ import annotations
@@ -62,24 +64,101 @@ def day_tick_totals(
 
 
 def fill_ticks(totals: DataFrame, tick_seconds: int = 1) -> DataFrame:
-    """Repeat each running total on every tick up to the next tick with data."""
-    step = F.expr(f"INTERVAL {int(tick_seconds)} SECONDS")
-    last = F.timestamp_micros(F.unix_micros("next_tick") - F.lit(tick_seconds * times.MICROS_PER_SECOND))
-    return totals.withColumn(
-        "tick_start", F.explode(F.sequence(F.col("tick_start"), last, step))
-    ).drop("next_tick")
+    """Repeat each running total on every tick up to the next tick with data.
 
+    The tick sequence is built on whole epoch seconds (integer arithmetic),
+    then turned back into instants.
+    """
+    # The per-tick totals are small, so adaptive execution would pack them
+    # into a few partitions; spreading them over a fixed number first keeps
+    # the (much larger) filled output from being produced by one task.
+    parts = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [c for c in totals.columns if c not in ("tick_start", "next_tick", "day_total")][:2]
+    totals = totals.repartition(parts, *keys)
+    first = F.unix_seconds("tick_start")
+    last = F.unix_seconds("next_tick") - F.lit(tick_seconds)
+    ticks = F.explode(F.sequence(first, last, F.lit(tick_seconds).cast("long")))
+    exploded = totals.withColumn("_tick_s", ticks)
+    return exploded.withColumn("tick_start", F.timestamp_seconds("_tick_s")).drop("next_tick", "_tick_s")
 
-def top_k_per_tick(
-    filled: DataFrame,
-    key: str,
-    value: str,
-    k: int,
-    tick: str = "tick_start",
-) -> DataFrame:
-    """Top ``k`` keys per tick by ``value`` descending, ties by key ascending.
 
-    Adds ``rank`` (1-based). Fewer keys at a tick give fewer ranks.
+_RANKED_SCHEMA = "day date, tick_s long, rank int, key string, total_cents long, grand_cents long"
+
+
+def _rank_one_day(k: int, day_seconds: int):
+    import numpy as np
+    import pandas as pd
+
+    def rank(pdf: pd.DataFrame) -> pd.DataFrame:
+        day = pdf["day"].iloc[0]
+        start = int(pd.Timestamp(day).value // 1_000_000_000)
+        end = start + day_seconds
+        keys = np.array(sorted(pdf["key"].unique()))
+        col = np.searchsorted(keys, pdf["key"].to_numpy())
+        first = int(pdf["tick_s"].min())
+        n = end - first
+        row = pdf["tick_s"].to_numpy().astype(np.int64) - first
+        cents = np.zeros((n, len(keys)), dtype=np.int64)
+        changed = np.zeros((n, len(keys)), dtype=bool)
+        cents[row, col] = pdf["cents"].to_numpy()
+        changed[row, col] = True
+        # Forward-fill each key's running total from its last tick with data.
+        last = np.where(changed, np.arange(n)[:, None], -1)
+        np.maximum.accumulate(last, axis=0, out=last)
+        present = last >= 0
+        filled = np.take_along_axis(cents, np.maximum(last, 0), axis=0)
+        filled[~present] = 0
+        grand = filled.sum(axis=1)
+        # Order by total descending, then key ascending; absent keys last.
+        order_key = np.where(present, -filled * len(keys) + np.arange(len(keys))[None, :], np.iinfo(np.int64).max)
+        kk = min(k, len(keys))
+        top = np.argsort(order_key, axis=1, kind="stable")[:, :kk]
+        top_present = np.take_along_axis(present, top, axis=1)
+        ticks, ranks = np.nonzero(top_present)
+        chosen = top[ticks, ranks]
+        return pd.DataFrame(
+            {
+                "day": day,
+                "tick_s": first + ticks.astype(np.int64),
+                "rank": (ranks + 1).astype(np.int32),
+                "key": keys[chosen],
+                "total_cents": filled[ticks, chosen],
+                "grand_cents": grand[ticks],
+            }
+        )
+
+    return rank
+
+
+def top_k_per_day(totals: DataFrame, key: str, k: int, day_seconds: int = 86_400) -> DataFrame:
+    """Top ``k`` keys at every second of each day, with the day's grand total.
+
+    ``totals`` is the output of :func:`day_tick_totals` (running totals at the
+    seconds with data). One group per day holds at most seconds-per-day rows
+    per key whatever the input volume; within it the totals are
+    forward-filled over the seconds, ranked (total descending, key
+    ascending) and summed in exact integer cents with numpy. Seconds run from
+    the day's first second with data to its last second.
+
+    Returns ``day, tick_start, rank, <key>, total_cents, grand_cents``.
     """
-    order = Window.partitionBy(tick).orderBy(F.col(value).desc(), F.col(key).asc())
-    return filled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    src = totals.select(
+        "day",
+        F.unix_seconds("tick_start").alias("tick_s"),
+        F.col(key).cast("string").alias("key"),
+        (F.col("day_total") * F.lit(100)).cast("long").alias("cents"),
+    )
+    ranked = src.groupBy("day").applyInPandas(_rank_one_day(k, day_seconds), _RANKED_SCHEMA)
+    return ranked.select(
+        "day",
+        F.timestamp_seconds("tick_s").alias("tick_start"),
+        "rank",
+        F.col("key").alias(key),
+        "total_cents",
+        "grand_cents",
+    )
+
+
+def cents_to_decimal(cents: str, precision: int = 28) -> Column:
+    """Exact decimal with 2 places from a bigint number of cents."""
+    return (F.col(cents).cast(f"decimal({precision},0)") / F.lit(100)).cast(f"decimal({precision},2)")

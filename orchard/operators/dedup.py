@@ -15,3 +15,14 @@ from pyspark.sql import DataFrame
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
     """One row per value of ``key`` (rows sharing it are copies)."""
     return df.dropDuplicates([key])
+
+
+def distinct_copies(df: DataFrame) -> DataFrame:
+    """Drop redelivered copies from a frame that still holds the arrival id.
+
+    Copies are equal in every column, so after projecting and filtering
+    (which treat copies alike) ``distinct`` is the same as one row per id.
+    It plans as a hash aggregate with every column as key (no per-group
+    buffers), and lets filters and column pruning reach the Parquet scan.
+    """
+    return df.distinct()

@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.functions import times
-from orchard.operators.day_window import day_tick_totals, fill_ticks, top_k_per_tick
+from orchard.operators.day_window import cents_to_decimal, day_tick_totals, fill_ticks, top_k_per_day
 from orchard.plans.inputs import distinct_records, goods_types
 
 
 def priced_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sales with a category and a unit price (category as stored)."""
-    return (
-        distinct_records(spark, tables_dir, "goods_sales")
-        .where(F.col("category").isNotNull() & F.col("unit_price").isNotNull())
-        .select("sale_id", "ts", "category", "unit_price")
+    return distinct_records(
+        spark,
+        tables_dir,
+        "goods_sales",
+        ["sale_id", "ts", "category", "unit_price"],
+        F.col("category").isNotNull() & F.col("unit_price").isNotNull(),
     )
 
 
@@ -54,16 +56,14 @@ def day_sales_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     sums every category's day total at that second, rounded half-up to cents.
     """
     totals = day_tick_totals(priced_sales(spark, tables_dir), "category", "unit_price")
-    filled = fill_ticks(totals)
-    top = top_k_per_tick(filled, "category", "day_total", 3)
-    grand = filled.groupBy("tick_start").agg(F.sum("day_total").alias("grand"))
-    return top.join(grand, "tick_start").select(
+    board = top_k_per_day(totals, "category", 3)
+    return board.select(
         "day",
         "tick_start",
-        F.col("rank").cast("int").alias("rank"),
+        "rank",
         "category",
-        F.col("day_total").cast("decimal(28,2)").alias("category_total"),
-        F.round("grand", 2).cast("decimal(28,2)").alias("grand_total"),
+        cents_to_decimal("total_cents").alias("category_total"),
+        cents_to_decimal("grand_cents").alias("grand_total"),
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orchard.functions import money, times
 from orchard.operators import joins, nesting
 from orchard.operators.alerts import is_violation
-from orchard.operators.day_window import day_tick_totals, fill_ticks, top_k_per_tick
+from orchard.operators.day_window import cents_to_decimal, day_tick_totals, top_k_per_day
 from orchard.plans import app_events, sales_windows
 from orchard.session import run_dir
 from orchard.sources.tables import RATE_TICKS, SCHEMAS
@@ -367,8 +367,14 @@ def run_interval_join_with_late_drop(
     rates = rates.where(joins.nonzero_rate("rate")).select(
         "rate_seq", "from_ccy", "to_ccy", "rate", F.col("ts").alias("r_ts")
     )
+    # A one-second bucket as a second equi-join key keeps each state lookup to
+    # the neighbouring second instead of every buffered row of the currency.
+    orders = orders.withColumn("o_bucket", F.unix_seconds("o_ts"))
+    r_s = F.unix_seconds("r_ts")
+    rates = rates.withColumn("r_bucket", F.explode(F.sequence(r_s - F.lit(1), r_s + F.lit(1))))
     cond = (
         (orders["currency"] == rates["from_ccy"])
+        & (orders["o_bucket"] == rates["r_bucket"])
         & (orders["o_ts"] > rates["r_ts"] - F.expr("INTERVAL 500 MILLISECONDS"))
         & (orders["o_ts"] < rates["r_ts"] + F.expr("INTERVAL 500 MILLISECONDS"))
     )
@@ -417,13 +423,10 @@ def run_day_sales_leaderboard(
         days = batch.select("day").distinct()
         sums = sinks.read_latest(batch.sparkSession, ticks_path, ["day", "category", "ts"]).join(days, "day", "left_semi")
         totals = day_tick_totals(sums, "category", "tick_sum")
-        filled = fill_ticks(totals)
-        top = top_k_per_tick(filled, "category", "day_total", 3)
-        grand = filled.groupBy("tick_start").agg(F.sum("day_total").alias("grand"))
-        board = top.join(grand, "tick_start").select(
-            "day", "tick_start", F.col("rank").cast("int").alias("rank"), "category",
-            F.col("day_total").cast("decimal(28,2)").alias("category_total"),
-            F.round("grand", 2).cast("decimal(28,2)").alias("grand_total"),
+        board = top_k_per_day(totals, "category", 3).select(
+            "day", "tick_start", "rank", "category",
+            cents_to_decimal("total_cents").alias("category_total"),
+            cents_to_decimal("grand_cents").alias("grand_total"),
         )
         board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
             board_path
