@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from orchard.functions import times
 from orchard.operators import ordered, rows
+from orchard.operators.iterate import iterate_until
 from orchard.operators.windows import window_bounds
 from orchard.plans.inputs import distinct_records, raw
+from orchard.session import run_dir
 
 # Field order of a sale record, as the positional projection counts it.
 SALE_RECORD_FIELDS = ["goods_no", "category", "unit_price", "currency", "qty"]
 
+# Feedback loop: values below this bound go round again (the Fibonacci step
+# of the feedback job), and a row stops after this many rounds at most.
+FEEDBACK_LIMIT = 100
+FEEDBACK_MAX_ROUNDS = 30
+
 # Tolerated disorder of the sales feed: a row more than this behind the
 # greatest event time already seen counts as late.
 LATE_BOUND_MS = 100
@@ -184,6 +191,37 @@ def global_window_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fibonacci_step(df: DataFrame) -> DataFrame:
+    """One turn of the feedback loop: ``(prev, value) -> (value, prev + value)``."""
+    return df.select(
+        *[c for c in df.columns if c not in ("prev", "value")],
+        F.col("value").alias("prev"),
+        (F.col("prev") + F.col("value")).alias("value"),
+    )
+
+
+def stream_iterate_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale's quantity fed back through a Fibonacci step until it reaches 100.
+
+    Seeds are distinct sales with a quantity, starting from ``(0, qty)``;
+    every round replaces ``(prev, value)`` with ``(value, prev + value)``.
+    Values below 100 go round again, the others leave with the number of
+    rounds taken. Quantities that can never grow (0 or negative) leave as
+    soon as that is certain, with ``reached`` false.
+    """
+    seeds = distinct_records(spark, tables_dir, "goods_sales", ["sale_id", "qty"], F.col("qty").isNotNull())
+    seeds = seeds.select("sale_id", "qty", F.lit(0).cast("long").alias("prev"), F.col("qty").cast("long").alias("value"))
+    out = iterate_until(
+        seeds,
+        fibonacci_step,
+        lambda df: F.col("value") >= FEEDBACK_LIMIT,
+        f"{run_dir(spark, 'feedback')}/out",
+        FEEDBACK_MAX_ROUNDS,
+        stuck=lambda df: (F.col("value") <= 0) & (F.col("prev") <= 0),
+    )
+    return out.select("sale_id", "qty", "rounds", "value", "reached")
+
+
 CATEGORY_HOURLY_REVENUE_SQL = """
 WITH s AS (
     SELECT DISTINCT sale_id, ts, category, unit_price, currency, qty FROM goods_sales

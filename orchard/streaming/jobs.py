@@ -508,3 +508,71 @@ def run_violation_alerts(
         _alert_step(ttl_ms), _ALERT_OUT, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return _start(alerts.writeStream.format("parquet").option("path", target), checkpoint, trigger)
+
+
+# ----------------------------------------------------- wall-clock leaderboard
+
+
+def run_wall_clock_leaderboard(
+    spark: SparkSession,
+    tables_dir: str,
+    base: str,
+    checkpoint: str,
+    day_offset: str = "0 seconds",
+    top: int = 3,
+    max_files_per_trigger: int | None = 1,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """The leaderboard on processing time, refreshed at every trigger.
+
+    Each sale is stamped with the time it is processed; totals per category
+    accumulate in a one-day processing-time window (shifted by
+    ``day_offset``) kept in the state store. Every micro-batch (one per
+    trigger, e.g. ``{"processingTime": "1 second"}``) upserts the changed
+    totals into ``base/totals`` and appends one refresh to ``base/board``:
+    the top categories of the current day window with the grand total,
+    stamped with the refresh time. Unlike the event-time leaderboard, the
+    result depends on when rows are processed.
+    """
+    s = distinct_sales_stream(spark, tables_dir, max_files_per_trigger).where(
+        F.col("category").isNotNull() & F.col("unit_price").isNotNull()
+    )
+    stamped = s.withColumn("processed_at", F.current_timestamp())
+    day = F.window("processed_at", "1 day", "1 day", day_offset)
+    totals = stamped.groupBy(day.alias("w"), "category").agg(F.sum("unit_price").alias("total"))
+    totals_path = f"{base}/totals"
+    board_path = f"{base}/board"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(F.col("w.start").alias("day_start"), "category", "total")
+        sinks.write_changed(changed, batch_id, totals_path)
+        days = changed.select("day_start").distinct()
+        current = sinks.read_latest(batch.sparkSession, totals_path, ["day_start", "category"]).join(
+            days, "day_start", "left_semi"
+        )
+        from pyspark.sql import Window
+
+        cents = (F.col("total") * F.lit(100)).cast("long")
+        ranked = current.withColumn(
+            "rank", F.row_number().over(Window.partitionBy("day_start").orderBy(cents.desc(), F.col("category")))
+        ).withColumn("grand", F.sum("total").over(Window.partitionBy("day_start")))
+        board = ranked.where(F.col("rank") <= top).select(
+            F.current_timestamp().alias("refreshed_at"),
+            "day_start",
+            F.col("rank").cast("int").alias("rank"),
+            "category",
+            F.col("total").cast("decimal(28,2)").alias("category_total"),
+            F.round("grand", 2).cast("decimal(28,2)").alias("grand_total"),
+        )
+        sinks.append_batch(board, batch_id, board_path)
+
+    return _start(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+
+
+def leaderboard_wall_clock_refresh_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refreshes of the processing-time leaderboard after the sales stream has been read."""
+    base = run_dir(spark, "wall_clock_leaderboard")
+    _finish(run_wall_clock_leaderboard(spark, tables_dir, base, f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/board").select(
+        "batch_id", "refreshed_at", "day_start", "rank", "category", "category_total", "grand_total"
+    )
