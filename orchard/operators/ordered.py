@@ -13,7 +13,10 @@ inputs. Every operator here therefore works on two levels:
   ``(keys, bucket)``.
 
 The summary has at most (keys x buckets) rows, far fewer than the input, and
-Spark's adaptive execution broadcasts it when it is small enough.
+Spark's adaptive execution broadcasts it when it is small enough. Its
+prefix itself runs on two levels (buckets within groups of FAN_OUT, then
+groups), so neither a hot key nor a long time span puts many summary rows
+in one window partition.
 """
 
 from __future__ import annotations
@@ -32,19 +35,63 @@ def _bucketed(df: DataFrame, ts: str, bucket_seconds: int) -> DataFrame:
     return df.withColumn(_BUCKET, times.bucket_of(ts, bucket_seconds * times.MICROS_PER_SECOND))
 
 
-def _join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``summary`` on keys and bucket, treating null keys as equal."""
-    renamed = summary
-    conds = []
-    for k in [*keys, _BUCKET]:
+def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on columns ``on`` treating nulls as equal; the right side's copies are dropped."""
+    renamed = right
+    for k in on:
         renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    for k in [*keys, _BUCKET]:
-        conds.append(df[k].eqNullSafe(renamed[f"_r_{k}"]))
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond & c
-    joined = df.join(renamed, cond, "left")
-    return joined.drop(*[f"_r_{k}" for k in [*keys, _BUCKET]])
+    cond = None
+    for k in on:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in on])
+
+
+def _join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a per-bucket ``summary`` on keys and bucket."""
+    return _null_safe_join(df, summary, [*keys, _BUCKET], "left")
+
+
+# Buckets per group in the second level of the bucket prefix; a key's window
+# over groups then holds (buckets / FAN_OUT) rows however long the input spans.
+FAN_OUT = 1024
+
+
+def _exclusive_prefix(summary: DataFrame, keys: Sequence[str], value: str, kind: str) -> DataFrame:
+    """What all earlier buckets of a key contribute: ``keys, bucket, _carry``.
+
+    ``kind`` is ``sum``, ``max`` or ``last`` (the value of the latest earlier
+    bucket). Computed on two levels (buckets within a group of FAN_OUT
+    buckets, then groups), so no window holds more than FAN_OUT or
+    buckets/FAN_OUT rows per key. Null where no earlier bucket exists.
+    """
+    grp = F.floor(F.col(_BUCKET) / F.lit(FAN_OUT)).cast("long")
+    s = summary.withColumn("_grp", grp)
+    in_grp = Window.partitionBy(*keys, "_grp").orderBy(_BUCKET)
+    over_grp = Window.partitionBy(*keys).orderBy("_grp")
+    if kind == "sum":
+        s = s.withColumn("_in", F.sum(value).over(in_grp.rowsBetween(Window.unboundedPreceding, -1)))
+        g = s.groupBy(*keys, "_grp").agg(F.sum(value).alias("_g"))
+        g = g.select(*keys, "_grp", F.sum("_g").over(over_grp.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+        out = _null_safe_join(s, g, [*keys, "_grp"], "inner")
+        carry = F.when(F.col("_in").isNull() & F.col("_before").isNull(), F.lit(None)).otherwise(
+            F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
+        )
+    elif kind == "max":
+        s = s.withColumn("_in", F.max(value).over(in_grp.rowsBetween(Window.unboundedPreceding, -1)))
+        g = s.groupBy(*keys, "_grp").agg(F.max(value).alias("_g"))
+        g = g.select(*keys, "_grp", F.max("_g").over(over_grp.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+        out = _null_safe_join(s, g, [*keys, "_grp"], "inner")
+        carry = F.greatest("_in", "_before")
+    elif kind == "last":
+        s = s.withColumn("_in", F.lag(value).over(in_grp))
+        g = s.groupBy(*keys, "_grp").agg(F.max_by(value, _BUCKET).alias("_g"))
+        g = g.select(*keys, "_grp", F.lag("_g").over(over_grp).alias("_before"))
+        out = _null_safe_join(s, g, [*keys, "_grp"], "inner")
+        carry = F.coalesce(F.col("_in"), F.col("_before"))
+    else:
+        raise ValueError(kind)
+    return out.select(*keys, _BUCKET, carry.alias("_carry"))
 
 
 def running_sums(
@@ -69,10 +116,10 @@ def running_sums(
         b = b.withColumn(f"_in_{name}", F.sum(f"_v_{name}").over(inside))
 
     per_bucket = b.groupBy(*keys, _BUCKET).agg(*[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in sums])
-    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
-        *keys, _BUCKET, *[F.sum(f"_tot_{n}").over(earlier).alias(f"_carry_{n}") for n in sums]
-    )
+    carry = None
+    for n in sums:
+        part = _exclusive_prefix(per_bucket, keys, f"_tot_{n}", "sum").withColumnRenamed("_carry", f"_carry_{n}")
+        carry = part if carry is None else _null_safe_join(carry, part, [*keys, _BUCKET], "inner")
     out = _join_back(b, carry, keys)
     for name in sums:
         carried = F.col(f"_carry_{name}")
@@ -114,8 +161,7 @@ def previous_row(
     last_in_bucket = b.groupBy(*keys, _BUCKET).agg(
         F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_last")
     )
-    over_buckets = Window.partitionBy(*keys).orderBy(_BUCKET)
-    carry = last_in_bucket.select(*keys, _BUCKET, F.lag("_last").over(over_buckets).alias("_prev_bucket"))
+    carry = _exclusive_prefix(last_in_bucket, keys, "_last", "last").withColumnRenamed("_carry", "_prev_bucket")
     out = _join_back(b, carry, keys)
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"))
     for c in carried:
@@ -132,15 +178,15 @@ def running_max_before(
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` over all rows strictly earlier in ``order``.
 
-    Null for the first row. The summary is one row per bucket, so the window
-    over buckets is small even though it has no partition key.
+    Null for the first row. The per-bucket summary has no key, so its prefix
+    runs on two levels: no window sees more than FAN_OUT buckets or
+    buckets / FAN_OUT groups.
     """
     ts = order[0]
     b = _bucketed(df, ts, bucket_seconds)
     inside = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_in_max", F.max(value).over(inside))
     per_bucket = b.groupBy(_BUCKET).agg(F.max(value).alias("_bucket_max"))
-    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(_BUCKET, F.max("_bucket_max").over(earlier).alias("_carry_max"))
+    carry = _exclusive_prefix(per_bucket, [], "_bucket_max", "max").withColumnRenamed("_carry", "_carry_max")
     out = _join_back(b, carry, [])
     return out.withColumn(name, F.greatest("_in_max", "_carry_max")).drop(_BUCKET, "_in_max", "_carry_max")

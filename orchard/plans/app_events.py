@@ -51,7 +51,7 @@ def app_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     The streaming job :func:`orchard.streaming.jobs.run_app_event_ingest`
     writes these rows and the quarantine from a chosen start position.
     """
-    return good_events(distinct_records(spark, tables_dir, "app_event_lines"))
+    return good_events(distinct_records(spark, tables_dir, "app_event_lines", ["line_id", "shard", "arrival_ts", "line"]))
 
 
 def counted_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,10 @@ ALERT_TTL_MS = 3_000
 
 
 def reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct coin reports."""
-    return distinct_records(spark, tables_dir, "coin_changes")
+    """Distinct coin reports (all report columns but the arrival time)."""
+    return distinct_records(
+        spark, tables_dir, "coin_changes", ["change_seq", "user_name", "ts", "day", "coin_limit", "coins"]
+    )
 
 
 def bounded_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

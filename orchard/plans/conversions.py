@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions import money, times
 from orchard.operators import joins, nesting
+from orchard.operators.dedup import distinct_copies
 from orchard.plans.inputs import distinct_records, raw
 
 WINDOW_S = 10
@@ -22,8 +23,8 @@ INTERVAL_MS = 500
 
 def orders_with_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct orders with their exact totals, lines dropped."""
-    orders = distinct_records(spark, tables_dir, "shop_orders")
-    return nesting.with_order_total(orders).select("order_seq", "order_id", "ts", "currency", "total_amt")
+    orders = nesting.with_order_total(raw(spark, tables_dir, "shop_orders"))
+    return distinct_copies(orders.select("order_seq", "order_id", "ts", "currency", "total_amt"))
 
 
 def usable_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def order_conversion_interval_join(spark: SparkSession, tables_dir: str) -> Data
 
 def window_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per currency and 10-second window, the order and rate ids of both sides."""
-    orders = distinct_records(spark, tables_dir, "shop_orders").select("order_seq", "currency", "ts")
+    orders = distinct_records(spark, tables_dir, "shop_orders", ["order_seq", "currency", "ts"])
     rates = raw(spark, tables_dir, "rate_ticks").select("rate_seq", "from_ccy", "ts")
     return joins.window_cogroup(orders, rates, "currency", "from_ccy", "order_seq", "rate_seq", WINDOW_S, "currency")
 
@@ -121,11 +122,13 @@ def convert_sale_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     (much larger) sales is a broadcast or a cheap shuffle; AQE decides from
     its measured size.
     """
-    sales = (
-        distinct_records(spark, tables_dir, "goods_sales")
-        .where((F.col("currency") == "CNY") & F.col("unit_price").isNotNull() & F.col("qty").isNotNull())
-        .select("sale_id", "ts", money.line_amount("unit_price", "qty").alias("amount"))
-    )
+    sales = distinct_records(
+        spark,
+        tables_dir,
+        "goods_sales",
+        ["sale_id", "ts", "unit_price", "qty"],
+        (F.col("currency") == "CNY") & F.col("unit_price").isNotNull() & F.col("qty").isNotNull(),
+    ).select("sale_id", "ts", money.line_amount("unit_price", "qty").alias("amount"))
     sales = joins.add_window_start(sales, "ts", WINDOW_S)
     rates = usable_rates(spark, tables_dir).where((F.col("from_ccy") == "CNY") & (F.col("to_ccy") == "USD"))
     last = joins.last_per_window(rates, [], "ts", "rate_seq", ["rate_seq", "rate"], WINDOW_S)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions import render
 from orchard.operators import nesting, rows
+from orchard.operators.dedup import distinct_copies
 from orchard.plans.inputs import distinct_records, raw
 
 # Minimum totals kept by the SQL filters.
@@ -25,20 +26,21 @@ LARGE_ORDER_TOTAL = "2000.00"
 
 def assemble_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per order with its line count, exact total and last line's quantity."""
-    orders = nesting.order_summary(distinct_records(spark, tables_dir, "shop_orders"))
-    return orders.select(
-        "order_seq", "order_id", "ts", "currency", "line_count", "total_amt", "last_line_qty"
+    orders = nesting.order_summary(raw(spark, tables_dir, "shop_orders"))
+    # Summaries of copies are equal, so copies collapse after the row-wise summary.
+    return distinct_copies(
+        orders.select("order_seq", "order_id", "ts", "currency", "line_count", "total_amt", "last_line_qty")
     )
 
 
 def order_lines_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per order line, with its 1-based position and exact line amount."""
-    return nesting.flatten_lines(distinct_records(spark, tables_dir, "shop_orders"), ["order_seq", "order_id"])
+    return distinct_copies(nesting.flatten_lines(raw(spark, tables_dir, "shop_orders"), ["order_seq", "order_id"]))
 
 
 def order_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order ids held by two or more different orders, with their arrival ids ascending."""
-    orders = distinct_records(spark, tables_dir, "shop_orders").select("order_id", "order_seq")
+    orders = distinct_records(spark, tables_dir, "shop_orders", ["order_id", "order_seq"])
     return (
         orders.groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("orders"), F.array_sort(F.collect_list("order_seq")).alias("order_seqs"))

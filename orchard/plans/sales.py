@@ -32,11 +32,15 @@ def category_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Amounts in different currencies are never added together.
     """
-    sales = distinct_records(spark, tables_dir, "goods_sales").where(
+    sales = distinct_records(
+        spark,
+        tables_dir,
+        "goods_sales",
+        ["sale_id", "ts", "category", "currency", "unit_price", "qty"],
         F.col("category").isNotNull()
         & F.col("unit_price").isNotNull()
         & F.col("qty").isNotNull()
-        & F.col("currency").isNotNull()
+        & F.col("currency").isNotNull(),
     )
     return (
         sales.select(
@@ -87,7 +91,7 @@ def bounded_watermark_late_rows(spark: SparkSession, tables_dir: str) -> DataFra
     greatest ``ts`` among rows strictly earlier in arrival order, minus the
     bound; the first row has none.
     """
-    sales = distinct_records(spark, tables_dir, "goods_sales").select("sale_id", "ts", "arrival_ts")
+    sales = distinct_records(spark, tables_dir, "goods_sales", ["sale_id", "ts", "arrival_ts"])
     seen = ordered.running_max_before(sales, ["arrival_ts", "sale_id"], "ts", "_max_seen")
     watermark = F.timestamp_micros(F.unix_micros("_max_seen") - F.lit(LATE_BOUND_MS * times.MICROS_PER_MILLI))
     marked = seen.withColumn("watermark", watermark).withColumn(
@@ -122,10 +126,12 @@ def item_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     Order within a category is ``(ts, sale_id)``; negative quantities count
     as they are.
     """
-    sales = (
-        distinct_records(spark, tables_dir, "goods_sales")
-        .where(F.col("category").isNotNull() & F.col("qty").isNotNull())
-        .select("sale_id", "category", "ts", "qty")
+    sales = distinct_records(
+        spark,
+        tables_dir,
+        "goods_sales",
+        ["sale_id", "category", "ts", "qty"],
+        F.col("category").isNotNull() & F.col("qty").isNotNull(),
     )
     out = ordered.running_sums(sales, ["category"], ["ts", "sale_id"], {"running_qty": F.col("qty").cast("long")})
     return out.select("sale_id", "category", "ts", "qty", "running_qty")
@@ -138,10 +144,8 @@ def keyed_running_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     combiner of this shape (an associative sum) runs as a two-level running
     sum rather than a serial fold.
     """
-    sales = (
-        distinct_records(spark, tables_dir, "goods_sales")
-        .where(F.col("category").isNotNull())
-        .select("sale_id", "category", "ts")
+    sales = distinct_records(
+        spark, tables_dir, "goods_sales", ["sale_id", "category", "ts"], F.col("category").isNotNull()
     )
     out = ordered.running_sums(sales, ["category"], ["ts", "sale_id"], {"reduced_count": F.lit(1).cast("long")})
     return out.select("sale_id", "category", "reduced_count")
@@ -154,10 +158,12 @@ def category_total_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     unless it is the category's first, then adds the new total. Replaying
     the log leaves each category's final total.
     """
-    sales = (
-        distinct_records(spark, tables_dir, "goods_sales")
-        .where(F.col("category").isNotNull() & F.col("unit_price").isNotNull())
-        .select("sale_id", "category", "ts", "unit_price")
+    sales = distinct_records(
+        spark,
+        tables_dir,
+        "goods_sales",
+        ["sale_id", "category", "ts", "unit_price"],
+        F.col("category").isNotNull() & F.col("unit_price").isNotNull(),
     )
     running = ordered.running_sums(
         sales,

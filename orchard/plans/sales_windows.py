@@ -23,10 +23,17 @@ COUNT_SLIDING_SIZE = 20
 COUNT_SLIDING_SLIDE = 5
 
 
-def counted_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct sales with a category and a quantity."""
-    return distinct_records(spark, tables_dir, "goods_sales").where(
-        F.col("category").isNotNull() & F.col("qty").isNotNull()
+SALE_COLUMNS = ["sale_id", "ts", "goods_no", "category", "unit_price", "currency", "qty"]
+
+
+def counted_sales(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct sales with a category and a quantity (only ``columns`` kept)."""
+    return distinct_records(
+        spark,
+        tables_dir,
+        "goods_sales",
+        columns or ["sale_id", "ts", "category", "qty"],
+        F.col("category").isNotNull() & F.col("qty").isNotNull(),
     )
 
 
@@ -49,7 +56,7 @@ def goods_sliding_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     merges its rows within each input split before the shuffle, so the hot
     key reaches the final aggregate as one row per split and window.
     """
-    sales = distinct_records(spark, tables_dir, "goods_sales").where(F.col("qty").isNotNull())
+    sales = distinct_records(spark, tables_dir, "goods_sales", ["sale_id", "ts", "goods_no", "qty"], F.col("qty").isNotNull())
     return windowed_agg(
         sales,
         "ts",
@@ -96,7 +103,7 @@ def sliding_window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     record = F.struct("sale_id", "ts", "goods_no", "unit_price", "currency", "qty")
     out = windowed_agg(
-        counted_sales(spark, tables_dir),
+        counted_sales(spark, tables_dir, SALE_COLUMNS),
         "ts",
         ["category"],
         {"_rec": F.min_by(record, F.struct("qty", "ts", "sale_id"))},
@@ -133,14 +140,14 @@ def value_state_window_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumbling_count_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After every 10 sales, a map of category to summed quantity over those 10."""
-    sales = counted_sales(spark, tables_dir).select("sale_id", "ts", "category", "qty")
+    sales = counted_sales(spark, tables_dir)
     out = tumbling_count_windows(sales, ["ts", "sale_id"], "category", "qty", COUNT_WINDOW_SIZE)
     return out.select("window_no", F.col("by_key").alias("qty_by_category"))
 
 
 def sliding_count_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After every 5 sales, a map of category to summed quantity over the last 20."""
-    sales = counted_sales(spark, tables_dir).select("sale_id", "ts", "category", "qty")
+    sales = counted_sales(spark, tables_dir)
     out = sliding_count_windows(
         sales, ["ts", "sale_id"], "category", "qty", COUNT_SLIDING_SIZE, COUNT_SLIDING_SLIDE
     )

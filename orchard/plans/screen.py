@@ -98,13 +98,13 @@ def day_top_goods(spark: SparkSession, tables_dir: str) -> DataFrame:
     product number is summed with a partial aggregate before the shuffle, and
     the top-3 filter runs as a partial window-group limit per partition.
     """
-    sales = (
-        distinct_records(spark, tables_dir, "goods_sales")
-        .where(
-            (F.col("currency") == "CNY") & F.col("unit_price").isNotNull() & F.col("qty").isNotNull()
-        )
-        .select(times.utc_date("ts").alias("day"), "goods_no", (F.col("unit_price") * F.col("qty")).alias("amt"))
-    )
+    sales = distinct_records(
+        spark,
+        tables_dir,
+        "goods_sales",
+        ["sale_id", "ts", "goods_no", "unit_price", "qty"],
+        (F.col("currency") == "CNY") & F.col("unit_price").isNotNull() & F.col("qty").isNotNull(),
+    ).select(times.utc_date("ts").alias("day"), "goods_no", (F.col("unit_price") * F.col("qty")).alias("amt"))
     revenue = sales.groupBy("day", "goods_no").agg(F.sum("amt").alias("revenue"))
     order = Window.partitionBy("day").orderBy(F.col("revenue").desc(), F.col("goods_no").asc())
     return (
