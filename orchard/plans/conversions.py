@@ -21,10 +21,15 @@ WINDOW_S = 10
 INTERVAL_MS = 500
 
 
+def order_totals(orders: DataFrame) -> DataFrame:
+    """Orders with their exact totals, lines dropped, each ``order_seq`` once."""
+    with_total = nesting.with_order_total(orders)
+    return distinct_copies(with_total.select("order_seq", "order_id", "ts", "currency", "total_amt"))
+
+
 def orders_with_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct orders with their exact totals, lines dropped."""
-    orders = nesting.with_order_total(raw(spark, tables_dir, "shop_orders"))
-    return distinct_copies(orders.select("order_seq", "order_id", "ts", "currency", "total_amt"))
+    return order_totals(raw(spark, tables_dir, "shop_orders"))
 
 
 def usable_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,22 +50,32 @@ def _pairs_out(pairs: DataFrame, extra: list) -> DataFrame:
     )
 
 
-def order_conversion_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order paired with every rate of its currency in the same 10-second window."""
-    orders = orders_with_totals(spark, tables_dir).where(F.col("currency").isNotNull())
-    rates = usable_rates(spark, tables_dir).select("rate_seq", "from_ccy", "to_ccy", "rate", "ts")
+def window_join_pairs(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Orders (with totals) paired with every usable rate of their currency in the same 10-second window."""
+    orders = orders.where(F.col("currency").isNotNull())
+    rates = rates.where(joins.nonzero_rate("rate")).select("rate_seq", "from_ccy", "to_ccy", "rate", "ts")
     pairs = joins.window_join(orders, rates, "currency", "from_ccy", "ts", WINDOW_S)
     return _pairs_out(pairs, ["window_start"])
 
 
-def order_conversion_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order paired with every rate of its currency set within half a second, exclusive."""
-    orders = orders_with_totals(spark, tables_dir).where(F.col("currency").isNotNull())
-    rates = usable_rates(spark, tables_dir).select("rate_seq", "from_ccy", "to_ccy", "rate", "ts")
+def interval_join_pairs(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Orders (with totals) paired with every usable rate of their currency set within half a second."""
+    orders = orders.where(F.col("currency").isNotNull())
+    rates = rates.where(joins.nonzero_rate("rate")).select("rate_seq", "from_ccy", "to_ccy", "rate", "ts")
     pairs = joins.interval_join(orders, rates, "currency", "from_ccy", -INTERVAL_MS, INTERVAL_MS)
     return _pairs_out(pairs, [times.whole_millis_between("l_ts", "r_ts").alias("gap_ms")])
 
 
+def order_conversion_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order paired with every rate of its currency in the same 10-second window."""
+    return window_join_pairs(orders_with_totals(spark, tables_dir), raw(spark, tables_dir, "rate_ticks"))
+
+
+def order_conversion_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order paired with every rate of its currency set within half a second, exclusive."""
+    return interval_join_pairs(orders_with_totals(spark, tables_dir), raw(spark, tables_dir, "rate_ticks"))
+
+
 def window_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per currency and 10-second window, the order and rate ids of both sides."""
     orders = distinct_records(spark, tables_dir, "shop_orders", ["order_seq", "currency", "ts"])
@@ -68,28 +83,32 @@ def window_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.window_cogroup(orders, rates, "currency", "from_ccy", "order_seq", "rate_seq", WINDOW_S, "currency")
 
 
-def last_usd_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def last_usd_rates(rates: DataFrame) -> DataFrame:
     """Per source currency and 10-second window, the last usable rate into US dollars.
 
     One row per currency and window: a small table however many orders use it.
     """
-    rates = usable_rates(spark, tables_dir).where(F.col("to_ccy") == "USD")
-    return joins.last_per_window(rates, ["from_ccy"], "ts", "rate_seq", ["rate_seq", "rate"], WINDOW_S)
+    usd = rates.where(joins.nonzero_rate("rate") & (F.col("to_ccy") == "USD"))
+    return joins.last_per_window(usd, ["from_ccy"], "ts", "rate_seq", ["rate_seq", "rate"], WINDOW_S)
 
 
-def usd_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each order with its window's last USD rate (null when there is none)."""
-    orders = joins.add_window_start(orders_with_totals(spark, tables_dir), "ts", WINDOW_S)
-    rates = last_usd_rates(spark, tables_dir)
-    cond = (orders["currency"] == rates["from_ccy"]) & (orders["window_start"] == rates["window_start"])
-    return orders.join(rates, cond, "left").select(
+def orders_at_usd_rates(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each order (with total) and its window's last USD rate (null when there is none)."""
+    orders = joins.add_window_start(orders, "ts", WINDOW_S)
+    last = last_usd_rates(rates)
+    cond = (orders["currency"] == last["from_ccy"]) & (orders["window_start"] == last["window_start"])
+    return orders.join(last, cond, "left").select(
         "order_seq", "order_id", "ts", "currency", "total_amt", "rate_seq", "rate"
     )
 
 
-def order_usd_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order in US dollars at its window's last USD rate, or in yuan without one."""
-    joined = usd_orders(spark, tables_dir)
+def usd_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with its window's last USD rate (null when there is none)."""
+    return orders_at_usd_rates(orders_with_totals(spark, tables_dir), raw(spark, tables_dir, "rate_ticks"))
+
+
+def usd_exchange(joined: DataFrame) -> DataFrame:
+    """Orders shown in dollars at their rate, or in yuan without one."""
     exchange = F.when(
         F.col("rate").isNotNull(), F.concat(F.lit("$"), money.plain_text(money.convert("total_amt", "rate")))
     ).otherwise(F.concat(F.lit("￥"), money.plain_text("total_amt")))
@@ -98,6 +117,11 @@ def order_usd_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def order_usd_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order in US dollars at its window's last USD rate, or in yuan without one."""
+    return usd_exchange(usd_orders(spark, tables_dir))
+
+
 def daily_usd_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day, yuan orders converted to dollars plus the part left unconverted."""
     cny = usd_orders(spark, tables_dir).where(F.col("currency") == "CNY")

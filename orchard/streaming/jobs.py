@@ -58,9 +58,13 @@ def run_dedup_upsert(
     max_files_per_trigger: int | None = 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Merge table ``name``'s stream into ``target`` keyed by ``key``: new keys inserted, known keys unchanged."""
+    """Merge table ``name``'s stream into ``target`` keyed by ``key``: new keys inserted, known keys unchanged.
+
+    The target is partitioned by the hour of ``ts`` (copies share it), so each
+    batch is checked against the hours it touches only.
+    """
     src = stream_table(spark, tables_dir, name, max_files_per_trigger)
-    writer = src.writeStream.foreachBatch(lambda b, i: sinks.insert_new_keys(b, i, target, key))
+    writer = src.writeStream.foreachBatch(lambda b, i: sinks.insert_new_keys(b, i, target, key, "ts"))
     return _start(writer, checkpoint, trigger)
 
 

@@ -53,21 +53,47 @@ def _batch_field():
     return [StructField(BATCH_COL, LongType())]
 
 
-def insert_new_keys(batch: DataFrame, batch_id: int, path: str, key: str) -> None:
+HOUR_COL = "ts_hour"
+
+
+def insert_new_keys(
+    batch: DataFrame, batch_id: int, path: str, key: str, time_col: str | None = None
+) -> DataFrame:
     """Merge a batch into the table at ``path``, inserting only keys not yet present.
 
     Rows already in the table are left unchanged; copies within the batch
     collapse to one. Earlier batches are compared by an anti join on the key
     (partitions of this and later ids are ignored, so a re-run sees the same
     table as the first attempt).
+
+    With ``time_col`` (an event time that copies share) the table is also
+    partitioned by the hour of that time, and a batch is only compared with
+    the hours it touches: partition pruning keeps the anti join to recent
+    data instead of the whole table. Returns the rows this batch inserted.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates([key])
+    parts = [BATCH_COL]
+    if time_col is not None:
+        fresh = fresh.withColumn(HOUR_COL, F.unix_seconds(time_col) - F.pmod(F.unix_seconds(time_col), F.lit(3600)))
+        parts = [HOUR_COL, BATCH_COL]
     existing = read_batches(spark, path)
     if existing is not None:
-        seen = existing.where(F.col(BATCH_COL) < batch_id).select(key)
-        fresh = fresh.join(seen, key, "left_anti")
-    _write_batch(fresh, batch_id, path)
+        seen = existing.where(F.col(BATCH_COL) < batch_id)
+        if time_col is not None:
+            hours = [r[0] for r in fresh.select(HOUR_COL).distinct().collect()]
+            seen = seen.where(F.col(HOUR_COL).isin(hours))
+            fresh = fresh.join(seen.select(HOUR_COL, key), [HOUR_COL, key], "left_anti")
+        else:
+            fresh = fresh.join(seen.select(key), key, "left_anti")
+    (
+        fresh.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .parquet(path)
+    )
+    return spark.read.parquet(path).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
 
 
 def write_changed(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -84,7 +110,7 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """An insert-only table written by :func:`insert_new_keys` or :func:`append_batch`."""
-    return spark.read.parquet(path).drop(BATCH_COL)
+    return spark.read.parquet(path).drop(BATCH_COL, HOUR_COL)
 
 
 def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:

@@ -207,3 +207,34 @@ def test_streaming_alerts_equal_batch(spark, tmp_path, scratch_dir, ttl):
     else:
         cols = ["change_seq", "user_name", "ts", "coins", "alert_kind", "prev_change_seq", "prev_ts", "prev_coins"]
         assert_same_rows(got.select(*cols), coins.COIN_VIOLATION_ALERTS_TTL_SQL, tables_dir(SF))
+
+
+@pytest.mark.parametrize(
+    "runner, sql",
+    [
+        ("run_order_conversion_window_join", "ORDER_CONVERSION_WINDOW_JOIN_SQL"),
+        ("run_order_conversion_interval_join", "ORDER_CONVERSION_INTERVAL_JOIN_SQL"),
+        ("run_order_usd_left_join", "ORDER_USD_LEFT_JOIN_SQL"),
+    ],
+)
+def test_recomputed_joins_equal_batch(spark, replayed, scratch_dir, runner, sql):
+    from orchard.streaming import incremental
+
+    out, _ = replayed
+    base = f"{scratch_dir}/job"
+    _run(getattr(incremental, runner)(spark, out, base, f"{scratch_dir}/ck"))
+    assert_same_rows(incremental.read_output(spark, base), getattr(conversions, sql), tables_dir(SF))
+
+
+def test_recomputed_running_sum_survives_restart_and_late_rows(spark, tmp_path, scratch_dir):
+    from orchard.plans.sales import ITEM_RUNNING_SUM_SQL
+    from orchard.streaming import incremental
+
+    src = str(tmp_path / "tables")
+    files = replay_tables(spark, tables_dir(SF), src, ["goods_sales"], 5)["goods_sales"]
+    held = hold_back(files, 3)
+    base, ck = f"{scratch_dir}/job", f"{scratch_dir}/ck"
+    _run(incremental.run_item_running_sum(spark, src, base, ck))
+    release(held)
+    _run(incremental.run_item_running_sum(spark, src, base, ck))
+    assert_same_rows(incremental.read_output(spark, base), ITEM_RUNNING_SUM_SQL, tables_dir(SF))
