@@ -190,3 +190,74 @@ def running_max_before(
     carry = _exclusive_prefix(per_bucket, [], "_bucket_max", "max").withColumnRenamed("_carry", "_carry_max")
     out = _join_back(b, carry, [])
     return out.withColumn(name, F.greatest("_in_max", "_carry_max")).drop(_BUCKET, "_in_max", "_carry_max")
+
+
+def running_reduce(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    combine,
+    value_type: str,
+    name: str = "reduced",
+    bucket_seconds: int = 60,
+) -> DataFrame:
+    """Fold each row's ``value`` into its key's previous result with a user ``combine(a, b)``.
+
+    The first row of a key passes through unchanged; every later row gets
+    ``combine(previous_result, value)``. ``combine`` must be associative
+    (sum, max, min, product, concatenation, ...), which lets the fold run on
+    two levels like the other operators here: each (key, bucket) is folded in
+    order by a pandas function, the bucket results are folded per key into a
+    carry (one row per bucket, not per input row), and the carry is combined
+    into each row's in-bucket result. ``order`` must identify a row within
+    its key (end it with a unique id); ``value_type`` is the values' Spark type.
+    """
+    import pandas as pd
+
+    ts = order[0]
+    b = _bucketed(df.select(*keys, *[c for c in order if c not in keys], value), ts, bucket_seconds)
+    ident = [*keys, *[c for c in order if c not in keys]]
+    schema = {f.name: f.dataType.simpleString() for f in b.schema.fields}
+    ident_schema = ", ".join(f"{c} {schema[c]}" for c in ident)
+
+    def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(list(order), kind="mergesort")
+        acc = None
+        out = []
+        for v in pdf[value].tolist():
+            acc = v if acc is None else combine(acc, v)
+            out.append(acc)
+        return pdf[[*ident, _BUCKET]].assign(_in=out)
+
+    inside = b.groupBy(*keys, _BUCKET).applyInPandas(
+        fold_bucket, f"{ident_schema}, {_BUCKET} long, _in {value_type}"
+    )
+    bucket_last = inside.groupBy(*keys, _BUCKET).agg(
+        F.max_by("_in", F.struct(*[F.col(c) for c in order])).alias("_last")
+    )
+
+    def fold_carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(_BUCKET, kind="mergesort")
+        acc = None
+        carries = []
+        for v in pdf["_last"].tolist():
+            carries.append(acc)
+            acc = v if acc is None else combine(acc, v)
+        return pdf[[*keys, _BUCKET]].assign(_carry=carries)
+
+    key_schema = "".join(f"{k} {schema[k]}, " for k in keys)
+    # One group per key holds one row per bucket of that key, not its rows.
+    carry = bucket_last.groupBy(*keys).applyInPandas(fold_carry, f"{key_schema}{_BUCKET} long, _carry {value_type}")
+
+    def apply_carry(frames):
+        for pdf in frames:
+            out = [
+                v if c is None or (isinstance(c, float) and pd.isna(c)) else combine(c, v)
+                for c, v in zip(pdf["_carry"].tolist(), pdf["_in"].tolist())
+            ]
+            yield pdf[ident].assign(**{name: out})
+
+    joined = _join_back(inside, carry, keys)
+    reduced = joined.mapInPandas(apply_carry, f"{ident_schema}, {name} {value_type}")
+    return _null_safe_join(df, reduced, ident, "left")

@@ -137,3 +137,27 @@ def sliding_count_windows(
         .where(F.col("_last") == F.col("firing_no") * slide - 1)
         .select("firing_no", F.col("_n").cast("int").alias("rows_covered"), "by_key")
     )
+
+
+def keyed_count_windows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    size: int,
+    bucket_seconds: int = 60,
+) -> DataFrame:
+    """Per key, count windows of ``size`` rows in ``order``: adds the 1-based ``window_no``.
+
+    Only full windows fire, so the rows of a key's incomplete last window are
+    left out. Positions come from the two-level running count, and the
+    per-key totals that decide which windows are full are one row per key.
+    """
+    if not keys:
+        raise ValueError("keyed count windows need at least one key; use tumbling_count_windows otherwise")
+    numbered = positions(df, keys, order, "_pos", bucket_seconds)
+    numbered = numbered.withColumn("window_no", ((F.col("_pos") - 1) / size).cast("long") + 1)
+    if size == 1:
+        return numbered.drop("_pos")
+    totals = numbered.groupBy(*keys).agg(F.max("_pos").alias("_total"))
+    full = numbered.join(totals, list(keys))
+    return full.where(F.col("window_no") * size <= F.col("_total")).drop("_pos", "_total")

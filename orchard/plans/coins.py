@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators.alerts import is_violation, violation_alerts
-from orchard.operators.ordered import positions
+from orchard.operators.windows import keyed_count_windows
 from orchard.plans.inputs import distinct_records, raw
 
 # A remembered violation is forgotten this long after it was written.
 ALERT_TTL_MS = 3_000
+# Reports per player count window: every report fires its own window.
+REPORTS_PER_WINDOW = 1
 
 
 def reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +63,8 @@ def coin_violation_alerts_ttl(spark: SparkSession, tables_dir: str) -> DataFrame
 def keyed_count_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player, a count window of one report: each report fires its own window, numbered from 1."""
     r = reports(spark, tables_dir).select("user_name", "ts", "change_seq", "coins", "coin_limit")
-    numbered = positions(r, ["user_name"], ["ts", "change_seq"], "window_no", bucket_seconds=60)
-    return numbered.select("user_name", "window_no", "change_seq", "coins", "coin_limit")
+    windows = keyed_count_windows(r, ["user_name"], ["ts", "change_seq"], REPORTS_PER_WINDOW)
+    return windows.select("user_name", "window_no", "change_seq", "coins", "coin_limit")
 
 
 def latest_violations(violations: DataFrame) -> DataFrame:

@@ -580,3 +580,48 @@ def leaderboard_wall_clock_refresh_query(spark: SparkSession, tables_dir: str) -
     return spark.read.parquet(f"{base}/board").select(
         "batch_id", "refreshed_at", "day_start", "rank", "category", "category_total", "grand_total"
     )
+
+
+# ------------------------------------------------ keyed-state window maximum
+
+_WINDOW_MAX_OUT = "window_start timestamp, category string, max_map map<string,int>"
+_WINDOW_MAX_STATE = "max_qty int"
+
+
+def _window_max_step(key, frames, state: GroupState):
+    category, window_start = key
+    if state.hasTimedOut:
+        (best,) = state.get
+        state.remove()
+        yield pd.DataFrame({"window_start": [window_start], "category": [category], "max_map": [{category: best}]})
+        return
+    best = state.get[0] if state.exists else None
+    for pdf in frames:
+        m = int(pdf["qty"].max())
+        best = m if best is None else max(best, m)
+    state.update((best,))
+    end_ms = int(pd.Timestamp(window_start).value // 1_000_000) + sales_windows.TUMBLING_SIZE_S * 1000
+    state.setTimeoutTimestamp(end_ms)
+
+
+def run_value_state_window_max(
+    spark: SparkSession, tables_dir: str, target: str, checkpoint: str, delay: str = "3 days",
+    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+) -> StreamingQuery:
+    """The per-category 10-second maximum kept by hand in keyed state.
+
+    State is keyed by (category, window) and holds the window's maximum so
+    far; an event-time timer at the window's end emits ``{category: max}``
+    and clears the state, so it is never a running maximum. ``delay`` must
+    cover the feed's lateness for late rows to count (redelivered copies
+    cannot change a maximum, so none are dropped here).
+    """
+    s = stream_table(spark, tables_dir, "goods_sales", max_files_per_trigger, "ts", delay)
+    s = s.where(F.col("category").isNotNull() & F.col("qty").isNotNull()).select(
+        "category", times.truncate("ts", sales_windows.TUMBLING_SIZE_S * times.MICROS_PER_SECOND).alias("window_start"),
+        "qty", "ts",
+    )
+    out = s.groupBy("category", "window_start").applyInPandasWithState(
+        _window_max_step, _WINDOW_MAX_OUT, _WINDOW_MAX_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return _start(out.writeStream.format("parquet").option("path", target), checkpoint, trigger)

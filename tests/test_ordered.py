@@ -46,3 +46,18 @@ def test_running_sums_previous_and_max(spark, monkeypatch, fan_out):
         last[k] = i
         assert got_max[i] == best
         best = v if best is None else max(best, v)
+
+
+def test_running_reduce_with_user_combiners(spark):
+    rows = _rows(300, 11)
+    df = spark.createDataFrame(rows, "id long, k string, ts timestamp, v int")
+    summed = {r.id: r.reduced for r in ordered.running_reduce(
+        df, ["k"], ["ts", "id"], "v", lambda a, b: a + b, "long", bucket_seconds=2).collect()}
+    biggest = {r.id: r.reduced for r in ordered.running_reduce(
+        df, ["k"], ["ts", "id"], "v", max, "long", bucket_seconds=3).collect()}
+    totals, best = {}, {}
+    for i, k, _ts, v in sorted(rows, key=lambda r: (r[2], r[0])):
+        totals[k] = v if k not in totals else totals[k] + v
+        best[k] = v if k not in best else max(best[k], v)
+        assert summed[i] == totals[k]
+        assert biggest[i] == best[k]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import time
 from datetime import datetime, timezone
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,18 +190,12 @@ def test_streaming_alerts_equal_batch(spark, tmp_path, scratch_dir, ttl):
 
     src = str(tmp_path / "tables")
     replay_tables(spark, tables_dir(SF), src, ["coin_changes"], 5)
-    # Two made-up far-future violations by a made-up player, in two later files, move the event-time
-    # watermark past every real report and then fire the timers of the reports still buffered.
-    # Filters act before the watermark, so the markers must pass them; they are dropped below.
+    # Made-up far-future violations by a made-up player (filters act before the watermark, so
+    # they must pass them): the first moves the watermark past every real report; after a
+    # restart the second starts a batch at that watermark, firing every buffered report's timer.
     for i, end in enumerate([datetime(2030, 1, 1, tzinfo=timezone.utc), datetime(2030, 1, 2, tzinfo=timezone.utc)]):
-        staging = f"{src}/end_{i}"
-        spark.createDataFrame([(-1 - i, "end-marker", end, end, None, 100, 101)], COIN_CHANGES).write.parquet(staging)
-        part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
-        dest = f"{src}/coin_changes.parquet/zz-end-{i}.parquet"
-        os.rename(f"{staging}/{part}", dest)
-        stamp = time.time() + 10 + i
-        os.utime(dest, (stamp, stamp))
-    _run(jobs.run_violation_alerts(spark, src, f"{scratch_dir}/t", f"{scratch_dir}/ck", ttl_ms=ttl))
+        _add_end_marker(spark, src, "coin_changes", COIN_CHANGES, (-1 - i, "end-marker", end, end, None, 100, 101), i)
+        _run(jobs.run_violation_alerts(spark, src, f"{scratch_dir}/t", f"{scratch_dir}/ck", ttl_ms=ttl))
     got = spark.read.parquet(f"{scratch_dir}/t").where(F.col("user_name") != "end-marker")
     if ttl is None:
         assert_same_rows(got, coins.COIN_VIOLATION_ALERTS_SQL, tables_dir(SF))
@@ -238,3 +233,30 @@ def test_recomputed_running_sum_survives_restart_and_late_rows(spark, tmp_path,
     release(held)
     _run(incremental.run_item_running_sum(spark, src, base, ck))
     assert_same_rows(incremental.read_output(spark, base), ITEM_RUNNING_SUM_SQL, tables_dir(SF))
+
+
+def _add_end_marker(spark, src, name, schema, row, i):
+    """A made-up far-future row in a later file of table ``name``."""
+    staging = f"{src}/end_{name}_{i}"
+    spark.createDataFrame([row], schema).write.parquet(staging)
+    part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+    dest = f"{src}/{name}.parquet/zz-end-{i}.parquet"
+    os.rename(f"{staging}/{part}", dest)
+    stamp = time.time() + i
+    os.utime(dest, (stamp, stamp))
+
+
+def test_value_state_window_max_stream_equals_batch(spark, tmp_path, scratch_dir):
+    from orchard.plans.sales_windows import VALUE_STATE_WINDOW_MAX_SQL
+    from orchard.sources.tables import GOODS_SALES
+
+    src = str(tmp_path / "tables")
+    replay_tables(spark, tables_dir(SF), src, ["goods_sales"], 4)
+    target, ck = f"{scratch_dir}/t", f"{scratch_dir}/ck"
+    # The first marker moves the event-time watermark past every real row; after a restart
+    # the second one starts a batch at that watermark, which fires every pending window timer.
+    for i, end in enumerate([datetime(2030, 1, 1, tzinfo=timezone.utc), datetime(2030, 1, 5, tzinfo=timezone.utc)]):
+        _add_end_marker(spark, src, "goods_sales", GOODS_SALES, (-1 - i, end, end, "GN-END", "end-marker", D("1.00"), "CNY", 1), i)
+        _run(jobs.run_value_state_window_max(spark, src, target, ck))
+    got = spark.read.parquet(target).where(F.col("category") != "end-marker")
+    assert_same_rows(got, VALUE_STATE_WINDOW_MAX_SQL, tables_dir(SF))
