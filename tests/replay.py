@@ -28,7 +28,7 @@ def split_into_files(df: DataFrame, order: list[str], out_dir: str, n: int) -> l
     parts = sorted(glob.glob(os.path.join(staging, "part-*.parquet")))
     os.makedirs(out_dir, exist_ok=True)
     placed = []
-    base = time.time() - 10 * len(parts)
+    base = time.time() - 60 - 10 * len(parts)
     for i, p in enumerate(parts):
         dest = os.path.join(out_dir, f"part-{i:05d}.parquet")
         shutil.copyfile(p, dest)
@@ -63,10 +63,11 @@ def hold_back(files: list[str], keep: int) -> list[tuple[str, str]]:
 
 def release(held: list[tuple[str, str]]) -> None:
     """Let held-back files land, with modification times after every earlier file."""
-    now = time.time()
+    # Just before now: after every earlier file and any job start, yet not in the future.
+    now = time.time() - 1
     for i, (aside, dest) in enumerate(held):
         os.rename(aside, dest)
-        os.utime(dest, (now + i, now + i))
+        os.utime(dest, (now + i * 0.01, now + i * 0.01))
 
 
 def copy_table(src_tables: str, out_tables: str, name: str) -> None:

@@ -191,11 +191,11 @@ def test_streaming_alerts_equal_batch(spark, tmp_path, scratch_dir, ttl):
     src = str(tmp_path / "tables")
     replay_tables(spark, tables_dir(SF), src, ["coin_changes"], 5)
     # Made-up far-future violations by a made-up player (filters act before the watermark, so
-    # they must pass them): the first moves the watermark past every real report; after a
-    # restart the second starts a batch at that watermark, firing every buffered report's timer.
+    # they must pass them): the first one's batch moves the watermark past every real report;
+    # the second one's batch runs at that watermark, firing every buffered report's timer.
     for i, end in enumerate([datetime(2030, 1, 1, tzinfo=timezone.utc), datetime(2030, 1, 2, tzinfo=timezone.utc)]):
         _add_end_marker(spark, src, "coin_changes", COIN_CHANGES, (-1 - i, "end-marker", end, end, None, 100, 101), i)
-        _run(jobs.run_violation_alerts(spark, src, f"{scratch_dir}/t", f"{scratch_dir}/ck", ttl_ms=ttl))
+    _run(jobs.run_violation_alerts(spark, src, f"{scratch_dir}/t", f"{scratch_dir}/ck", ttl_ms=ttl))
     got = spark.read.parquet(f"{scratch_dir}/t").where(F.col("user_name") != "end-marker")
     if ttl is None:
         assert_same_rows(got, coins.COIN_VIOLATION_ALERTS_SQL, tables_dir(SF))
@@ -242,7 +242,8 @@ def _add_end_marker(spark, src, name, schema, row, i):
     part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
     dest = f"{src}/{name}.parquet/zz-end-{i}.parquet"
     os.rename(f"{staging}/{part}", dest)
-    stamp = time.time() + i
+    # In the past (a file source may skip files stamped in the future), after every replayed file.
+    stamp = time.time() - 5 + i
     os.utime(dest, (stamp, stamp))
 
 
@@ -253,10 +254,10 @@ def test_value_state_window_max_stream_equals_batch(spark, tmp_path, scratch_dir
     src = str(tmp_path / "tables")
     replay_tables(spark, tables_dir(SF), src, ["goods_sales"], 4)
     target, ck = f"{scratch_dir}/t", f"{scratch_dir}/ck"
-    # The first marker moves the event-time watermark past every real row; after a restart
-    # the second one starts a batch at that watermark, which fires every pending window timer.
+    # The first marker's batch moves the event-time watermark past every real row; the second
+    # marker's batch runs at that watermark and fires every pending window timer.
     for i, end in enumerate([datetime(2030, 1, 1, tzinfo=timezone.utc), datetime(2030, 1, 5, tzinfo=timezone.utc)]):
         _add_end_marker(spark, src, "goods_sales", GOODS_SALES, (-1 - i, end, end, "GN-END", "end-marker", D("1.00"), "CNY", 1), i)
-        _run(jobs.run_value_state_window_max(spark, src, target, ck))
+    _run(jobs.run_value_state_window_max(spark, src, target, ck))
     got = spark.read.parquet(target).where(F.col("category") != "end-marker")
     assert_same_rows(got, VALUE_STATE_WINDOW_MAX_SQL, tables_dir(SF))
