@@ -14,7 +14,7 @@ value's JSON kind, so the whole check runs in the JVM without Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.times import col_of
@@ -39,40 +39,33 @@ _STRING_KIND = "STRING"
 _NULL_KIND = "VOID"
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
 
-def decode_event(line: Column | str) -> Column:
-    """Decode a raw line into ``struct<is_bad, defaulted, event_id, ..., cp_open_id>``.
-
-    For a bad line every decoded field is null; ``defaulted`` is true for a
-    good line in which at least one field was missing or null.
-    """
-    text = col_of(line)
-    v = F.try_parse_json(text)
-    shape_ok = (
-        v.isNotNull()
-        & text.rlike(r"^\s*\{[\s\S]*\}\s*$")
-        & F.schema_of_variant(v).startswith("OBJECT")
+def _raw_fields(v: Column, text: Column) -> Column:
+    """Whether the line is one JSON object, and each field as a variant (null when absent)."""
+    shape_ok = v.isNotNull() & text.rlike(_SHAPE) & F.schema_of_variant(v).startswith("OBJECT")
+    return F.struct(
+        F.coalesce(shape_ok, F.lit(False)).alias("_shape"),
+        *[F.try_variant_get(v, f"$.{name}", "variant").alias(f"_raw_{name}") for name, _ in EVENT_FIELDS],
     )
+
+
+def _decoded_columns(raw: dict[str, Column], shape_ok: Column) -> list[Column]:
+    """``is_bad``, ``defaulted`` and the seven typed fields from the per-field variants."""
     field_ok = []
     absent = []
     values = {}
     for name, kind in EVENT_FIELDS:
-        raw = _field(v, name)
-        k = F.schema_of_variant(raw)
-        missing = raw.isNull() | (k == _NULL_KIND)
-        if kind == "int":
-            typed = F.try_variant_get(v, f"$.{name}", "int")
+        r = raw[name]
+        k = F.schema_of_variant(r)
+        missing = r.isNull() | (k == _NULL_KIND)
+        if kind in ("int", "bigint"):
+            typed = F.try_variant_get(r, "$", kind)
             ok = missing | ((k == _INTEGER_KIND) & typed.isNotNull())
-            default = F.lit(NUMBER_DEFAULT).cast("int")
-        elif kind == "bigint":
-            typed = F.try_variant_get(v, f"$.{name}", "bigint")
-            ok = missing | ((k == _INTEGER_KIND) & typed.isNotNull())
-            default = F.lit(NUMBER_DEFAULT).cast("bigint")
+            default = F.lit(NUMBER_DEFAULT).cast(kind)
         else:
-            typed = F.try_variant_get(v, f"$.{name}", "string")
+            typed = F.try_variant_get(r, "$", "string")
             ok = missing | (k == _STRING_KIND)
             default = F.lit(TEXT_DEFAULT)
         field_ok.append(ok)
@@ -85,12 +78,38 @@ def decode_event(line: Column | str) -> Column:
     any_absent = absent[0]
     for a in absent[1:]:
         any_absent = any_absent | a
-    fields = [F.when(good, values[name]).alias(name) for name, _ in EVENT_FIELDS]
-    return F.struct(
+    return [
         (~good).alias("is_bad"),
         (good & any_absent).alias("defaulted"),
-        *fields,
-    )
+        *[F.when(good, values[name]).alias(name) for name, _ in EVENT_FIELDS],
+    ]
+
+
+def decode_event(line: Column | str) -> Column:
+    """Decode a raw line into ``struct<is_bad, defaulted, event_id, ..., cp_open_id>``.
+
+    For a bad line every decoded field is null; ``defaulted`` is true for a
+    good line in which at least one field was missing or null. As a single
+    column expression it may parse the line more than once; on frames use
+    :func:`with_decoded`, which parses each line exactly once.
+    """
+    text = col_of(line)
+    raw = _raw_fields(F.try_parse_json(text), text)
+    return F.struct(*_decoded_columns({n: raw[f"_raw_{n}"] for n, _ in EVENT_FIELDS}, raw["_shape"]))
+
+
+def with_decoded(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``is_bad``, ``defaulted`` and the seven decoded fields to ``df``.
+
+    The line is parsed once in its own projection and its seven fields are
+    pulled out through a one-row ``inline`` generator. Later filters on
+    decoded fields then stay above the generator instead of being rewritten
+    into the scan with one JSON parse per field reference.
+    """
+    parsed = df.withColumn("_v", F.try_parse_json(line))
+    extracted = parsed.select(*df.columns, F.inline(F.array(_raw_fields(F.col("_v"), F.col(line)))))
+    raw = {n: F.col(f"_raw_{n}") for n, _ in EVENT_FIELDS}
+    return extracted.select(*df.columns, *_decoded_columns(raw, F.col("_shape")))
 
 
 def event_map_key(app_id: Column | str, platform_id: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions import times
-from orchard.functions.events import EVENT_FIELDS, decode_event, event_map_key
+from orchard.functions.events import EVENT_FIELDS, event_map_key, with_decoded
 from orchard.operators.ordered import running_sums
 from orchard.plans.inputs import distinct_records, raw
 
@@ -23,10 +23,8 @@ FIELD_NAMES = [name for name, _ in EVENT_FIELDS]
 
 
 def decoded(lines: DataFrame) -> DataFrame:
-    """Lines with ``is_bad``, ``defaulted`` and the seven decoded fields."""
-    return lines.withColumn("_d", decode_event("line")).select(
-        *lines.columns, "_d.is_bad", "_d.defaulted", *[f"_d.{n}" for n in FIELD_NAMES]
-    )
+    """Lines with ``is_bad``, ``defaulted`` and the seven decoded fields (one parse per line)."""
+    return with_decoded(lines, "line")
 
 
 def decode_json_events(spark: SparkSession, tables_dir: str) -> DataFrame:
