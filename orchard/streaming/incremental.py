@@ -89,7 +89,9 @@ def run_hourly_recompute(
         fresh = {}
         for name in feeds:
             rows = batch.where(F.col("src") == name).select(f"{name}.*")
-            fresh[name] = sinks.insert_new_keys(rows, batch_id, f"{base}/store/{name}", ARRIVAL_IDS[name], "ts")
+            fresh[name] = sinks.insert_new_keys(
+                rows, batch_id, f"{base}/store/{name}", ARRIVAL_IDS[name], "ts", return_fresh=True
+            )
         hours = sorted(r[0] for r in affected(fresh).select(OUT_HOUR).distinct().collect() if r[0] is not None)
         if not hours:
             return

@@ -57,8 +57,13 @@ HOUR_COL = "ts_hour"
 
 
 def insert_new_keys(
-    batch: DataFrame, batch_id: int, path: str, key: str, time_col: str | None = None
-) -> DataFrame:
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    key: str,
+    time_col: str | None = None,
+    return_fresh: bool = False,
+) -> DataFrame | None:
     """Merge a batch into the table at ``path``, inserting only keys not yet present.
 
     Rows already in the table are left unchanged; copies within the batch
@@ -69,7 +74,9 @@ def insert_new_keys(
     With ``time_col`` (an event time that copies share) the table is also
     partitioned by the hour of that time, and a batch is only compared with
     the hours it touches: partition pruning keeps the anti join to recent
-    data instead of the whole table. Returns the rows this batch inserted.
+    data instead of the whole table, and rows are shuffled by hour before
+    the write so each hour gets one file per batch rather than one per task.
+    With ``return_fresh`` the rows this batch inserted are returned.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates([key])
@@ -86,13 +93,12 @@ def insert_new_keys(
             fresh = fresh.join(seen.select(HOUR_COL, key), [HOUR_COL, key], "left_anti")
         else:
             fresh = fresh.join(seen.select(key), key, "left_anti")
-    (
-        fresh.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+    out = fresh.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+    if time_col is not None:
+        out = out.repartition(HOUR_COL)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    if not return_fresh:
+        return None
     return spark.read.parquet(path).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
 
 
