@@ -10,7 +10,7 @@ a loop of distributed jobs over a shrinking frontier:
 * the rest form the next frontier, which is checkpointed every few rounds so
   its lineage does not grow with the number of rounds.
 
-The driver only counts rounds; no rows pass through it.
+Spark's driver only counts rounds; no rows pass through it.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Sales screen queries against their DuckDB statements and hand-made cases."""
+"""Sales screen queries against their DuckDB statements and hand-made cases (rows made up for the tests)."""
 
 from __future__ import annotations
 
