@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.functions import render
+from orchard.functions import render, times
 from orchard.operators import nesting, rows
 from orchard.operators.dedup import distinct_copies
 from orchard.plans.inputs import distinct_records, raw
@@ -177,6 +177,24 @@ def record_route_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_records(order_rate_connect_text(spark, tables_dir))
 
 
+def order_channel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, feed and order currency: orders, orders without lines, and their exact total.
+
+    Each order counts once (by ``order_seq``); totals in different
+    currencies are never added together, and orders with a null currency
+    form their own group.
+    """
+    summary = nesting.order_summary(raw(spark, tables_dir, "shop_orders")).select(
+        "order_seq", "ts", "channel", "currency", "line_count", "total_amt"
+    )
+    orders = distinct_copies(summary)
+    return orders.groupBy(times.utc_date("ts").alias("day"), "channel", "currency").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("line_count") == 0, 1)).alias("empty_orders"),
+        F.sum("total_amt").cast("decimal(38,2)").alias("total_amt"),
+    )
+
+
 _TOTAL = """
 coalesce(list_sum([coalesce(g.unit_price * g.qty, 0) FOR g IN goods]), 0)
 """
@@ -266,6 +284,14 @@ UNION ALL
 SELECT 'order' AS source, order_seq AS src_id, {_ORDER_TEXT} AS record_text FROM shop_orders
 """
 
+ORDER_CHANNEL_DAILY_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (order_seq) * FROM shop_orders)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, channel, currency, count(*) AS orders,
+       count(*) FILTER (WHERE coalesce(len(goods), 0) = 0) AS empty_orders,
+       CAST(sum({_TOTAL}) AS DECIMAL(38,2)) AS total_amt
+FROM o GROUP BY ALL
+"""
+
 RECORD_ROUTE_SPLIT_SQL = f"""
 SELECT CASE WHEN starts_with(record_text, 'OrderInfo') THEN 'orders' ELSE 'rates' END AS route,
        source, src_id, record_text

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.functions import times
 from orchard.operators import joins, rows
 from orchard.plans.inputs import raw
 
@@ -57,6 +58,37 @@ def custom_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw(spark, tables_dir, "rate_ticks").select("rate_seq", "feed", "from_ccy", "to_ccy", "rate", "ts")
 
 
+# A tick arriving more than this after its own time counts as delayed.
+DELAYED_TICK_MS = 1_000
+
+
+def rate_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and UTC hour of the tick time: ticks, unusable rates and delivery delays.
+
+    ``unusable`` counts null or zero rates (the joins skip them);
+    ``delayed`` counts ticks arriving more than a second after their own
+    time, and ``max_delay_ms`` is the longest delay. A feed's health over
+    time shows gaps, bad values and slow delivery before they skew the
+    conversions.
+    """
+    ticks = raw(spark, tables_dir, "rate_ticks")
+    delay = times.whole_millis_between("arrival_ts", "ts")
+    return ticks.groupBy("feed", times.utc_hour("ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count(F.when(~joins.nonzero_rate("rate"), 1)).alias("unusable"),
+        F.count(F.when(delay > DELAYED_TICK_MS, 1)).alias("delayed"),
+        F.max(delay).alias("max_delay_ms"),
+    )
+
+
+RATE_FEED_HEALTH_SQL = """
+SELECT feed, to_timestamp(CAST((epoch_us(ts) // 3600000000) * 3600 AS DOUBLE)) AS hour_start,
+       count(*) AS ticks, count(*) FILTER (WHERE rate IS NULL OR rate = 0) AS unusable,
+       count(*) FILTER (WHERE (epoch_us(arrival_ts) - epoch_us(ts)) // 1000 > 1000) AS delayed,
+       max((epoch_us(arrival_ts) - epoch_us(ts)) // 1000) AS max_delay_ms
+FROM rate_ticks GROUP BY 1, 2
+"""
+
 RATE_WINDOW_LAST_SQL = """
 WITH r AS (SELECT * FROM rate_ticks WHERE rate IS NOT NULL AND rate <> 0)
 SELECT from_ccy, to_ccy, to_timestamp(CAST((epoch_us(ts) // 10000000) * 10 AS DOUBLE)) AS window_start,

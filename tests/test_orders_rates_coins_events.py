@@ -29,6 +29,8 @@ CASES = [
     (rates.rate_window_last, rates.RATE_WINDOW_LAST_SQL),
     (rates.rate_feed_union, rates.RATE_FEED_UNION_SQL),
     (rates.custom_sink, rates.CUSTOM_SINK_SQL),
+    (rates.rate_feed_health, rates.RATE_FEED_HEALTH_SQL),
+    (orders.order_channel_daily, orders.ORDER_CHANNEL_DAILY_SQL),
     (coins.bounded_table_scan, coins.BOUNDED_TABLE_SCAN_SQL),
     (coins.coin_daily_violations, coins.COIN_DAILY_VIOLATIONS_SQL),
     (coins.coin_violation_alerts, coins.COIN_VIOLATION_ALERTS_SQL),
