@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -408,10 +408,11 @@ def run_day_sales_leaderboard(
     """The per-second leaderboard from the live sales stream, resumable and idempotent.
 
     The stream keeps per-second sums per day and category in the state store
-    and upserts the changed seconds into ``base/ticks``. Each batch then
-    rebuilds the board of every day it touched (late rows included) from
-    those sums and replaces that day's partition of ``base/board``, so the
-    board always equals the batch query over the sales received so far.
+    and upserts the changed seconds into ``base/ticks`` (partitioned by day).
+    Each batch then rebuilds the board of every day it touched (late rows
+    included) from those days' sums only and replaces those days' partitions
+    of ``base/board``, so the board always equals the batch query over the
+    sales received so far.
     """
     s = distinct_sales_stream(spark, tables_dir, max_files_per_trigger).where(
         F.col("category").isNotNull() & F.col("unit_price").isNotNull()
@@ -423,9 +424,17 @@ def run_day_sales_leaderboard(
     board_path = f"{base}/board"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_changed(batch, batch_id, ticks_path)
-        days = batch.select("day").distinct()
-        sums = sinks.read_latest(batch.sparkSession, ticks_path, ["day", "category", "ts"]).join(days, "day", "left_semi")
+        session = batch.sparkSession
+        # Changed per-second sums, partitioned by day so a batch reads back only the days it touched.
+        batch.withColumn(sinks.BATCH_COL, F.lit(int(batch_id)).cast("long")).repartition("day").write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("day", sinks.BATCH_COL).parquet(ticks_path)
+        days = [r[0] for r in batch.select("day").distinct().collect()]
+        if not days:
+            return
+        stored = session.read.parquet(ticks_path).where(F.col("day").isin(days))
+        newest = Window.partitionBy("day", "category", "ts").orderBy(F.col(sinks.BATCH_COL).desc())
+        sums = stored.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
         totals = day_tick_totals(sums, "category", "tick_sum")
         board = top_k_per_day(totals, "category", 3).select(
             "day", "tick_start", "rank", "category",
@@ -554,7 +563,6 @@ def run_wall_clock_leaderboard(
         current = sinks.read_latest(batch.sparkSession, totals_path, ["day_start", "category"]).join(
             days, "day_start", "left_semi"
         )
-        from pyspark.sql import Window
 
         cents = (F.col("total") * F.lit(100)).cast("long")
         ranked = current.withColumn(

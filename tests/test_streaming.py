@@ -261,3 +261,16 @@ def test_value_state_window_max_stream_equals_batch(spark, tmp_path, scratch_dir
     _run(jobs.run_value_state_window_max(spark, src, target, ck))
     got = spark.read.parquet(target).where(F.col("category") != "end-marker")
     assert_same_rows(got, VALUE_STATE_WINDOW_MAX_SQL, tables_dir(SF))
+
+
+def test_recomputed_interval_join_on_larger_tables(spark, tmp_path, scratch_dir):
+    from orchard.streaming import incremental
+
+    src = str(tmp_path / "tables")
+    replay_tables(spark, tables_dir("sf0.01"), src, ["shop_orders", "rate_ticks"], 3)
+    base = f"{scratch_dir}/job"
+    _run(incremental.run_order_conversion_interval_join(spark, src, base, f"{scratch_dir}/ck"))
+    n = assert_same_rows(
+        incremental.read_output(spark, base), conversions.ORDER_CONVERSION_INTERVAL_JOIN_SQL, tables_dir("sf0.01")
+    )
+    assert n > 0
