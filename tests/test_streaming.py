@@ -274,3 +274,47 @@ def test_recomputed_interval_join_on_larger_tables(spark, tmp_path, scratch_dir)
         incremental.read_output(spark, base), conversions.ORDER_CONVERSION_INTERVAL_JOIN_SQL, tables_dir("sf0.01")
     )
     assert n > 0
+
+
+@pytest.mark.parametrize(
+    "runner, sql, cols, partitioned",
+    [
+        ("run_order_sql_filter", "orders.ORDER_SQL_FILTER_SQL", None, False),
+        ("run_order_sql_union_all", "orders.ORDER_SQL_UNION_ALL_SQL", None, False),
+        ("run_record_route_split", "orders.RECORD_ROUTE_SPLIT_SQL", ["route", "source", "src_id", "record_text"], True),
+        ("run_rate_feed_union", "rates.RATE_FEED_UNION_SQL",
+         ["label", "rate_seq", "feed", "from_ccy", "to_ccy", "rate", "ts"], True),
+        ("run_global_window_apply", "sales.GLOBAL_WINDOW_APPLY_SQL", None, False),
+    ],
+)
+def test_append_streams_equal_batch(spark, replayed, scratch_dir, runner, sql, cols, partitioned):
+    from orchard.plans import sales
+    from orchard.streaming import appends
+
+    out, _ = replayed
+    _run(getattr(appends, runner)(spark, out, f"{scratch_dir}/t", f"{scratch_dir}/ck"))
+    got = spark.read.parquet(f"{scratch_dir}/t")
+    if cols:
+        got = got.select(*cols)
+    module, name = sql.split(".")
+    statement = getattr({"orders": orders, "rates": rates, "sales": sales}[module], name)
+    assert_same_rows(got, statement, tables_dir(SF))
+    if partitioned:
+        assert any(d.startswith(("route=", "label=")) for d in os.listdir(f"{scratch_dir}/t"))
+
+
+@pytest.mark.parametrize(
+    "runner, sql, keys",
+    [
+        ("run_sliding_window_sum", "SLIDING_WINDOW_SUM_SQL", ["window_start", "category"]),
+        ("run_tumbling_window_max", "TUMBLING_WINDOW_MAX_SQL", ["window_start", "category"]),
+    ],
+)
+def test_windowed_upserts_equal_batch(spark, replayed, scratch_dir, runner, sql, keys):
+    from orchard.plans import sales_windows
+    from orchard.streaming import appends
+
+    out, _ = replayed
+    _run(getattr(appends, runner)(spark, out, f"{scratch_dir}/t", f"{scratch_dir}/ck"))
+    got = sinks.read_latest(spark, f"{scratch_dir}/t", keys)
+    assert_same_rows(got, getattr(sales_windows, sql), tables_dir(SF))
