@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -206,33 +206,72 @@ def run_order_usd_left_join(
 # ---------------------------------------------------------- running totals
 
 
-def _running_affected(fresh: dict[str, DataFrame]) -> DataFrame:
-    sales = fresh["goods_sales"].where(F.col("category").isNotNull() & F.col("qty").isNotNull())
-    return sales.select(hour_of("ts").alias(OUT_HOUR))
+def _affected_sales(keep: Callable[[DataFrame], Column]) -> Affected:
+    def affected(fresh: dict[str, DataFrame]) -> DataFrame:
+        return fresh["goods_sales"].where(keep(fresh["goods_sales"])).select(hour_of("ts").alias(OUT_HOUR))
 
+    return affected
+
+
+def _running_from(
+    stores: dict[str, DataFrame], hours: list[int], keep: Callable[[DataFrame], Column], sums: dict[str, Column]
+) -> DataFrame:
+    """Running sums per category over the sales from the earliest affected hour on, plus carries.
+
+    A late sale changes the running values of every later sale of its
+    category, so everything from the earliest affected hour is recomputed;
+    what came before enters as one carried total per category.
+    """
+    first = min(hours)
+    sales = stores["goods_sales"].where(keep(stores["goods_sales"]))
+    before = sales.where(F.col(sinks.HOUR_COL) < first).groupBy("category").agg(
+        *[F.sum(c).alias(f"_carry_{n}") for n, c in sums.items()]
+    )
+    recent = sales.where(F.col(sinks.HOUR_COL) >= first).drop(sinks.HOUR_COL)
+    running = ordered.running_sums(recent, ["category"], ["ts", "sale_id"], {f"_run_{n}": c for n, c in sums.items()})
+    out = running.join(before, "category", "left")
+    for n in sums:
+        out = out.withColumn(n, F.col(f"_run_{n}") + F.coalesce(F.col(f"_carry_{n}"), F.lit(0)))
+    return out.withColumn(OUT_HOUR, hour_of("ts"))
+
+
+def _qty_kept(df: DataFrame) -> Column:
+    return F.col("category").isNotNull() & F.col("qty").isNotNull()
 
-def _running_compute() -> Compute:
-    def compute(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
-        first = min(hours)
-        sales = stores["goods_sales"].where(F.col("category").isNotNull() & F.col("qty").isNotNull())
-        before = (
-            sales.where(F.col(sinks.HOUR_COL) < first)
-            .groupBy("category")
-            .agg(F.sum(F.col("qty").cast("long")).alias("_carry"))
-        )
-        # A late row changes the totals of every later sale of its category, so
-        # everything from the earliest affected hour on is recomputed.
-        recent = sales.where(F.col(sinks.HOUR_COL) >= first).select("sale_id", "category", "ts", "qty")
-        running = ordered.running_sums(
-            recent, ["category"], ["ts", "sale_id"], {"_run": F.col("qty").cast("long")}
-        ).join(before, "category", "left")
-        return running.select(
-            "sale_id", "category", "ts", "qty",
-            (F.col("_run") + F.coalesce(F.col("_carry"), F.lit(0))).alias("running_qty"),
-            hour_of("ts").alias(OUT_HOUR),
-        )
 
-    return compute
+def _price_kept(df: DataFrame) -> Column:
+    return F.col("category").isNotNull() & F.col("unit_price").isNotNull()
+
+
+def _category_kept(df: DataFrame) -> Column:
+    return F.col("category").isNotNull()
+
+
+def _running_qty(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
+    out = _running_from(stores, hours, _qty_kept, {"running_qty": F.col("qty").cast("long")})
+    return out.select("sale_id", "category", "ts", "qty", "running_qty", OUT_HOUR)
+
+
+def _reduced_count(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
+    out = _running_from(stores, hours, _category_kept, {"reduced_count": F.lit(1).cast("long")})
+    return out.select("sale_id", "category", "reduced_count", OUT_HOUR)
+
+
+def _total_changelog(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
+    out = _running_from(
+        stores, hours, _price_kept, {"_total": F.col("unit_price"), "step": F.lit(1).cast("long")}
+    )
+    before = (F.col("_total") - F.col("unit_price")).cast("decimal(28,2)")
+    changes = F.array(
+        F.when(F.col("step") > 1, F.struct(F.lit(False).alias("is_add"), before.alias("total"))),
+        F.struct(F.lit(True).alias("is_add"), F.col("_total").cast("decimal(28,2)").alias("total")),
+    )
+    return (
+        out.select("category", "step", "sale_id", OUT_HOUR, F.explode(changes).alias("_c"))
+        .where(F.col("_c").isNotNull())
+        .select("category", "step", F.col("_c.is_add").alias("is_add"), "sale_id", F.col("_c.total").alias("total"),
+                OUT_HOUR)
+    )
 
 
 def run_item_running_sum(
@@ -241,6 +280,28 @@ def run_item_running_sum(
 ) -> StreamingQuery:
     """Per category running quantity after every sale, kept exact as late sales arrive."""
     return run_hourly_recompute(
-        spark, tables_dir, ["goods_sales"], _running_affected, _running_compute(),
+        spark, tables_dir, ["goods_sales"], _affected_sales(_qty_kept), _running_qty,
+        base, checkpoint, max_files_per_trigger, trigger,
+    )
+
+
+def run_keyed_running_reduce(
+    spark: SparkSession, tables_dir: str, base: str, checkpoint: str,
+    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Per category count folded over the sales in order, kept exact as late sales arrive."""
+    return run_hourly_recompute(
+        spark, tables_dir, ["goods_sales"], _affected_sales(_category_kept), _reduced_count,
+        base, checkpoint, max_files_per_trigger, trigger,
+    )
+
+
+def run_category_total_changelog(
+    spark: SparkSession, tables_dir: str, base: str, checkpoint: str,
+    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+) -> StreamingQuery:
+    """The withdraw/add changelog of per-category totals, final and exact under late sales."""
+    return run_hourly_recompute(
+        spark, tables_dir, ["goods_sales"], _affected_sales(_price_kept), _total_changelog,
         base, checkpoint, max_files_per_trigger, trigger,
     )

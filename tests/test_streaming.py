@@ -235,6 +235,20 @@ def test_recomputed_running_sum_survives_restart_and_late_rows(spark, tmp_path,
     assert_same_rows(incremental.read_output(spark, base), ITEM_RUNNING_SUM_SQL, tables_dir(SF))
 
 
+@pytest.mark.parametrize(
+    "runner, sql",
+    [("run_keyed_running_reduce", "KEYED_RUNNING_REDUCE_SQL"), ("run_category_total_changelog", "CATEGORY_TOTAL_CHANGELOG_SQL")],
+)
+def test_recomputed_running_work_equals_batch(spark, replayed, scratch_dir, runner, sql):
+    from orchard.plans import sales
+    from orchard.streaming import incremental
+
+    out, _ = replayed
+    base = f"{scratch_dir}/job"
+    _run(getattr(incremental, runner)(spark, out, base, f"{scratch_dir}/ck"))
+    assert_same_rows(incremental.read_output(spark, base), getattr(sales, sql), tables_dir(SF))
+
+
 def _add_end_marker(spark, src, name, schema, row, i):
     """A made-up far-future row in a later file of table ``name``."""
     staging = f"{src}/end_{name}_{i}"
