@@ -491,9 +491,20 @@ def _alert_step(ttl_ms: int | None):
                 }
             )
             last_seq, last_ts_us, last_coins = seq, ts_us, coins_
-        state.update((last_seq, last_ts_us, last_coins, json.dumps(keep)))
-        if keep:
-            state.setTimeoutTimestamp(keep[0][1] // 1000 + 1)
+        expired = (
+            ttl_ms is not None and not keep and last_ts_us is not None
+            and watermark_us >= last_ts_us + ttl_ms * 1000
+        )
+        if expired:
+            # Nothing buffered and the stored violation has outlived its time to live.
+            state.remove()
+        else:
+            state.update((last_seq, last_ts_us, last_coins, json.dumps(keep)))
+            if keep:
+                state.setTimeoutTimestamp(keep[0][1] // 1000 + 1)
+            elif ttl_ms is not None and last_ts_us is not None:
+                # Wake up once event time passes the expiry, to free the player's state.
+                state.setTimeoutTimestamp((last_ts_us + ttl_ms * 1000) // 1000 + 1)
         if out:
             yield pd.DataFrame(out)
 
@@ -511,7 +522,8 @@ def run_violation_alerts(
     (latest time seen minus ``delay``) passes them, then are released in
     ``(ts, change_seq)`` order, so reports up to ``delay`` out of order still
     give the same alerts as the batch query. With ``ttl_ms`` the stored
-    violation only counts while the new one comes less than ``ttl_ms`` after it.
+    violation only counts while the new one comes less than ``ttl_ms`` after it,
+    and a timer removes a player's state once event time passes its expiry.
     """
     s = stream_table(spark, tables_dir, "coin_changes", max_files_per_trigger, "ts", delay)
     v = s.dropDuplicatesWithinWatermark(["change_seq"]).where(is_violation("coins", "coin_limit")).select(

@@ -38,6 +38,28 @@ def _run(q):
     jobs._finish(q)
 
 
+def _run_live(q, timeout_s: float = 120.0):
+    """Run a processing-time query until a batch has run at a far-future watermark, then stop.
+
+    A live query runs a batch without new data once its event-time watermark
+    moves, which fires the timers of everything the watermark passed.
+    """
+    try:
+        q.processAllAvailable()
+        deadline = time.time() + timeout_s
+        while time.time() < deadline:
+            marks = [p.get("eventTime", {}).get("watermark", "") for p in q.recentProgress]
+            if any(m.startswith(("2029", "203")) for m in marks):
+                break
+            time.sleep(0.5)
+        else:
+            raise AssertionError("the watermark never passed the end marker")
+        if q.exception() is not None:
+            raise q.exception()
+    finally:
+        q.stop()
+
+
 def test_sales_dedup_upsert_is_idempotent(spark, replayed, scratch_dir):
     out, _ = replayed
     target, ck = f"{scratch_dir}/t", f"{scratch_dir}/ck"
@@ -193,9 +215,13 @@ def test_streaming_alerts_equal_batch(spark, tmp_path, scratch_dir, ttl):
     # Made-up far-future violations by a made-up player (filters act before the watermark, so
     # they must pass them): the first one's batch moves the watermark past every real report;
     # the second one's batch runs at that watermark, firing every buffered report's timer.
-    for i, end in enumerate([datetime(2030, 1, 1, tzinfo=timezone.utc), datetime(2030, 1, 2, tzinfo=timezone.utc)]):
-        _add_end_marker(spark, src, "coin_changes", COIN_CHANGES, (-1 - i, "end-marker", end, end, None, 100, 101), i)
-    _run(jobs.run_violation_alerts(spark, src, f"{scratch_dir}/t", f"{scratch_dir}/ck", ttl_ms=ttl))
+    # A made-up far-future violation by a made-up player moves the event-time watermark past
+    # every real report (filters act before the watermark, so it must pass them).
+    end = datetime(2030, 1, 1, tzinfo=timezone.utc)
+    _add_end_marker(spark, src, "coin_changes", COIN_CHANGES, (-1, "end-marker", end, end, None, 100, 101), 0)
+    _run_live(jobs.run_violation_alerts(
+        spark, src, f"{scratch_dir}/t", f"{scratch_dir}/ck", ttl_ms=ttl, trigger={"processingTime": "200 milliseconds"}
+    ))
     got = spark.read.parquet(f"{scratch_dir}/t").where(F.col("user_name") != "end-marker")
     if ttl is None:
         assert_same_rows(got, coins.COIN_VIOLATION_ALERTS_SQL, tables_dir(SF))
@@ -252,8 +278,8 @@ def test_recomputed_running_work_equals_batch(spark, replayed, scratch_dir, runn
 def _add_end_marker(spark, src, name, schema, row, i):
     """A made-up far-future row in a later file of table ``name``."""
     staging = f"{src}/end_{name}_{i}"
-    spark.createDataFrame([row], schema).write.parquet(staging)
-    part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+    spark.createDataFrame([row], schema).coalesce(1).write.parquet(staging)
+    (part,) = [f for f in os.listdir(staging) if f.endswith(".parquet")]
     dest = f"{src}/{name}.parquet/zz-end-{i}.parquet"
     os.rename(f"{staging}/{part}", dest)
     # In the past (a file source may skip files stamped in the future), after every replayed file.
@@ -270,9 +296,10 @@ def test_value_state_window_max_stream_equals_batch(spark, tmp_path, scratch_dir
     target, ck = f"{scratch_dir}/t", f"{scratch_dir}/ck"
     # The first marker's batch moves the event-time watermark past every real row; the second
     # marker's batch runs at that watermark and fires every pending window timer.
-    for i, end in enumerate([datetime(2030, 1, 1, tzinfo=timezone.utc), datetime(2030, 1, 5, tzinfo=timezone.utc)]):
-        _add_end_marker(spark, src, "goods_sales", GOODS_SALES, (-1 - i, end, end, "GN-END", "end-marker", D("1.00"), "CNY", 1), i)
-    _run(jobs.run_value_state_window_max(spark, src, target, ck))
+    # A made-up far-future sale moves the event-time watermark past every real row.
+    end = datetime(2030, 1, 1, tzinfo=timezone.utc)
+    _add_end_marker(spark, src, "goods_sales", GOODS_SALES, (-1, end, end, "GN-END", "end-marker", D("1.00"), "CNY", 1), 0)
+    _run_live(jobs.run_value_state_window_max(spark, src, target, ck, trigger={"processingTime": "200 milliseconds"}))
     got = spark.read.parquet(target).where(F.col("category") != "end-marker")
     assert_same_rows(got, VALUE_STATE_WINDOW_MAX_SQL, tables_dir(SF))
 
