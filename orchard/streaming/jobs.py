@@ -291,11 +291,11 @@ def run_labelled_min_max(
 
 
 def labelled_sink_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled minima and maxima after the whole sales stream."""
+    """The sliding minima and maxima written with one output location per label, read back."""
     base = run_dir(spark, "labelled_sink")
-    _finish(run_labelled_min_max(spark, tables_dir, f"{base}/out", f"{base}/checkpoint", None))
-    latest = sinks.read_latest(spark, f"{base}/out", ["label", "window_start", "category"])
-    return latest.select("label", "window_start", "category", F.col("value").cast("int").alias("value"))
+    sinks.write_labelled(sales_windows.labelled_sink(spark, tables_dir), f"{base}/out", "label")
+    out = spark.read.parquet(f"{base}/out")
+    return out.select("label", "window_start", "category", F.col("value").cast("int").alias("value"))
 
 
 def run_raw_record_ingest(
