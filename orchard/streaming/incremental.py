@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orchard.operators import ordered
+from orchard.operators import joins, ordered
 from orchard.plans import conversions
 from orchard.sources.tables import ARRIVAL_IDS, SCHEMAS
 from orchard.streaming import sinks
@@ -183,6 +183,29 @@ def run_order_conversion_interval_join(
     )
 
 
+# ------------------------------------------------------------ window cogroup
+
+
+def _cogroup_compute(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
+    orders = _in_hours(stores["shop_orders"], hours).select("order_seq", "currency", "ts")
+    rates = _in_hours(stores["rate_ticks"], hours).select("rate_seq", "from_ccy", "ts")
+    grouped = joins.window_cogroup(
+        orders, rates, "currency", "from_ccy", "order_seq", "rate_seq", conversions.WINDOW_S, "currency"
+    )
+    return grouped.withColumn(OUT_HOUR, hour_of("window_start"))
+
+
+def run_window_cogroup(
+    spark: SparkSession, tables_dir: str, base: str, checkpoint: str,
+    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Per currency and 10-second window, both feeds' ids, kept exact as late rows arrive."""
+    return run_hourly_recompute(
+        spark, tables_dir, ["shop_orders", "rate_ticks"], _window_join_affected, _cogroup_compute,
+        base, checkpoint, max_files_per_trigger, trigger,
+    )
+
+
 # ----------------------------------------------------------- USD left join
 
 
