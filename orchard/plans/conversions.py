@@ -122,23 +122,25 @@ def order_usd_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usd_exchange(usd_orders(spark, tables_dir))
 
 
-def daily_usd_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per UTC day, yuan orders converted to dollars plus the part left unconverted."""
-    cny = usd_orders(spark, tables_dir).where(F.col("currency") == "CNY")
+def daily_usd_totals(joined: DataFrame) -> DataFrame:
+    """Per UTC day, yuan orders converted at their rates plus the part left unconverted."""
+    cny = joined.where(F.col("currency") == "CNY")
     usd = money.convert("total_amt", "rate", "decimal(29,2)")
-    return (
-        cny.groupBy(times.utc_date("ts").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count("rate").alias("matched_orders"),
-            F.coalesce(F.sum(usd), F.lit(0)).cast("decimal(38,2)").alias("usd_total"),
-            F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("total_amt"))), F.lit(0))
-            .cast("decimal(38,2)")
-            .alias("unmatched_cny_total"),
-        )
+    return cny.groupBy(times.utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("rate").alias("matched_orders"),
+        F.coalesce(F.sum(usd), F.lit(0)).cast("decimal(38,2)").alias("usd_total"),
+        F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("total_amt"))), F.lit(0))
+        .cast("decimal(38,2)")
+        .alias("unmatched_cny_total"),
     )
 
 
+def daily_usd_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, yuan orders converted to dollars plus the part left unconverted."""
+    return daily_usd_totals(usd_orders(spark, tables_dir))
+
+
 def convert_sale_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each yuan sale's amount in dollars at the last CNY-to-USD rate of its 10-second window.
 

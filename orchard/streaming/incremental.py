@@ -226,6 +226,40 @@ def run_order_usd_left_join(
     )
 
 
+# ------------------------------------------------------- daily USD roll-up
+
+
+def _day_of(ts: str) -> F.Column:
+    s = F.unix_seconds(ts)
+    return s - F.pmod(s, F.lit(24 * SECONDS_PER_HOUR))
+
+
+def _usd_days_affected(fresh: dict[str, DataFrame]) -> DataFrame:
+    o = fresh["shop_orders"].select(_day_of("ts").alias(OUT_HOUR))
+    r = fresh["rate_ticks"].select(_day_of("ts").alias(OUT_HOUR))
+    return o.unionByName(r)
+
+
+def _usd_days_compute(stores: dict[str, DataFrame], days: list[int]) -> DataFrame:
+    # Output partitions are whole UTC days here; a day's rows are its 24 hours of the stores.
+    hours = [d + h * SECONDS_PER_HOUR for d in days for h in range(24)]
+    orders = _order_rows(stores, hours)
+    joined = conversions.orders_at_usd_rates(orders, _in_hours(stores["rate_ticks"], hours))
+    daily = conversions.daily_usd_totals(joined)
+    return daily.withColumn(OUT_HOUR, F.unix_date("day").cast("long") * F.lit(24 * SECONDS_PER_HOUR))
+
+
+def run_daily_usd_order_revenue(
+    spark: SparkSession, tables_dir: str, base: str, checkpoint: str,
+    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Per day, yuan orders in dollars and the unconverted rest, rebuilt for the days a batch touches."""
+    return run_hourly_recompute(
+        spark, tables_dir, ["shop_orders", "rate_ticks"], _usd_days_affected, _usd_days_compute,
+        base, checkpoint, max_files_per_trigger, trigger,
+    )
+
+
 # ---------------------------------------------------------- running totals
 
 

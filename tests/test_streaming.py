@@ -237,6 +237,7 @@ def test_streaming_alerts_equal_batch(spark, tmp_path, scratch_dir, ttl):
         ("run_order_conversion_interval_join", "ORDER_CONVERSION_INTERVAL_JOIN_SQL"),
         ("run_order_usd_left_join", "ORDER_USD_LEFT_JOIN_SQL"),
         ("run_window_cogroup", "WINDOW_COGROUP_SQL"),
+        ("run_daily_usd_order_revenue", "DAILY_USD_ORDER_REVENUE_SQL"),
     ],
 )
 def test_recomputed_joins_equal_batch(spark, replayed, scratch_dir, runner, sql):
