@@ -21,7 +21,6 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 BATCH_COL = "batch_id"
 
@@ -36,23 +35,14 @@ def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batch partitions written to ``path`` (with ``batch_id``), or None before the first."""
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(StructType([*schema.fields, *_batch_field()]))
-        return reader.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
-def _batch_field():
-    from pyspark.sql.types import LongType, StructField
-
-    return [StructField(BATCH_COL, LongType())]
-
-
 HOUR_COL = "ts_hour"
 
 
