@@ -50,24 +50,28 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Words inside three-word windows that occur twice or more; sorting windows by hash puts equal ones side by side."""
-    windows = F.when(
-        F.size(words) > 3,
-        F.transform(
-            F.sequence(F.lit(0), F.size(words) - 3),
-            lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")),
-        ),
-    ).otherwise(F.array().cast("array<struct<h:bigint,i:int>>"))
-
-    def twins(ordered: Column) -> Column:
-        same = F.filter(ordered, lambda x, j: (F.get(ordered, j - 1)["h"] == x["h"]) | (F.get(ordered, j + 1)["h"] == x["h"]))
-        return F.sort_array(F.transform(same, lambda x: x["i"]))
+    """Words inside three-word windows that occur twice or more.
+
+    Each window becomes one long: its hash, with the low bits replaced by its
+    position. Sorting puts equal windows side by side.
+    """
+
+    def window_keys(bits: Column) -> Column:
+        key = lambda i: F.call_function("shiftleft", F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), bits)
+        keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: key(i).bitwiseOR(i.cast("long")))
+        return _let(F.sort_array(keys), lambda ordered: twins(ordered, bits))
+
+    def twins(ordered: Column, bits: Column) -> Column:
+        apart = lambda x, y: F.call_function("shiftright", x.bitwiseXOR(y), bits)
+        same = F.filter(ordered, lambda x, j: (apart(F.get(ordered, j - 1), x) == 0) | (apart(F.get(ordered, j + 1), x) == 0))
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        return _let(F.sort_array(F.transform(same, lambda x: x.bitwiseAND(mask))), covered)
 
     def covered(at: Column) -> Column:
-        new = F.transform(at, lambda x, j: F.least(F.lit(3), F.coalesce(F.get(at, j + 1) - x, F.lit(3))))
-        return F.aggregate(new, F.lit(0), lambda a, b: a + b)
+        new = F.transform(at, lambda x, j: F.least(F.lit(3).cast("long"), F.coalesce(F.get(at, j + 1) - x, F.lit(3).cast("long"))))
+        return F.aggregate(new, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    return _let(_let(F.sort_array(windows), twins), covered)
+    return F.when(F.size(words) > 3, _let(F.length(F.bin(F.size(words))), window_keys)).otherwise(F.lit(0).cast("long"))
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -77,7 +81,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(SOLID))
     words = F.filter(F.split(body, SPACE + "+"), lambda w: w != "")
     counts = F.struct(
-        _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeat_words(w).cast("long").alias("repeated"))).alias("words"),
+        _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeat_words(w).alias("repeated"))).alias("words"),
         count(SPACE + "+").alias("word_chars"),
         count(r"[^#*$%&|<>]+").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
@@ -103,7 +107,7 @@ def fails_limits(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
-def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> DataFrame:
     """Features of at most ``max_rows`` labelled documents (those of lowest id hash), ``bad`` 1 for quality 0.
 
     The bound keeps the labels small enough to broadcast, so texts are not shuffled.
