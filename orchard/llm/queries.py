@@ -7,8 +7,10 @@ one row per input row unless it says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orchard.llm import quality_rules
+from orchard.llm import language, quality_attention, quality_rules, simhash
+from orchard.llm.labelled import id_fold, sample_labels
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +22,24 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     rules = quality_rules.learn_rules(quality_rules.labelled_statistics(docs, _table(spark, tables_dir, "labels")))
     return quality_rules.judge(docs, rules)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score per document, learned from two thirds of the ids; ``held_out`` marks the rest."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = quality_attention.train(docs, sample_labels(labels.where(id_fold() != 1), "quality", 6_000))
+    scored = quality_attention.score_documents(docs, model)
+    return scored.select("doc_id", (id_fold() == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language per document, learned from two thirds of the ids; ``held_out`` marks the rest."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language.train(docs.where(id_fold() != 1))
+    return language.identify(docs, model).select("doc_id", (id_fold() == 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash per document and the smallest id among its near copies, in steps of two bits at most."""
+    rows = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return rows.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
