@@ -9,9 +9,12 @@ stage at most.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orchard.llm import quality_rules
+from orchard.llm import packing, quality_attention, quality_rules, simhash
+from orchard.llm.labelled import sample_labels
 from orchard.session import run_dir
 
 
@@ -26,8 +29,28 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     return quality_rules.kept_documents(docs, quality_rules.learn_rules(stats))
 
 
+def keep_by_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that the passage classifier finds more like poor ones."""
+    texts, labels = _labelled(spark, tables_dir)
+    model = quality_attention.train(texts, sample_labels(labels, "quality", 6_000))
+    return quality_attention.kept_documents(docs, model)
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the document of smallest id of each group of near copies."""
+    return simhash.one_of_each(docs, width=3, max_bits=2)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids in sequences of 4096, one row per piece; the tokenizer's folder is ``TOKENIZER_DIR``."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+
+
 STAGES = [
     ("quality rules", keep_by_rules),
+    ("quality classifier", keep_by_classifier),
+    ("near copies", keep_one_copy),
+    ("packing", pack_sequences),
 ]
 
 

@@ -6,10 +6,12 @@ one row per input row unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import language, quality_attention, quality_rules, simhash
+from orchard.llm import language, packing, quality_attention, quality_rules, simhash
 from orchard.llm.labelled import id_fold, sample_labels
 
 
@@ -43,3 +45,10 @@ def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash per document and the smallest id among its near copies, in steps of two bits at most."""
     rows = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
     return rows.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of all documents in sequences of 4096 tokens; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(_table(spark, tables_dir, "documents"), path, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -9,7 +9,6 @@ building a Python string per text. Null texts count as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +32,7 @@ class Words(NamedTuple):
     doc: np.ndarray
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` has about ``max_bytes`` in each part, or one longer text."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
@@ -54,12 +53,18 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Maximal runs without white space; a word never crosses from one text into the next."""
+def find_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """Maximal runs without white space; a word never crosses from one text into the next.
+
+    ``cuts`` marks bytes at which a new word begins in any case.
+    """
     solid = ~IS_SPACE[data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
+    if cuts is not None:
+        first |= cuts & solid
+        last[:-1] |= cuts[1:] & solid[:-1]
     held = offsets[1:] > offsets[:-1]
     begins, ends = offsets[:-1][held], offsets[1:][held] - 1
     first[begins], last[ends] = solid[begins], solid[ends]
@@ -67,14 +72,17 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, start, np.flatnonzero(last) + 1, np.searchsorted(offsets, start, side="right") - 1)
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (MULTIPLIER, pow(MULTIPLIER, -1, 1 << 64)):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+def _powers(size: int) -> np.ndarray:
+    """Powers of the multiplier and of its inverse, at least ``size`` of each, kept for the next call."""
+    global _KNOWN
+    if _KNOWN.shape[1] < size:
+        steps = np.empty((2, 1 << size.bit_length()), np.uint64)
+        steps[0], steps[1], steps[:, 0] = MULTIPLIER, pow(MULTIPLIER, -1, 1 << 64), 1
+        _KNOWN = np.multiply.accumulate(steps, axis=1)
+    return _KNOWN
+
+
+_KNOWN = np.ones((2, 1), np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -88,8 +96,7 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     """A 64-bit polynomial hash of each span of bytes, equal for equal bytes wherever they stand."""
     if not len(start):
         return np.zeros(0, np.uint64)
-    size = 1 << max(21, int(len(data)).bit_length())
-    power, inverse = _powers(size)
+    power, inverse = _powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=total[1:])
     return mix((total[end] - total[start]) * inverse[start])
