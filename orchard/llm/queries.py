@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import language, packing, quality_attention, quality_rules, simhash
+from orchard.llm import bloom_lm, language, packing, quality_attention, quality_rules, simhash
 from orchard.llm.labelled import id_fold, sample_labels
 
 
@@ -52,3 +52,11 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack(_table(spark, tables_dir, "documents"), path, end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each text under a model of the other ids; ``held_out`` marks ids left out of training."""
+    docs = _table(spark, tables_dir, "documents")
+    model = bloom_lm.train(docs.where(id_fold(folds=7) != 2))
+    scored = bloom_lm.score(docs, model)
+    return scored.select("doc_id", (id_fold(folds=7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
