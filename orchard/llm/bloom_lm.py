@@ -70,7 +70,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[at], np.add.reduceat(counts[order], at) if len(at) else counts
 
 
-def _count(segments: int, tokens_at_once: int = 2_000_000):
+def _count(segments: int, tokens_at_once: int = 600_000):
     """A ``mapInArrow`` function: counts of words and pairs by segment, summed over many texts first."""
 
     def parts(words: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
@@ -153,11 +153,20 @@ class BloomModel:
 
     def shard(self, k: int) -> Shard:
         a, b = self.bounds[k], self.bounds[k + 1]
-        rows = self.table.where((F.col("segment") >= a) & (F.col("segment") < b)).orderBy("segment").toArrow()
-        join = lambda name, kind: np.frombuffer(b"".join(x.as_buffer() for x in rows.column(name)), kind)
-        size = np.zeros(b - a, np.int64)
-        size[np.asarray(rows.column("segment")) - a] = [len(x.as_buffer()) for x in rows.column("filter")]
-        return Shard(a, join("words", np.uint64), join("counts", np.int64), join("filter", np.uint8), np.cumsum(size) - size, size * 8)
+        rows = self.table.where((F.col("segment") >= a) & (F.col("segment") < b)).orderBy("segment")
+
+        def column(name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+            """One column at a time, as the driver holds little besides the shard itself."""
+            found = rows.select("segment", name).toArrow()
+            size = np.zeros(b - a, np.int64)
+            size[np.asarray(found.column("segment")) - a] = [len(x.as_buffer()) for x in found.column(name)]
+            return np.frombuffer(b"".join(x.as_buffer() for x in found.column(name)), kind), size
+
+        counts = column("counts", np.int64)[0]
+        if counts.max(initial=0) < 1 << 32:
+            counts = counts.astype(np.uint32)
+        bits, size = column("filter", np.uint8)
+        return Shard(a, column("words", np.uint64)[0], counts, bits, np.cumsum(size) - size, size * 8)
 
     def look_up(self, shard: Shard, now: np.ndarray, before: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> None:
         """Fill in the counts of words and the levels of pairs that are in ``shard``."""

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import bloom_lm, language, packing, quality_attention, quality_rules, simhash
+from orchard.llm import bloom_lm, language, main_text, packing, quality_attention, quality_rules, simhash
 from orchard.llm.labelled import id_fold, sample_labels
 
 
@@ -60,3 +60,9 @@ def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = bloom_lm.train(docs.where(id_fold(folds=7) != 2))
     scored = bloom_lm.score(docs, model)
     return scored.select("doc_id", (id_fold(folds=7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, tables_dir, "pages")
+    return main_text.extract(pages, main_text.learn_scores(pages)).withColumn("n_chars", F.length("text").cast("long"))
