@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import bloom_lm, language, main_text, packing, quality_attention, quality_rules, simhash
+from orchard.llm import bloom_lm, hnsw, language, main_text, packing, quality_attention, quality_rules, simhash
 from orchard.llm.labelled import id_fold, sample_labels
 
 
@@ -66,3 +66,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, tables_dir, "pages")
     return main_text.extract(pages, main_text.learn_scores(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links with a cosine of 0.9 or more per vector, and the smallest id that they reach."""
+    rows = hnsw.near_duplicates(_table(spark, tables_dir, "embeddings"))
+    return rows.select("vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"))

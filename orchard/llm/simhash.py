@@ -111,7 +111,7 @@ class GrayIndex:
                 todo.append((level - 1, np.repeat(query, below), child))
 
 
-def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Give linked positions one label, the smallest position among them."""
     while True:
         x, y = label[a], label[b]
@@ -131,7 +131,7 @@ def _spanning_links(max_bits: int, at_once: int = 1 << 16):
         index = GrayIndex(prints, part)
         label = np.arange(len(prints))
         for a, b in index.links(max_bits):
-            _join(label, a, b)
+            join_labels(label, a, b)
         some = label != np.arange(len(label))
         return pa.RecordBatch.from_pydict({"a": index.prints[some].view(np.int64), "b": index.prints[label[some]].view(np.int64)})
 
