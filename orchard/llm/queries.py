@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import bloom_lm, hnsw, language, main_text, packing, quality_attention, quality_rules, simhash
+from orchard.llm import bloom_lm, hnsw, language, main_text, packing, pieces, quality_attention, quality_rules, simhash
 from orchard.llm.labelled import id_fold, sample_labels
 
 
@@ -72,3 +72,9 @@ def vector_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links with a cosine of 0.9 or more per vector, and the smallest id that they reach."""
     rows = hnsw.near_duplicates(_table(spark, tables_dir, "embeddings"))
     return rows.select("vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The three best segmentations of each text; the model's folder defaults to ``TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode(_table(spark, tables_dir, "documents"), path, n=3, with_ids=False).drop("ids")
