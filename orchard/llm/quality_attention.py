@@ -45,11 +45,12 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     passage = first[words.doc] + within // PASSAGE_WORDS
     out = np.zeros((int(n.sum()), WIDTH), np.float32)
     if len(words.doc):
-        # Bytes belong to the passage of the last word that began before them.
-        edges = np.append(words.start, len(data))
-        of_byte = np.repeat(passage, np.diff(edges))
-        kind = _CLASS[data[edges[0] :]]
-        pair = of_byte[1:] * N_CLASSES**2 + kind[:-1] * N_CLASSES + kind[1:]
+        # Bytes belong to the passage of the last word that began before them, in the same text.
+        of_byte = np.repeat(np.append(0, passage), np.diff(np.concatenate([[0], words.start, [len(data)]])))
+        text = np.repeat(np.arange(len(column)), np.diff(offsets))
+        of_byte = np.maximum(of_byte, first[text])
+        kind, same = _CLASS[data], text[1:] == text[:-1]
+        pair = (of_byte[1:] * N_CLASSES**2 + kind[:-1] * N_CLASSES + kind[1:])[same]
         pairs = np.bincount(pair, minlength=len(out) * N_CLASSES**2).reshape(len(out), -1)
         out[:, :-2] = np.sqrt(pairs / np.maximum(1, pairs.sum(1, keepdims=True)))
         h = hash_spans(data, words.start, words.end)
