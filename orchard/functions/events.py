@@ -42,12 +42,25 @@ _NULL_KIND = "VOID"
 _SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
 
+_END = "end of line"
+
+
+def _parse(text: Column) -> Column:
+    """The line as first element of an array that a marker closes.
+
+    The parser itself stops after the first value of a text; in the array,
+    anything behind that value breaks the syntax or takes the marker's place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
 def _raw_fields(v: Column, text: Column) -> Column:
     """Whether the line is one JSON object, and each field as a variant (null when absent)."""
-    shape_ok = v.isNotNull() & text.rlike(_SHAPE) & F.schema_of_variant(v).startswith("OBJECT")
+    alone = F.try_variant_get(v, "$[1]", "string") == _END
+    shape_ok = alone & text.rlike(_SHAPE) & F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
     return F.struct(
         F.coalesce(shape_ok, F.lit(False)).alias("_shape"),
-        *[F.try_variant_get(v, f"$.{name}", "variant").alias(f"_raw_{name}") for name, _ in EVENT_FIELDS],
+        *[F.try_variant_get(v, f"$[0].{name}", "variant").alias(f"_raw_{name}") for name, _ in EVENT_FIELDS],
     )
 
 
@@ -94,7 +107,7 @@ def decode_event(line: Column | str) -> Column:
     :func:`with_decoded`, which parses each line exactly once.
     """
     text = col_of(line)
-    raw = _raw_fields(F.try_parse_json(text), text)
+    raw = _raw_fields(_parse(text), text)
     return F.struct(*_decoded_columns({n: raw[f"_raw_{n}"] for n, _ in EVENT_FIELDS}, raw["_shape"]))
 
 
@@ -106,7 +119,7 @@ def with_decoded(df: DataFrame, line: str = "line") -> DataFrame:
     decoded fields then stay above the generator instead of being rewritten
     into the scan with one JSON parse per field reference.
     """
-    parsed = df.withColumn("_v", F.try_parse_json(line))
+    parsed = df.withColumn("_v", _parse(F.col(line)))
     extracted = parsed.select(*df.columns, F.inline(F.array(_raw_fields(F.col("_v"), F.col(line)))))
     raw = {n: F.col(f"_raw_{n}") for n, _ in EVENT_FIELDS}
     return extracted.select(*df.columns, *_decoded_columns(raw, F.col("_shape")))

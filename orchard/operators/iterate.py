@@ -16,6 +16,7 @@ Spark's driver only counts rounds; no rows pass through it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,22 +27,22 @@ def iterate_until(
     step: Callable[[DataFrame], DataFrame],
     done: Callable[[DataFrame], Column],
     out_path: str,
-    max_rounds: int,
+    max_rounds: int | None = None,
     stuck: Callable[[DataFrame], Column] | None = None,
     checkpoint_every: int = 1,
 ) -> DataFrame:
-    """Feed rows back through ``step`` until ``done`` holds or ``max_rounds`` is reached.
+    """Feed rows back through ``step`` until ``done`` holds for all of them.
 
     Rows leave with ``rounds`` (steps applied) and ``reached`` (whether the
     condition held). Rows for which ``stuck`` holds can never meet the
     condition and leave early with ``reached`` false, as do rows still
-    going round after ``max_rounds``. Output is written under ``out_path``
+    going round after ``max_rounds``, if that is given. Output is written under ``out_path``
     and returned as one DataFrame.
     """
     frontier = seeds.withColumn("rounds", F.lit(0).cast("int"))
     spark = seeds.sparkSession
     wrote = False
-    for r in range(1, max_rounds + 1):
+    for r in count(1) if max_rounds is None else range(1, max_rounds + 1):
         stepped = step(frontier).withColumn("rounds", F.col("rounds") + 1).persist()
         reached = done(stepped)
         leaving = reached if stuck is None else (reached | stuck(stepped))

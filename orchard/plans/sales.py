@@ -213,19 +213,19 @@ def stream_iterate_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     every round replaces ``(prev, value)`` with ``(value, prev + value)``.
     Values below 100 go round again, the others leave with the number of
     rounds taken. Quantities that can never grow (0 or negative) leave as
-    soon as that is certain, with ``reached`` false.
+    soon as that is certain, with ``reached`` false. Sales of one quantity
+    take the same way, so each quantity goes round once for all of them.
     """
-    seeds = distinct_records(spark, tables_dir, "goods_sales", ["sale_id", "qty"], F.col("qty").isNotNull())
-    seeds = seeds.select("sale_id", "qty", F.lit(0).cast("long").alias("prev"), F.col("qty").cast("long").alias("value"))
+    sales = distinct_records(spark, tables_dir, "goods_sales", ["sale_id", "qty"], F.col("qty").isNotNull())
+    seeds = sales.select("qty").distinct().select("qty", F.lit(0).cast("long").alias("prev"), F.col("qty").cast("long").alias("value"))
     out = iterate_until(
         seeds,
         fibonacci_step,
         lambda df: F.col("value") >= FEEDBACK_LIMIT,
         f"{run_dir(spark, 'feedback')}/out",
-        FEEDBACK_MAX_ROUNDS,
         stuck=lambda df: (F.col("value") <= 0) & (F.col("prev") <= 0),
     )
-    return out.select("sale_id", "qty", "rounds", "value", "reached")
+    return sales.join(out, "qty").select("sale_id", "qty", "rounds", "value", "reached")
 
 
 CATEGORY_HOURLY_REVENUE_SQL = """

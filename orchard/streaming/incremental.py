@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orchard.operators import joins, ordered
+from orchard.operators.alerts import is_violation, violation_alerts
 from orchard.plans import conversions
 from orchard.sources.tables import ARRIVAL_IDS, SCHEMAS
 from orchard.streaming import sinks
@@ -95,7 +96,7 @@ def run_hourly_recompute(
         hours = sorted(r[0] for r in affected(fresh).select(OUT_HOUR).distinct().collect() if r[0] is not None)
         if not hours:
             return
-        stores = {name: session.read.parquet(f"{base}/store/{name}").drop(sinks.BATCH_COL) for name in feeds}
+        stores = {name: session.read.parquet(f"{base}/store/{name}").drop(sinks.RUN_COL, sinks.BATCH_COL) for name in feeds}
         result = compute(stores, hours)
         result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(OUT_HOUR).parquet(
             out_path
@@ -362,3 +363,42 @@ def run_category_total_changelog(
         spark, tables_dir, ["goods_sales"], _affected_sales(_price_kept), _total_changelog,
         base, checkpoint, max_files_per_trigger, trigger,
     )
+
+
+# ----------------------------------------------------------------- alerts
+
+
+def _violations_affected(fresh: dict[str, DataFrame]) -> DataFrame:
+    rows = fresh["coin_changes"]
+    return rows.where(is_violation("coins", "coin_limit")).select(hour_of("ts").alias(OUT_HOUR))
+
+
+def _alerts_compute(ttl_ms: int | None) -> Compute:
+    def compute(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
+        # A late violation can change the alert after it, so all from the first touched hour on
+        # are told anew; what came before enters as each player's last violation.
+        first = min(hours)
+        rows = stores["coin_changes"].where(is_violation("coins", "coin_limit"))
+        old = rows.where(F.col(sinks.HOUR_COL) < first).drop(sinks.HOUR_COL)
+        last = old.groupBy("user_name").agg(F.max_by(F.struct(*old.columns), F.struct("ts", "change_seq")).alias("_v")).select("_v.*")
+        recent = rows.where(F.col(sinks.HOUR_COL) >= first).drop(sinks.HOUR_COL)
+        alerts = violation_alerts(recent.unionByName(last), "user_name", "ts", "change_seq", "coins", "coin_limit", ttl_ms=ttl_ms)
+        return alerts.withColumn(OUT_HOUR, hour_of("ts")).where(F.col(OUT_HOUR) >= first).select(
+            "change_seq", "user_name", "ts", "day", "coin_limit", "coins", "alert_kind", "prev_change_seq", "prev_ts", "prev_coins", OUT_HOUR
+        )
+
+    return compute
+
+
+def run_coin_violation_alerts(
+    spark: SparkSession, tables_dir: str, base: str, checkpoint: str,
+    max_files_per_trigger: int | None = 1, trigger: dict | None = None, ttl_ms: int | None = None,
+) -> StreamingQuery:
+    """First and repeat violation alerts from the live coin stream, each out with the batch that brings it.
+
+    With ``ttl_ms`` a remembered violation expires that long after its event time.
+    """
+    return run_hourly_recompute(
+        spark, tables_dir, ["coin_changes"], _violations_affected, _alerts_compute(ttl_ms),
+        base, checkpoint, max_files_per_trigger, trigger,
+    )

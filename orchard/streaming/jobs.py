@@ -13,7 +13,7 @@ folder under the session's shared work folder and returns the output table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import datetime
 
 import pandas as pd
@@ -28,18 +28,20 @@ from orchard.operators.alerts import is_violation
 from orchard.operators.day_window import cents_to_decimal, day_tick_totals, top_k_per_day
 from orchard.plans import app_events, sales_windows
 from orchard.session import run_dir
-from orchard.sources.tables import RATE_TICKS, SCHEMAS
+from orchard.sources.tables import SCHEMAS
 from orchard.streaming import sinks
 from orchard.streaming.sources import EARLIEST, raw_records, stream_table
 
 DEFAULT_TRIGGER = {"availableNow": True}
+FILES_PER_BATCH = 1_000
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
-def _finish(q: StreamingQuery) -> None:
+def finish(q: StreamingQuery) -> None:
+    """Wait for a stream to end, and raise what ended it early."""
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -70,7 +72,7 @@ def run_dedup_upsert(
 
 def _dedup_query(spark: SparkSession, tables_dir: str, name: str, key: str) -> DataFrame:
     base = run_dir(spark, f"{name}_dedup")
-    _finish(run_dedup_upsert(spark, tables_dir, name, key, f"{base}/table", f"{base}/checkpoint", None))
+    finish(run_dedup_upsert(spark, tables_dir, name, key, f"{base}/table", f"{base}/checkpoint", None))
     return sinks.read_table(spark, f"{base}/table").select(*SCHEMAS[name].fieldNames())
 
 
@@ -122,7 +124,7 @@ def run_category_day_totals(
 def category_day_totals_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-day, per-category totals table after the whole sales stream."""
     base = run_dir(spark, "category_day_totals")
-    _finish(run_category_day_totals(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", None))
+    finish(run_category_day_totals(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", None))
     return sinks.read_latest(spark, f"{base}/table", ["day", "category"]).select(
         "day", "category", "revenue", "qty_sum", "sales", "last_ts"
     )
@@ -160,7 +162,7 @@ def run_resumable_day_totals(
 def resumable_day_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The restartable day totals after the whole sales stream."""
     base = run_dir(spark, "resumable_day_totals")
-    _finish(run_resumable_day_totals(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", None))
+    finish(run_resumable_day_totals(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", None))
     return sinks.read_latest(spark, f"{base}/table", ["day", "category"]).select(
         "day", "category", "total_price", "sales"
     )
@@ -181,7 +183,7 @@ def run_latest_violation(
 def latest_violation_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-violation table after the whole coin stream."""
     base = run_dir(spark, "latest_violation")
-    _finish(run_latest_violation(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", None))
+    finish(run_latest_violation(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", None))
     return sinks.read_latest(spark, f"{base}/table", ["user_name"]).select(
         "user_name", "v.change_seq", "v.ts", "v.coins", "v.coin_limit", "violations"
     )
@@ -202,68 +204,32 @@ def run_typed_stream_source(
 def typed_stream_source_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored order record, as the typed order stream delivered it."""
     base = run_dir(spark, "typed_stream_source")
-    _finish(run_typed_stream_source(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", None))
+    finish(run_typed_stream_source(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", FILES_PER_BATCH))
     return spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{base}/table")
 
 
-def record_collector(folder: str) -> Callable[[int, int, Iterable], None]:
-    """User code for :func:`run_custom_sink`: store every received rate tick.
-
-    Each call writes the records it received to one Parquet file named by
-    batch and partition, so a re-run call replaces its own file.
-    """
-
-    def collect(batch_id: int, partition_id: int, rows: Iterable) -> None:
-        import os
-
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        records = [r.asDict() for r in rows]
-        if not records:
-            return
-        os.makedirs(folder, exist_ok=True)
-        table = pa.Table.from_pylist(records, schema=_rate_arrow_schema())
-        pq.write_table(table, f"{folder}/batch-{batch_id:08d}-part-{partition_id:05d}.parquet")
-
-    return collect
-
-
-def _rate_arrow_schema():
-    import pyarrow as pa
-
-    return pa.schema(
-        [
-            ("rate_seq", pa.int64()),
-            ("feed", pa.string()),
-            ("from_ccy", pa.string()),
-            ("to_ccy", pa.string()),
-            ("rate", pa.decimal128(10, 2)),
-            ("ts", pa.timestamp("us", tz="UTC")),
-        ]
-    )
+def keep_tick(tick: dict) -> dict:
+    """User code that reports each tick as it came."""
+    return tick
 
 
 def run_custom_sink(
-    spark: SparkSession, tables_dir: str, callback: Callable[[int, int, Iterable], None], ledger: str,
+    spark: SparkSession, tables_dir: str, callback: Callable[[dict], dict], received: str,
     checkpoint: str, max_files_per_trigger: int | None = 1, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Hand every rate tick to ``callback`` once, skipping ticks delivered before a restart."""
+    """Hand every rate tick to ``callback``, one call each, skipping ticks that are in ``received`` already."""
     s = stream_table(spark, tables_dir, "rate_ticks", max_files_per_trigger).select(
         "rate_seq", "feed", "from_ccy", "to_ccy", "rate", "ts"
     )
-    writer = s.writeStream.foreachBatch(lambda b, i: sinks.deliver_each(b, i, ledger, "rate_seq", callback))
+    writer = s.writeStream.foreachBatch(lambda b, i: sinks.deliver_each(b, i, received, "rate_seq", callback))
     return _start(writer, checkpoint, trigger)
 
 
 def custom_sink_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rate ticks the per-record callback received over the whole stream."""
     base = run_dir(spark, "custom_sink")
-    received = f"{base}/received"
-    _finish(run_custom_sink(spark, tables_dir, record_collector(received), f"{base}/ledger", f"{base}/checkpoint"))
-    return spark.read.schema(RATE_TICKS).parquet(received).select(
-        "rate_seq", "feed", "from_ccy", "to_ccy", "rate", "ts"
-    )
+    finish(run_custom_sink(spark, tables_dir, keep_tick, f"{base}/received", f"{base}/checkpoint", None))
+    return spark.read.parquet(f"{base}/received").select("rate_seq", "feed", "from_ccy", "to_ccy", "rate", "ts")
 
 
 def run_labelled_min_max(
@@ -310,7 +276,7 @@ def run_raw_record_ingest(
 def raw_record_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines arriving from 2026-11-10 00:00 UTC on, as the ingest job stores them."""
     base = run_dir(spark, "raw_record_ingest")
-    _finish(run_raw_record_ingest(spark, tables_dir, app_events.INGEST_START, f"{base}/table", f"{base}/checkpoint"))
+    finish(run_raw_record_ingest(spark, tables_dir, app_events.INGEST_START, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table").select("line_id", "shard", "value", "arrival_ts")
 
 
@@ -342,7 +308,7 @@ def run_app_event_ingest(
 def app_event_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded good event rows after ingesting the whole feed from the earliest line."""
     base = run_dir(spark, "app_event_ingest")
-    _finish(
+    finish(
         run_app_event_ingest(
             spark, tables_dir, EARLIEST, f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint"
         )
@@ -394,7 +360,7 @@ def run_interval_join_with_late_drop(
 def interval_join_with_late_drop_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live interval join's output after the whole order and rate streams."""
     base = run_dir(spark, "interval_join_late_drop")
-    _finish(run_interval_join_with_late_drop(spark, tables_dir, f"{base}/table", f"{base}/checkpoint"))
+    finish(run_interval_join_with_late_drop(spark, tables_dir, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
 
 
@@ -596,7 +562,7 @@ def run_wall_clock_leaderboard(
 def leaderboard_wall_clock_refresh_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refreshes of the processing-time leaderboard after the sales stream has been read."""
     base = run_dir(spark, "wall_clock_leaderboard")
-    _finish(run_wall_clock_leaderboard(spark, tables_dir, base, f"{base}/checkpoint"))
+    finish(run_wall_clock_leaderboard(spark, tables_dir, base, f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/board").select(
         "batch_id", "refreshed_at", "day_start", "rank", "category", "category_total", "grand_total"
     )

@@ -16,13 +16,25 @@ from its checkpoint without gaps or repeats.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
+RUN_COL = "run_id"
+
+
+def run_of(spark: SparkSession) -> str:
+    """The stream whose ``foreachBatch`` is running: one id per checkpoint, the same after a restart."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
+def _is_missing(e: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written yet, rather than because the table is damaged."""
+    return e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -39,7 +51,9 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batch partitions written to ``path`` (with ``batch_id``), or None before the first."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not _is_missing(e):
+            raise
         return None
 
 
@@ -57,9 +71,10 @@ def insert_new_keys(
     """Merge a batch into the table at ``path``, inserting only keys not yet present.
 
     Rows already in the table are left unchanged; copies within the batch
-    collapse to one. Earlier batches are compared by an anti join on the key
-    (partitions of this and later ids are ignored, so a re-run sees the same
-    table as the first attempt).
+    collapse to one. Everything stored is compared by an anti join on the key,
+    but for what an earlier attempt at this same batch of this same stream has
+    left, which the write replaces. A stream with a new checkpoint has a run
+    id of its own, so it adds to the table and never overwrites it.
 
     With ``time_col`` (an event time that copies share) the table is also
     partitioned by the hour of that time, and a batch is only compared with
@@ -69,27 +84,29 @@ def insert_new_keys(
     With ``return_fresh`` the rows this batch inserted are returned.
     """
     spark = batch.sparkSession
+    run = run_of(spark)
+    attempt = (F.col(RUN_COL) == run) & (F.col(BATCH_COL) == batch_id)
     fresh = batch.dropDuplicates([key])
-    parts = [BATCH_COL]
+    parts = [RUN_COL, BATCH_COL]
     if time_col is not None:
         fresh = fresh.withColumn(HOUR_COL, F.unix_seconds(time_col) - F.pmod(F.unix_seconds(time_col), F.lit(3600)))
-        parts = [HOUR_COL, BATCH_COL]
+        parts = [HOUR_COL, RUN_COL, BATCH_COL]
     existing = read_batches(spark, path)
     if existing is not None:
-        seen = existing.where(F.col(BATCH_COL) < batch_id)
+        seen = existing.where(~attempt)
         if time_col is not None:
             hours = [r[0] for r in fresh.select(HOUR_COL).distinct().collect()]
             seen = seen.where(F.col(HOUR_COL).isin(hours))
             fresh = fresh.join(seen.select(HOUR_COL, key), [HOUR_COL, key], "left_anti")
         else:
             fresh = fresh.join(seen.select(key), key, "left_anti")
-    out = fresh.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+    out = fresh.withColumn(RUN_COL, F.lit(run)).withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
     if time_col is not None:
         out = out.repartition(HOUR_COL)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
     if not return_fresh:
         return None
-    return spark.read.parquet(path).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+    return spark.read.parquet(path).where(attempt).drop(RUN_COL, BATCH_COL)
 
 
 def write_changed(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -106,7 +123,7 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """An insert-only table written by :func:`insert_new_keys` or :func:`append_batch`."""
-    return spark.read.parquet(path).drop(BATCH_COL, HOUR_COL)
+    return spark.read.parquet(path).drop(RUN_COL, BATCH_COL, HOUR_COL)
 
 
 def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -128,35 +145,24 @@ def write_labelled(df: DataFrame, base: str, label_col: str = "label", batch_id:
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(base)
 
 
-def deliver_each(
-    batch: DataFrame,
-    batch_id: int,
-    ledger: str,
-    key: str,
-    callback: Callable[[int, int, Iterable], None],
-) -> None:
-    """Call ``callback(batch_id, partition_id, rows)`` for the batch's records not yet delivered.
-
-    Records whose key is already in the ledger (from earlier batches, e.g.
-    before a restart) are skipped; the delivered keys are recorded under the
-    batch id afterwards. The callback runs on the executors, one call per
-    partition iterating the records one by one.
+def deliver_each(batch: DataFrame, batch_id: int, received: str, key: str, callback: Callable[[dict], dict]) -> None:
+    """Call ``callback(record)`` on the executors for each record not yet delivered, and store what it returns.
+
+    The table at ``received`` is also the ledger: records whose key it holds,
+    from earlier batches or other runs, are skipped. A record is handed over
+    again only if its task fails before the batch is stored.
     """
     spark = batch.sparkSession
+    run = run_of(spark)
     todo = batch
-    done = read_batches(spark, ledger)
+    done = read_batches(spark, received)
     if done is not None:
-        todo = todo.join(done.where(F.col(BATCH_COL) < batch_id).select(key), key, "left_anti")
-    todo = todo.persist()
-    try:
-        bid = int(batch_id)
-
-        def run(rows: Iterable) -> None:
-            from pyspark import TaskContext
+        before = done.where((F.col(RUN_COL) != run) | (F.col(BATCH_COL) != batch_id))
+        todo = todo.join(before.select(key), key, "left_anti").select(*batch.columns)
 
-            callback(bid, TaskContext.get().partitionId(), rows)
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield pa.RecordBatch.from_pylist([callback(row) for row in rows.to_pylist()], rows.schema)
 
-        todo.foreachPartition(run)
-        _write_batch(todo.select(key), batch_id, ledger)
-    finally:
-        todo.unpersist()
+    out = todo.mapInArrow(call, todo.schema).withColumn(RUN_COL, F.lit(run)).withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COL, BATCH_COL).parquet(received)

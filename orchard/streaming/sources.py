@@ -71,7 +71,9 @@ def resolve_start(spark: SparkSession, start: str | datetime, state_dir: str) ->
     marker = f"{state_dir.rstrip('/')}/start_position"
     try:
         saved = spark.read.schema("cutoff_us long").json(marker).collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         saved = []
     if saved:
         us = saved[0]["cutoff_us"]

@@ -169,3 +169,13 @@ def test_route_split_keeps_every_row_once(spark, tables):
     assert got == {("orders", "order"), ("rates", "rate")}
     text = orders.render_records(spark, tables).where("source = 'order'").collect()[0].record_text
     assert text == "OrderInfo [orderId=00000000000000001, timeStamp=2026-11-11 00:00:00.000, totalAmt=0.00, goods=[], currencyType=CNY]"
+
+
+def test_only_single_json_objects_are_good(spark):
+    from orchard.functions.events import with_decoded
+
+    # Lines made up for the test.
+    good = ['{"event_id":1}', '  {"event_id":1, "x":[{"a":"]"}]} ', "{}"]
+    bad = ['{"event_id":1}{"event_id":2}', '{"event_id":1} x}', '{"event_id":1},{"event_id":2}', "[1]", '{"event_id":1}]}', "", '{"event_id":1', '{"a":1}],["end of line"],{}']
+    rows = with_decoded(spark.createDataFrame([(x,) for x in good + bad], "line string")).collect()
+    assert [r.line for r in rows if not r.is_bad] == good

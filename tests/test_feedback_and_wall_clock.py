@@ -12,15 +12,15 @@ from orchard.streaming import jobs
 from tests.conftest import tables_dir
 
 
-def _python_loop(qty: int, limit: int, max_rounds: int) -> tuple[int, int, bool]:
-    prev, value = 0, qty
-    for r in range(1, max_rounds + 1):
+def _python_loop(qty: int, limit: int) -> tuple[int, int, bool]:
+    prev, value, r = 0, qty, 0
+    while True:
+        r += 1
         prev, value = value, prev + value
         if value >= limit:
             return r, value, True
         if value <= 0 and prev <= 0:
             return r, value, False
-    return max_rounds, value, False
 
 
 def test_feedback_matches_python_loop(spark):
@@ -29,7 +29,7 @@ def test_feedback_matches_python_loop(spark):
     seeds = spark.read.parquet(f"{tables_dir('odd')}/goods_sales.parquet").where("qty IS NOT NULL")
     assert len(rows) == seeds.select("sale_id").distinct().count()
     for r in rows:
-        assert (r.rounds, r.value, r.reached) == _python_loop(r.qty, sales.FEEDBACK_LIMIT, sales.FEEDBACK_MAX_ROUNDS)
+        assert (r.rounds, r.value, r.reached) == _python_loop(r.qty, sales.FEEDBACK_LIMIT)
 
 
 def test_iterate_stops_at_round_limit(spark, scratch_dir):
@@ -49,7 +49,7 @@ def test_iterate_stops_at_round_limit(spark, scratch_dir):
 def test_wall_clock_board_ranks_the_processing_day(spark, scratch_dir):
     d = tables_dir("sf0.001")
     base = f"{scratch_dir}/wc"
-    jobs._finish(jobs.run_wall_clock_leaderboard(spark, d, base, f"{scratch_dir}/ck", max_files_per_trigger=None))
+    jobs.finish(jobs.run_wall_clock_leaderboard(spark, d, base, f"{scratch_dir}/ck", max_files_per_trigger=None))
     board = spark.read.parquet(f"{base}/board").orderBy("batch_id", "rank").collect()
     last = [r for r in board if r.batch_id == board[-1].batch_id]
     # Every sale is processed on the same (processing-time) day, so the final refresh

@@ -35,7 +35,7 @@ def replayed(spark, tmp_path_factory):
 
 
 def _run(q):
-    jobs._finish(q)
+    jobs.finish(q)
 
 
 def _run_live(q, timeout_s: float = 120.0):
@@ -73,6 +73,23 @@ def test_sales_dedup_upsert_is_idempotent(spark, replayed, scratch_dir):
     assert sinks.read_table(spark, target).count() == n
 
 
+def test_merge_keeps_every_sale_whatever_the_batches(spark, tmp_path, scratch_dir):
+    src = str(tmp_path / "tables")
+    files = replay_tables(spark, tables_dir(SF), src, ["goods_sales"], 4)["goods_sales"]
+    target = f"{scratch_dir}/t"
+
+    def merged(checkpoint: str, per_batch: int | None) -> tuple[int, int]:
+        _run(jobs.run_dedup_upsert(spark, src, "goods_sales", "sale_id", target, f"{scratch_dir}/{checkpoint}", per_batch))
+        ids = sinks.read_table(spark, target).select("sale_id")
+        return ids.count(), ids.distinct().count()
+
+    n = spark.read.parquet(f"{tables_dir(SF)}/goods_sales.parquet").select("sale_id").distinct().count()
+    assert merged("four", 1) == (n, n)
+    assert merged("one", None) == (n, n)
+    hold_back(files, 1)
+    assert merged("some", None) == (n, n)
+
+
 def test_order_dedup_upsert_keeps_nested_lines(spark, replayed, scratch_dir):
     out, _ = replayed
     target = f"{scratch_dir}/t"
@@ -120,20 +137,40 @@ def test_typed_stream_source_loses_nothing(spark, replayed, scratch_dir):
     assert_same_rows(got, orders.TYPED_STREAM_SOURCE_SQL, tables_dir(SF))
 
 
-def test_custom_sink_delivers_each_tick_once_across_restart(spark, tmp_path, scratch_dir):
+def test_custom_sink_calls_user_code_once_per_tick_across_restarts(spark, tmp_path, scratch_dir):
     src = str(tmp_path / "tables")
     files = replay_tables(spark, tables_dir(SF), src, ["rate_ticks"], 4)["rate_ticks"]
     held = hold_back(files, 1)
-    received = f"{scratch_dir}/received"
-    callback = jobs.record_collector(received)
-    _run(jobs.run_custom_sink(spark, src, callback, f"{scratch_dir}/ledger", f"{scratch_dir}/ck"))
+    received, calls = f"{scratch_dir}/received", spark.sparkContext.accumulator(0)
+
+    def count(tick: dict) -> dict:
+        calls.add(1)
+        return tick
+
+    _run(jobs.run_custom_sink(spark, src, count, received, f"{scratch_dir}/ck"))
+    before = calls.value
+    assert before == spark.read.parquet(received).count() > 0
     release(held)
-    # A restart with a fresh checkpoint re-reads every file; the ledger skips delivered ticks.
-    _run(jobs.run_custom_sink(spark, src, callback, f"{scratch_dir}/ledger", f"{scratch_dir}/ck2"))
-    got = spark.read.parquet(received)
-    assert got.count() == got.select("rate_seq").distinct().count()
-    assert_same_rows(got.select("rate_seq", "feed", "from_ccy", "to_ccy", "rate", "ts"), rates.CUSTOM_SINK_SQL,
-                     tables_dir(SF))
+    # A restart with a fresh checkpoint reads every file again; delivered ticks are skipped.
+    _run(jobs.run_custom_sink(spark, src, count, received, f"{scratch_dir}/ck2"))
+    got = spark.read.parquet(received).select("rate_seq", "feed", "from_ccy", "to_ccy", "rate", "ts")
+    assert_same_rows(got, rates.CUSTOM_SINK_SQL, tables_dir(SF))
+    assert before < calls.value == got.count()
+    _run(jobs.run_custom_sink(spark, src, count, received, f"{scratch_dir}/ck3"))
+    assert calls.value == got.count()
+
+
+@pytest.mark.parametrize("ttl", [None, coins.ALERT_TTL_MS])
+def test_recomputed_alerts_need_no_later_event(spark, replayed, scratch_dir, ttl):
+    from orchard.streaming import incremental
+
+    out, _ = replayed
+    _run(incremental.run_coin_violation_alerts(spark, out, f"{scratch_dir}/a", f"{scratch_dir}/ck", ttl_ms=ttl))
+    got = incremental.read_output(spark, f"{scratch_dir}/a")
+    if ttl is None:
+        assert_same_rows(got, coins.COIN_VIOLATION_ALERTS_SQL, tables_dir(SF))
+    else:
+        assert_same_rows(got.drop("day", "coin_limit"), coins.COIN_VIOLATION_ALERTS_TTL_SQL, tables_dir(SF))
 
 
 def test_labelled_sink_writes_one_location_per_label(spark, replayed, scratch_dir):
