@@ -34,16 +34,17 @@ from orchard.streaming import sinks
 from orchard.streaming.sources import stream_table
 
 OUT_HOUR = "out_hour"
-SECONDS_PER_HOUR = 3600
+SPAN = sinks.SPAN_SECONDS
+SECONDS_PER_DAY = 24 * 3600
 
 Compute = Callable[[dict[str, DataFrame], list[int]], DataFrame]
 Affected = Callable[[dict[str, DataFrame]], DataFrame]
 
 
 def hour_of(ts: str) -> F.Column:
-    """Epoch second at the start of the UTC hour holding ``ts``."""
+    """Epoch second at the start of the six-hour span holding ``ts``."""
     s = F.unix_seconds(ts)
-    return s - F.pmod(s, F.lit(SECONDS_PER_HOUR))
+    return s - F.pmod(s, F.lit(SPAN))
 
 
 def tagged_union(frames: dict[str, DataFrame]) -> DataFrame:
@@ -97,7 +98,8 @@ def run_hourly_recompute(
         if not hours:
             return
         stores = {name: session.read.parquet(f"{base}/store/{name}").drop(sinks.RUN_COL, sinks.BATCH_COL) for name in feeds}
-        result = compute(stores, hours)
+        # One file per hour instead of one per hour and task.
+        result = compute(stores, hours).repartition(OUT_HOUR)
         result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(OUT_HOUR).parquet(
             out_path
         )
@@ -118,7 +120,7 @@ def read_output(spark: SparkSession, base: str) -> DataFrame:
 
 def _in_hours(df: DataFrame, hours: list[int], shift: int = 0) -> DataFrame:
     """Store rows whose hour is in ``hours`` (each widened by ``shift`` hours both ways)."""
-    wanted = sorted({h + d * SECONDS_PER_HOUR for h in hours for d in range(-shift, shift + 1)})
+    wanted = sorted({h + d * SPAN for h in hours for d in range(-shift, shift + 1)})
     return df.where(F.col(sinks.HOUR_COL).isin(wanted)).drop(sinks.HOUR_COL)
 
 
@@ -232,7 +234,7 @@ def run_order_usd_left_join(
 
 def _day_of(ts: str) -> F.Column:
     s = F.unix_seconds(ts)
-    return s - F.pmod(s, F.lit(24 * SECONDS_PER_HOUR))
+    return s - F.pmod(s, F.lit(SECONDS_PER_DAY))
 
 
 def _usd_days_affected(fresh: dict[str, DataFrame]) -> DataFrame:
@@ -243,11 +245,11 @@ def _usd_days_affected(fresh: dict[str, DataFrame]) -> DataFrame:
 
 def _usd_days_compute(stores: dict[str, DataFrame], days: list[int]) -> DataFrame:
     # Output partitions are whole UTC days here; a day's rows are its 24 hours of the stores.
-    hours = [d + h * SECONDS_PER_HOUR for d in days for h in range(24)]
+    hours = [d + h for d in days for h in range(0, SECONDS_PER_DAY, SPAN)]
     orders = _order_rows(stores, hours)
     joined = conversions.orders_at_usd_rates(orders, _in_hours(stores["rate_ticks"], hours))
     daily = conversions.daily_usd_totals(joined)
-    return daily.withColumn(OUT_HOUR, F.unix_date("day").cast("long") * F.lit(24 * SECONDS_PER_HOUR))
+    return daily.withColumn(OUT_HOUR, F.unix_date("day").cast("long") * F.lit(SECONDS_PER_DAY))
 
 
 def run_daily_usd_order_revenue(

@@ -57,7 +57,9 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+#: Stores are partitioned by the start of six-hour spans of event time: few enough for small feeds to write quickly.
 HOUR_COL = "ts_hour"
+SPAN_SECONDS = 6 * 3600
 
 
 def insert_new_keys(
@@ -77,8 +79,8 @@ def insert_new_keys(
     id of its own, so it adds to the table and never overwrites it.
 
     With ``time_col`` (an event time that copies share) the table is also
-    partitioned by the hour of that time, and a batch is only compared with
-    the hours it touches: partition pruning keeps the anti join to recent
+    partitioned by the six-hour span of that time, and a batch is only compared
+    with the spans it touches: partition pruning keeps the anti join to recent
     data instead of the whole table, and rows are shuffled by hour before
     the write so each hour gets one file per batch rather than one per task.
     With ``return_fresh`` the rows this batch inserted are returned.
@@ -89,7 +91,7 @@ def insert_new_keys(
     fresh = batch.dropDuplicates([key])
     parts = [RUN_COL, BATCH_COL]
     if time_col is not None:
-        fresh = fresh.withColumn(HOUR_COL, F.unix_seconds(time_col) - F.pmod(F.unix_seconds(time_col), F.lit(3600)))
+        fresh = fresh.withColumn(HOUR_COL, F.unix_seconds(time_col) - F.pmod(F.unix_seconds(time_col), F.lit(SPAN_SECONDS)))
         parts = [HOUR_COL, RUN_COL, BATCH_COL]
     existing = read_batches(spark, path)
     if existing is not None:
