@@ -35,11 +35,13 @@ from orchard.llm.text import hash_spans, portions, utf8
 
 SPACE = "▁"
 BYTE_SCORE = -12.0
-Path = tuple[float, tuple[int, ...]]
+Path = tuple[float, bytes]
 
 _KIND = np.zeros(256, np.int8)
 _KIND[[*range(65, 91), *range(97, 123)]] = 1
 _KIND[[c for c in range(33, 127) if not chr(c).isalnum()]] = 2
+# Bytes of the UTF-8 character that a byte begins; 0 inside a character.
+_CHARACTER = np.repeat(np.array([1, 0, 2, 3, 4], np.int8), [128, 64, 32, 16, 16])
 
 
 class Pieces:
@@ -62,41 +64,125 @@ class Pieces:
                 score = model.get_score(i)
                 self.scores[piece] = (-math.log(10 - score) if ranks else score, i)
                 self.text[i] = piece.replace(SPACE, " ").encode()
-        self.longest = max(map(len, self.scores))
+        self.all_text = np.frombuffer(b"".join(self.text), np.uint8)
+        self.text_size = np.fromiter(map(len, self.text), np.int64, size)
+        self.text_at = np.cumsum(self.text_size) - self.text_size
+        self._index_prefixes(size)
         kinds = [_KIND[np.frombuffer(t, np.uint8)] for t in self.text if t]
         self.mixed = any((k[1:] + k[:-1] == 3).any() for k in kinds if len(k) > 1)
         if any(b" " in t.lstrip(b" ") or (b"\n" in t and len(t) > 1) for t in self.text):
             raise ValueError("pieces with inner spaces or line feeds are not supported")
         self.known: dict[int, tuple[bytes, float, float]] = {}
+        self.ways: dict[tuple[int, int], list[Path]] = {}
         self.most_parts = most_parts
 
-    def best(self, part: str, n: int) -> list[Path]:
-        """The ``n`` best paths through one part, best first; fewer if there are no more."""
-        part = part.replace(" ", SPACE)
-        size, scores, longest = len(part), self.scores, self.longest
-        forward, into = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
-        for i in range(size):
-            here = forward[i]
-            for j in range(i + 1, min(i + longest, size) + 1):
-                if found := scores.get(part[i:j]):
-                    score, piece = found
-                    into[j].append((i, score, (piece,)))
-                    if here + score > forward[j]:
-                        forward[j] = here + score
-            if part[i] not in scores:
-                own = tuple(self.byte_ids[b] for b in part[i].encode())
-                into[i + 1].append((i, BYTE_SCORE * len(own), own))
-                forward[i + 1] = max(forward[i + 1], here + BYTE_SCORE * len(own))
-        # Entries: minus the score of the whole path, position, score behind it, pieces behind it.
-        heap, out = [(-forward[size], size, 0.0, ())], []
-        while heap and len(out) < n:
-            _, at, behind, ids = heapq.heappop(heap)
-            if not at:
-                out.append((behind, ids))
-                continue
-            for start, score, piece in into[at]:
-                heapq.heappush(heap, (-(forward[start] + score + behind), start, score + behind, piece + ids))
-        return out
+    def _index_prefixes(self, size: int) -> None:
+        """Number all prefixes of pieces, those that go on first; ``next`` leads from one by a byte to the next."""
+        words = {self.text[i]: i for _, i in self.scores.values()}
+        inner = {w[:k] for w in words for k in range(len(w))}
+        number = {w: i for i, w in enumerate([b"", *sorted(inner - {b""}), *sorted(words.keys() - inner)])}
+        self.n_inner = max(1, len(inner))
+        self.next = np.full((self.n_inner, 256), -1, np.int32)
+        self.piece = np.full(len(number), -1, np.int32)
+        for w, i in number.items():
+            if w:
+                self.next[number[w[:-1]], w[-1]] = i
+            self.piece[i] = words.get(w, -1)
+        self.score = np.full(size, BYTE_SCORE)
+        for score, i in self.scores.values():
+            self.score[i] = score
+        self.bytes = np.zeros(256, np.int32)
+        self.bytes[list(self.byte_ids)] = list(self.byte_ids.values())
+
+    def lattice(self, data: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and piece of every step through ``data``; ``end`` tells for each byte where its part ends."""
+        at, prefix, length = np.arange(len(data)), np.zeros(len(data), np.int32), 0
+        size = _CHARACTER[data]
+        whole, found = np.zeros(len(data), bool), []
+        while len(at):
+            prefix = self.next[prefix, data[at + length]]
+            length += 1
+            at, prefix = at[prefix >= 0], prefix[prefix >= 0]
+            hit = self.piece[prefix] >= 0
+            found.append((at[hit], at[hit] + length, self.piece[prefix[hit]]))
+            whole[at[hit & (size[at] == length)]] = True
+            more = (prefix < self.n_inner) & (at + length < end[at])
+            at, prefix = at[more], prefix[more]
+        # The bytes of a character without a piece of its own.
+        lead = np.maximum.accumulate(np.where(size > 0, np.arange(len(data)), 0))
+        bare = np.flatnonzero(~whole[lead])
+        found.append((bare, bare + 1, self.bytes[data[bare]]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def viterbi(self, parts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, list]:
+        """Per part: ids of its best path, their score, what the second best path loses, and the steps with the forward scores.
+
+        All parts are searched together, one position after the other.
+        """
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        data, ends = np.frombuffer(b"".join(parts), np.uint8), np.cumsum(sizes)
+        part = np.repeat(np.arange(len(parts)), sizes)
+        start, stop, piece = self.lattice(data, ends[part])
+        local = start - (ends - sizes)[part[start]]
+        order = np.argsort(local, kind="stable")
+        start, stop, piece = start[order], stop[order], piece[order]
+        owner, score = part[start], self.score[piece]
+        # Each part has one node more than bytes.
+        start, stop = start + owner, stop + owner
+        last, first = ends + np.arange(len(parts)), ends - sizes + np.arange(len(parts))
+        steps = np.searchsorted(local[order], np.arange(sizes.max(initial=0) + 1)).tolist()
+        forward, backward = np.full(len(data) + len(parts), -np.inf), np.full(len(data) + len(parts), -np.inf)
+        forward[first], backward[last] = 0, 0
+        for a, b in zip(steps, steps[1:]):
+            np.maximum.at(forward, stop[a:b], forward[start[a:b]] + score[a:b])
+        for a, b in zip(steps[-2::-1], steps[:0:-1]):
+            np.maximum.at(backward, start[a:b], score[a:b] + backward[stop[a:b]])
+        into = np.zeros(len(forward), np.int64)
+        tight = np.flatnonzero(forward[start] + score == forward[stop])
+        into[stop[tight]] = tight
+        used, at, live = [], last, np.arange(len(parts))
+        while len(live):
+            step = into[at]
+            used.append(step)
+            at = start[step]
+            going = at > first[live]
+            at, live = at[going], live[going]
+        used = np.concatenate(used) if used else np.zeros(0, np.int64)
+        loss = forward[last][owner] - (forward[start] + score + backward[stop])
+        loss[used] = np.inf
+        gap = np.full(len(parts), np.inf)
+        np.minimum.at(gap, owner, np.maximum(loss, 0))
+        used = used[np.argsort(start[used])]
+        ids, cuts = piece[used].astype(np.uint32).tobytes(), (4 * np.cumsum(np.bincount(owner[used], minlength=len(parts)))).tolist()
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts)], forward[last], gap, [start, stop, piece, score, forward]
+
+    def best(self, parts: list[bytes], n: int) -> list[list[Path]]:
+        """Score and ids of the ``n`` best paths through each part, best first; fewer if there are no more. Scores within a millionth count as equal."""
+        *steps, forward = self.viterbi(parts)[3]
+        forward = forward.tolist()
+        into: list[list] = [[] for _ in forward]
+        for start, stop, piece, score in zip(*(x.tolist() for x in steps)):
+            into[stop].append((start, piece, score))
+        found, first, turn = [], 0, 0
+        for part in parts:
+            last = first + len(part)
+            # Entries: minus the score of the whole path, position, a number against ties, score behind it, pieces behind it.
+            heap, out = [(-forward[last], last, 0, 0.0, None)], []
+            while heap and len(out) < n:
+                _, at, _, behind, path = heapq.heappop(heap)
+                if at == first:
+                    ids = []
+                    while path:
+                        piece, path = path
+                        ids.append(piece)
+                    out.append((behind, np.array(ids, np.uint32).tobytes()))
+                    continue
+                for start, piece, score in into[at]:
+                    turn += 1
+                    heapq.heappush(heap, (-round(forward[start] + score + behind, 6), start, turn, score + behind, (piece, path)))
+            found.append(out)
+            first = last + 1
+        return found
 
     def encode(self, column: pa.Array, n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
         """For each text, scores and ids of its ``n`` best segmentations."""
@@ -115,39 +201,38 @@ class Pieces:
         keys = unique.tolist()
         new = [i for i, k in enumerate(keys) if k not in self.known]
         if len(self.known) + len(new) > self.most_parts:
-            self.known, new = {}, list(range(len(keys)))
+            self.known, self.ways, new = {}, {}, list(range(len(keys)))
         raw = data.tobytes()
-        part = lambda i: raw[start[first[i]] : end[first[i]]].decode()
-        for i in new:
-            (score, ids), *more = self.best(part(i), 2)
-            self.known[keys[i]] = (np.array(ids, np.uint32).tobytes(), score, score - more[0][0] if more else math.inf)
+        part = lambda i: raw[start[first[i]] : end[first[i]]]
+        found = self.viterbi([part(i) for i in new])
+        self.known.update(zip([keys[i] for i in new], zip(found[0], found[1].tolist(), found[2].tolist())))
         coded, scores, gaps = zip(*(self.known[k] for k in keys)) if keys else ((), (), ())
         scores, gaps = np.array(scores), np.array(gaps)
-        lists: dict[int, list[Path]] = {}
-        cuts = np.searchsorted(start, offsets)
-        for a, b in zip(cuts, cuts[1:]):
-            own = which[a:b].tolist()
-            if not own:
+        # All best paths in a row; a text's other paths are cut from it and differ in a few parts.
+        best = b"".join([coded[i] for i in which.tolist()])
+        byte = np.concatenate([[0], np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))[which])]) if len(which) else np.zeros(1, np.int64)
+        cuts = np.searchsorted(start, offsets).tolist()
+        places = [np.sort(np.argsort(gaps[which[a:b]], kind="stable")[: n - 1]) + a for a, b in zip(cuts, cuts[1:])]
+        new = [i for i in np.unique(which[np.concatenate(places)]).tolist() if (keys[i], n) not in self.ways] if places else []
+        self.ways.update(zip([(keys[i], n) for i in new], self.best([part(i) for i in new], n)))
+        for a, b, places in zip(cuts, cuts[1:], places):
+            if a == b:
                 yield [(0.0, np.zeros(0, np.uint32))]
                 continue
-            total, gap = float(scores[which[a:b]].sum()), gaps[which[a:b]]
-            places = np.sort(np.argsort(gap, kind="stable")[: n - 1]).tolist()
-            # Each way: what it loses against the best path, and which parts are written otherwise.
-            ways: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
-            for p in places:
-                if own[p] not in lists:
-                    lists[own[p]] = self.best(part(own[p]), n)
-                top = lists[own[p]][0][0]
-                ways = sorted(
-                    ((loss + top - score, {**other, p: np.array(ids, np.uint32).tobytes()} if k else other) for loss, other in ways for k, (score, ids) in enumerate(lists[own[p]])),
-                    key=lambda w: w[0],
-                )[:n]
-            texts = [coded[i] for i in own]
-            yield [(total - loss, np.frombuffer(b"".join([other.get(p, t) for p, t in enumerate(texts)] if other else texts), np.uint32)) for loss, other in ways]
+            total = float(scores[which[a:b]].sum())
+            # Each way: what it loses against the best path, and how it writes the parts at these places.
+            ways: list[tuple[float, tuple[bytes, ...]]] = [(0.0, ())]
+            for i in which[places].tolist():
+                paths = self.ways[keys[i], n]
+                ways = sorted(((loss + paths[0][0] - score, (*other, ids)) for loss, other in ways for score, ids in paths), key=lambda w: w[0])[:n]
+            between = [best[x:y] for x, y in zip([byte[a], *byte[places + 1]], [*byte[places], byte[b]])]
+            yield [(total - loss, np.frombuffer(b"".join([between[0], *(x for pair in zip(other, between[1:]) for x in pair)]), np.uint32)) for loss, other in ways]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded; the space put before it is taken away again."""
-        return b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        size = self.text_size[ids]
+        first = self.text_at[ids] - np.cumsum(size) + size
+        return self.all_text[np.repeat(first, size) + np.arange(size.sum())].tobytes().decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=1)
