@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.functions import times
@@ -78,6 +78,27 @@ def app_event_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select("line_id", event_map_key("app_id", "platform_id").alias("map_key"), "running_count")
 
 
+def app_daily_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival day and app: events, distinct players and players never seen in the app before.
+
+    Events are first counted per player and day, so neither a busy app nor
+    the events without a player (``open_id`` decoded as ``null``) form a large group.
+    """
+    events = app_event_ingest(spark, tables_dir).select(times.utc_date("arrival_ts").alias("day"), "app_id", "open_id")
+    daily = events.groupBy("app_id", "open_id", "day").agg(F.count(F.lit(1)).alias("_events"))
+    first_day = F.min("day").over(Window.partitionBy("app_id", "open_id"))
+    player = F.col("open_id") != "null"
+    return (
+        daily.withColumn("_first_day", first_day)
+        .groupBy("day", "app_id")
+        .agg(
+            F.sum("_events").alias("events"),
+            F.count_if(player).alias("players"),
+            F.count_if(player & (F.col("day") == F.col("_first_day"))).alias("new_players"),
+        )
+    )
+
+
 def app_event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shard and UTC arrival hour: raw, distinct, bad and defaulted line counts.
 
@@ -186,6 +207,14 @@ SELECT line_id, 'appId:' || app_id || ' platformId:' || platform_id || ' ' AS ma
 FROM ({APP_EVENT_INGEST_SQL}) WHERE event_id = 102
 """
 
+APP_DAILY_PLAYERS_SQL = f"""
+WITH e AS (SELECT CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) AS day, app_id, open_id FROM ({APP_EVENT_INGEST_SQL})),
+f AS (SELECT *, min(day) OVER (PARTITION BY app_id, open_id) AS first_day FROM e)
+SELECT day, app_id, count(*) AS events, count(DISTINCT open_id) FILTER (WHERE open_id <> 'null') AS players,
+       count(DISTINCT open_id) FILTER (WHERE open_id <> 'null' AND day = first_day) AS new_players
+FROM f GROUP BY day, app_id
+"""
+
 APP_EVENT_QUALITY_REPORT_SQL = (
     "WITH " + _DECODE.format(source="app_event_lines") + """
 SELECT shard, to_timestamp(CAST((epoch_us(arrival_ts) // 3600000000) * 3600 AS DOUBLE)) AS arrival_hour,

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators.alerts import is_violation, violation_alerts
+from orchard.operators.ordered import running_sums
 from orchard.operators.windows import keyed_count_windows
 from orchard.plans.inputs import distinct_records, raw
 
 # A remembered violation is forgotten this long after it was written.
 ALERT_TTL_MS = 3_000
+# Violations of a player closer together than this belong to one case.
+CASE_GAP_MS = 3_000
 # Reports per player count window: every report fires its own window.
 REPORTS_PER_WINDOW = 1
 
@@ -60,6 +63,29 @@ def coin_violation_alerts_ttl(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def coin_violation_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of a player that follow each other within 3 s, gathered into one case for review.
+
+    A violation without a predecessor that recent starts a case; counting the
+    starts numbers the cases, so a very active player is never one group.
+    """
+    alerts = violation_alerts(
+        reports(spark, tables_dir), "user_name", "ts", "change_seq", "coins", "coin_limit", ttl_ms=CASE_GAP_MS
+    )
+    starts = F.when(F.col("alert_kind") == "first", 1).otherwise(0).cast("long")
+    cases = running_sums(alerts, ["user_name"], ["ts", "change_seq"], {"case_no": starts}, bucket_seconds=60)
+    return (
+        cases.groupBy("user_name", "case_no")
+        .agg(
+            F.min("ts").alias("case_start"),
+            F.max("ts").alias("case_end"),
+            F.count(F.lit(1)).alias("violations"),
+            F.max(F.col("coins").cast("long") - F.col("coin_limit")).alias("max_excess"),
+        )
+        .drop("case_no")
+    )
+
+
 def keyed_count_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player, a count window of one report: each report fires its own window, numbered from 1."""
     r = reports(spark, tables_dir).select("user_name", "ts", "change_seq", "coins", "coin_limit")
@@ -118,6 +144,20 @@ FROM k
 """
 )
 
+COIN_VIOLATION_CASES_SQL = (
+    _VIOLATIONS
+    + """
+, c AS (
+    SELECT *, count(*) FILTER (WHERE p_ts IS NULL OR epoch_us(ts) - epoch_us(p_ts) >= 3000000)
+              OVER (PARTITION BY user_name ORDER BY ts, change_seq) AS case_no
+    FROM p
+)
+SELECT user_name, min(ts) AS case_start, max(ts) AS case_end, count(*) AS violations,
+       max(CAST(coins AS BIGINT) - coin_limit) AS max_excess
+FROM c GROUP BY user_name, case_no
+"""
+)
+
 KEYED_COUNT_WINDOW_SQL = """
 WITH r AS (SELECT DISTINCT ON (change_seq) * FROM coin_changes)
 SELECT user_name, row_number() OVER (PARTITION BY user_name ORDER BY ts, change_seq) AS window_no,

@@ -48,6 +48,29 @@ def order_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of categories found in one order, with how much more often than by chance (``lift``; 1 is no link).
+
+    Each order gives its few pairs of distinct categories, a category with
+    itself included; these self-pairs count the orders of one category.
+    """
+    categories = F.array_sort(F.array_distinct(F.filter(F.col("goods.category"), lambda c: c.isNotNull())))
+    baskets = distinct_copies(raw(spark, tables_dir, "shop_orders").select("order_seq", categories.alias("_all"))).where(F.size("_all") > 0)
+    pairs = (
+        baskets.select("_all", F.posexplode("_all").alias("_at", "category_a"))
+        .select("category_a", F.explode(F.slice("_all", F.col("_at") + 1, F.size("_all"))).alias("category_b"))
+        .groupBy("category_a", "category_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    alone = pairs.where(F.col("category_a") == F.col("category_b"))
+    orders_a = alone.select("category_a", F.col("orders_together").alias("orders_a"))
+    orders_b = alone.select("category_b", F.col("orders_together").alias("orders_b"))
+    n = baskets.agg(F.count(F.lit(1))).scalar()
+    both = pairs.where(F.col("category_a") < F.col("category_b")).join(orders_a, "category_a").join(orders_b, "category_b")
+    lift = F.col("orders_together").cast("double") * n / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return both.select("category_a", "category_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def orders_with_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order record as it arrived, redeliveries included, with its exact total."""
     return nesting.with_order_total(raw(spark, tables_dir, "shop_orders"))
@@ -217,6 +240,20 @@ SELECT order_seq, order_id, CAST(line_no AS INTEGER) AS line_no, goods[line_no].
 FROM l
 """
 
+CATEGORIES_BOUGHT_TOGETHER_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_seq) * FROM shop_orders),
+c AS (SELECT DISTINCT order_seq, category FROM (SELECT order_seq, unnest(goods).category AS category FROM o) WHERE category IS NOT NULL),
+k AS (SELECT category, count(*) AS orders FROM c GROUP BY category),
+p AS (
+    SELECT a.category AS category_a, b.category AS category_b, count(*) AS orders_together
+    FROM c a JOIN c b ON a.order_seq = b.order_seq AND a.category < b.category GROUP BY ALL
+)
+SELECT category_a, category_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_seq) FROM c)
+           / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM p JOIN k a ON a.category = category_a JOIN k b ON b.category = category_b
+"""
+
 ORDER_ID_COLLISIONS_SQL = """
 WITH o AS (SELECT DISTINCT order_seq, order_id FROM shop_orders)
 SELECT order_id, count(*) AS orders, list(order_seq ORDER BY order_seq) AS order_seqs

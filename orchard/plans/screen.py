@@ -91,6 +91,38 @@ def category_display_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def day_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and category, the total known at midnight against the final one, with both rankings.
+
+    A sale is late if it arrives after its day has ended. Categories without
+    a sale on time have no closing rank.
+    """
+    sales = distinct_records(
+        spark,
+        tables_dir,
+        "goods_sales",
+        ["sale_id", "ts", "arrival_ts", "category", "unit_price"],
+        F.col("category").isNotNull() & F.col("unit_price").isNotNull(),
+    ).select(times.utc_date("ts").alias("day"), "arrival_ts", "category", "unit_price")
+    late = F.col("arrival_ts") >= times.date_start(F.date_add("day", 1))
+    totals = sales.groupBy("day", "category").agg(
+        F.sum(F.when(~late, F.col("unit_price"))).alias("closing"),
+        F.sum("unit_price").alias("final"),
+        F.count_if(late).alias("late_sales"),
+    )
+    closing = Window.partitionBy("day").orderBy(F.col("closing").desc_nulls_last(), "category")
+    final = Window.partitionBy("day").orderBy(F.col("final").desc(), "category")
+    return totals.select(
+        "day",
+        "category",
+        F.coalesce("closing", F.lit(0)).cast("decimal(28,2)").alias("closing_total"),
+        F.col("final").cast("decimal(28,2)").alias("final_total"),
+        "late_sales",
+        F.when(F.col("closing").isNotNull(), F.row_number().over(closing)).alias("closing_rank"),
+        F.row_number().over(final).alias("final_rank"),
+    )
+
+
 def day_top_goods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day, the three products with the highest yuan revenue.
 
@@ -196,6 +228,23 @@ SELECT day, to_timestamp(CAST(sec AS DOUBLE)) AS tick_start, CAST(rank AS INTEGE
 FROM ranked WHERE rank <= 3
 """
 
+DAY_CLOSE_RESTATEMENT_SQL = """
+WITH s AS (
+    SELECT DISTINCT sale_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, category, unit_price,
+           CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) > CAST(ts AT TIME ZONE 'UTC' AS DATE) AS late
+    FROM goods_sales WHERE category IS NOT NULL AND unit_price IS NOT NULL
+), t AS (
+    SELECT day, category, coalesce(sum(unit_price) FILTER (WHERE NOT late), 0) AS closing, sum(unit_price) AS final,
+           count(*) FILTER (WHERE late) AS late_sales, count(*) FILTER (WHERE NOT late) AS on_time
+    FROM s GROUP BY ALL
+)
+SELECT day, category, CAST(closing AS DECIMAL(28,2)) AS closing_total, CAST(final AS DECIMAL(28,2)) AS final_total, late_sales,
+       CASE WHEN on_time > 0 THEN
+           CAST(row_number() OVER (PARTITION BY day ORDER BY on_time = 0, closing DESC, category) AS INTEGER) END AS closing_rank,
+       CAST(row_number() OVER (PARTITION BY day ORDER BY final DESC, category) AS INTEGER) AS final_rank
+FROM t
+"""
+
 CATEGORY_DISPLAY_TOTALS_SQL = """
 WITH s AS (
     SELECT DISTINCT sale_id, ts, category, unit_price FROM goods_sales

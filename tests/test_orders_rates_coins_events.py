@@ -30,17 +30,20 @@ CASES = [
     (rates.rate_feed_union, rates.RATE_FEED_UNION_SQL),
     (rates.custom_sink, rates.CUSTOM_SINK_SQL),
     (rates.rate_feed_health, rates.RATE_FEED_HEALTH_SQL),
+    (orders.categories_bought_together, orders.CATEGORIES_BOUGHT_TOGETHER_SQL),
     (orders.order_channel_daily, orders.ORDER_CHANNEL_DAILY_SQL),
     (coins.bounded_table_scan, coins.BOUNDED_TABLE_SCAN_SQL),
     (coins.coin_daily_violations, coins.COIN_DAILY_VIOLATIONS_SQL),
     (coins.coin_violation_alerts, coins.COIN_VIOLATION_ALERTS_SQL),
     (coins.coin_violation_alerts_ttl, coins.COIN_VIOLATION_ALERTS_TTL_SQL),
+    (coins.coin_violation_cases, coins.COIN_VIOLATION_CASES_SQL),
     (coins.keyed_count_window, coins.KEYED_COUNT_WINDOW_SQL),
     (coins.latest_violation_upsert, coins.LATEST_VIOLATION_UPSERT_SQL),
     (app_events.decode_json_events, app_events.DECODE_JSON_EVENTS_SQL),
     (app_events.app_event_ingest, app_events.APP_EVENT_INGEST_SQL),
     (app_events.app_event_platform_counts, app_events.APP_EVENT_PLATFORM_COUNTS_SQL),
     (app_events.app_event_running_counts, app_events.APP_EVENT_RUNNING_COUNTS_SQL),
+    (app_events.app_daily_players, app_events.APP_DAILY_PLAYERS_SQL),
     (app_events.app_event_quality_report, app_events.APP_EVENT_QUALITY_REPORT_SQL),
     (app_events.raw_record_ingest, app_events.RAW_RECORD_INGEST_SQL),
 ]

@@ -28,6 +28,7 @@ def test_leaderboard_matches_sql(spark, sf):
     [
         (screen.category_display_totals, screen.CATEGORY_DISPLAY_TOTALS_SQL),
         (screen.day_top_goods, screen.DAY_TOP_GOODS_SQL),
+        (screen.day_close_restatement, screen.DAY_CLOSE_RESTATEMENT_SQL),
         (screen.resumable_day_totals, screen.RESUMABLE_DAY_TOTALS_SQL),
     ],
 )
