@@ -4,6 +4,8 @@ totals, changelogs and late-arrival reports.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,37 @@ from orchard.session import run_dir
 # Field order of a sale record, as the positional projection counts it.
 SALE_RECORD_FIELDS = ["goods_no", "category", "unit_price", "currency", "qty"]
 
+# Currencies that the shop sells in.
+CURRENCIES = ["CNY", "USD", "EUR", "AUD"]
+
 # Feedback loop: values below this bound go round again (the Fibonacci step
-# of the feedback job), and a row stops after this many rounds at most.
+# of the feedback job).
 FEEDBACK_LIMIT = 100
-FEEDBACK_MAX_ROUNDS = 30
 
 # Tolerated disorder of the sales feed: a row more than this behind the
 # greatest event time already seen counts as late.
 LATE_BOUND_MS = 100
 
 
+def checked_sales(sales: DataFrame, types: DataFrame) -> DataFrame:
+    """Sales with their known category code, or null, and the names of faulty columns in ``faults``.
+
+    Codes are compared without surrounding spaces and in lower case.
+    """
+    code = F.translate(F.trim("category"), ascii_uppercase, ascii_lowercase)
+    known = types.select(F.col("category").alias("_known"))
+    checks = {
+        "goods_no": F.col("goods_no").rlike(r"\AGN[0-9]{10}\z"),
+        "category": F.col("category").isNotNull(),
+        "unit_price": F.col("unit_price") >= 0,
+        "currency": F.col("currency").isin(*CURRENCIES),
+        "qty": F.col("qty") >= 0,
+    }
+    faults = F.array_compact(F.array(*[F.when(~F.coalesce(good, F.lit(False)), F.lit(name)) for name, good in checks.items()]))
+    found = sales.withColumn("_code", code).join(known, F.col("_code") == F.col("_known"), "left")
+    return found.withColumn("category", F.col("_known")).drop("_code", "_known").withColumn("faults", faults)
+
+
 def category_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, quantity and sale count per UTC hour, category and currency.
 
@@ -228,6 +251,21 @@ def stream_iterate_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.join(out, "qty").select("sale_id", "qty", "rounds", "value", "reached")
 
 
+SALES_CLEAN_INGEST_SQL = """
+WITH s AS (
+    SELECT DISTINCT ON (sale_id) g.* REPLACE (t.category AS category)
+    FROM goods_sales g LEFT JOIN goods_types t
+      ON t.category = translate(trim(g.category, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+)
+SELECT sale_id, ts, arrival_ts, goods_no, category, unit_price, currency, qty, list_filter([
+    CASE WHEN NOT regexp_full_match(goods_no, 'GN[0-9]{10}') THEN 'goods_no' END,
+    CASE WHEN category IS NULL THEN 'category' END,
+    CASE WHEN unit_price IS NULL OR unit_price < 0 THEN 'unit_price' END,
+    CASE WHEN currency IS NULL OR currency NOT IN ('CNY', 'USD', 'EUR', 'AUD') THEN 'currency' END,
+    CASE WHEN qty IS NULL OR qty < 0 THEN 'qty' END], lambda x: x IS NOT NULL) AS faults
+FROM s
+"""
+
 CATEGORY_HOURLY_REVENUE_SQL = """
 WITH s AS (
     SELECT DISTINCT sale_id, ts, category, unit_price, currency, qty FROM goods_sales

@@ -26,9 +26,10 @@ from orchard.functions import money, times
 from orchard.operators import joins, nesting
 from orchard.operators.alerts import is_violation
 from orchard.operators.day_window import cents_to_decimal, day_tick_totals, top_k_per_day
-from orchard.plans import app_events, sales_windows
+from orchard.plans import app_events, sales, sales_windows
+from orchard.plans.inputs import goods_types
 from orchard.session import run_dir
-from orchard.sources.tables import SCHEMAS
+from orchard.sources.tables import SCHEMAS, read_table
 from orchard.streaming import sinks
 from orchard.streaming.sources import EARLIEST, raw_records, stream_table
 
@@ -86,6 +87,37 @@ def order_dedup_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dedup_query(spark, tables_dir, "shop_orders", "order_seq")
 
 
+def run_sales_clean_ingest(
+    spark: SparkSession, tables_dir: str, clean: str, quarantine: str, checkpoint: str,
+    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Merge usable sales into ``clean`` and all others, with their faults, into ``quarantine``; redeliveries add nothing."""
+    types = goods_types(spark, tables_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = sales.checked_sales(batch, types).persist()
+        try:
+            sinks.insert_new_keys(checked.where(F.size("faults") == 0), batch_id, clean, "sale_id", "ts")
+            sinks.insert_new_keys(checked.where(F.size("faults") > 0), batch_id, quarantine, "sale_id", "ts")
+        finally:
+            checked.unpersist()
+
+    src = stream_table(spark, tables_dir, "goods_sales", max_files_per_trigger)
+    return _start(src.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def sales_clean_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean sales and the quarantined ones together, after ingesting the whole sales stream."""
+    base = run_dir(spark, "sales_clean_ingest")
+    finish(run_sales_clean_ingest(spark, tables_dir, f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoint", None))
+    # A table that no sale went to does not exist.
+    out = sales.checked_sales(read_table(spark, tables_dir, "goods_sales").limit(0), goods_types(spark, tables_dir))
+    for name in ("clean", "quarantine"):
+        if (written := sinks.read_batches(spark, f"{base}/{name}")) is not None:
+            out = out.unionByName(written.select(*out.columns))
+    return out
+
+
 SALES_DEDUP_SQL = "SELECT DISTINCT ON (sale_id) * FROM goods_sales"
 
 

@@ -15,7 +15,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.plans import app_events, coins, conversions, orders, rates, screen
+from orchard.plans import app_events, coins, conversions, orders, rates, sales, screen
 from orchard.streaming import jobs, sinks
 from tests.conftest import assert_same_rows, tables_dir
 from tests.replay import copy_table, hold_back, release, replay_tables
@@ -188,6 +188,17 @@ def test_labelled_sink_writes_one_location_per_label(spark, replayed, scratch_di
     assert_same_rows(got, LABELLED_SINK_SQL, tables_dir(SF))
 
 
+def test_sales_ingest_parts_clean_from_faulty(spark, replayed, scratch_dir):
+    out, _ = replayed
+    clean, faulty = f"{scratch_dir}/clean", f"{scratch_dir}/faulty"
+    # The second run has a new checkpoint and larger batches; it must add nothing.
+    for run, files in (("a", 1), ("b", None)):
+        _run(jobs.run_sales_clean_ingest(spark, out, clean, faulty, f"{scratch_dir}/{run}", files))
+        good, bad = sinks.read_table(spark, clean), sinks.read_table(spark, faulty)
+        assert good.where(F.size("faults") > 0).count() == 0 and bad.where(F.size("faults") == 0).count() == 0
+        assert assert_same_rows(good.unionByName(bad), sales.SALES_CLEAN_INGEST_SQL, tables_dir(SF)) > 0
+
+
 def test_app_event_ingest_with_quarantine_and_start_position(spark, replayed, scratch_dir):
     out, _ = replayed
     ev, qu, ck = f"{scratch_dir}/ev", f"{scratch_dir}/qu", f"{scratch_dir}/ck"
