@@ -106,10 +106,17 @@ def fit(grams: np.ndarray, n: np.ndarray, y: np.ndarray, languages: list[str], b
 
 
 def train(docs: DataFrame, per_language: int = 750, buckets: int = 1 << 15) -> LanguageModel:
-    """Fit on at most ``per_language`` documents of each language, those of lowest id hash."""
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    """Fit on at most ``per_language`` documents of each language, those of lowest id hash.
+
+    Only ids whose hash lies in the share that holds twice as many are ranked,
+    so a common language does not pass through one task. The shares are one row
+    per language, as many as the softmax has columns.
+    """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
-    ids = known.select("doc_id", turn.alias("turn")).where(F.col("turn") <= per_language).select("doc_id").distinct()
+    share = known.groupBy("lang").agg((F.lit(2.0 * per_language + 100) / F.count("*")).alias("share"))
+    low = known.join(F.broadcast(share), "lang").where((F.xxhash64("doc_id") / 2.0**64 + 0.5) < F.col("share"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ids = low.select("doc_id", turn.alias("turn")).where(F.col("turn") <= per_language).select("doc_id").distinct()
     rows = docs.where("lang IS NOT NULL").select("doc_id", "lang", "text").join(F.broadcast(ids), "doc_id").orderBy("doc_id", "lang", "text").toPandas()
     if rows.empty:
         raise ValueError("training needs documents with a language")
