@@ -35,21 +35,31 @@ def _bucketed(df: DataFrame, ts: str, bucket_seconds: int) -> DataFrame:
     return df.withColumn(_BUCKET, times.bucket_of(ts, bucket_seconds * times.MICROS_PER_SECOND))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on columns ``on`` treating nulls as equal; the right side's copies are dropped."""
+def _null_safe_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, present: Sequence[str] = ()
+) -> DataFrame:
+    """Join on columns ``on`` treating nulls as equal; the right side's copies are dropped.
+
+    Columns in ``present`` hold no nulls and are compared plainly. If that is
+    all of them, rows already partitioned by ``on`` are not shuffled again.
+    """
     renamed = right
     for k in on:
         renamed = renamed.withColumnRenamed(k, f"_r_{k}")
     cond = None
     for k in on:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        c = left[k] == renamed[f"_r_{k}"] if k in present else left[k].eqNullSafe(renamed[f"_r_{k}"])
         cond = c if cond is None else cond & c
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in on])
 
 
-def _join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a per-bucket ``summary`` on keys and bucket."""
-    return _null_safe_join(df, summary, [*keys, _BUCKET], "left")
+def _join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str], present: bool = False) -> DataFrame:
+    """Left-join a per-bucket ``summary`` on keys and bucket.
+
+    Rows without a time sort first, so nothing is carried into their bucket
+    and its plain comparison loses nothing.
+    """
+    return _null_safe_join(df, summary, [*keys, _BUCKET], "left", [*(keys if present else ()), _BUCKET])
 
 
 # Buckets per group in the second level of the bucket prefix; a key's window
@@ -100,12 +110,14 @@ def running_sums(
     order: Sequence[str],
     sums: dict[str, Column | str],
     bucket_seconds: int = 1,
+    keys_present: bool = False,
 ) -> DataFrame:
     """Add inclusive running sums per key in ``order``.
 
     ``order[0]`` must be a timestamp column; later entries break ties. Each
     entry of ``sums`` maps an output column to the value summed; a constant 1
-    gives the 1-based position of the row within its key.
+    gives the 1-based position of the row within its key. ``keys_present``
+    promises keys without nulls, which saves one shuffle of the rows.
     """
     ts = order[0]
     b = _bucketed(df, ts, bucket_seconds)
@@ -120,7 +132,7 @@ def running_sums(
     for n in sums:
         part = _exclusive_prefix(per_bucket, keys, f"_tot_{n}", "sum").withColumnRenamed("_carry", f"_carry_{n}")
         carry = part if carry is None else _null_safe_join(carry, part, [*keys, _BUCKET], "inner")
-    out = _join_back(b, carry, keys)
+    out = _join_back(b, carry, keys, keys_present)
     for name in sums:
         carried = F.col(f"_carry_{name}")
         inner = F.col(f"_in_{name}")
@@ -147,10 +159,11 @@ def previous_row(
     carried: Sequence[str],
     prefix: str = "prev_",
     bucket_seconds: int = 1,
+    keys_present: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carried``: its value on the previous row of the key.
 
-    Null for the first row of each key.
+    Null for the first row of each key. ``keys_present`` as in :func:`running_sums`.
     """
     ts = order[0]
     b = _bucketed(df, ts, bucket_seconds)
@@ -162,7 +175,7 @@ def previous_row(
         F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_last")
     )
     carry = _exclusive_prefix(last_in_bucket, keys, "_last", "last").withColumnRenamed("_carry", "_prev_bucket")
-    out = _join_back(b, carry, keys)
+    out = _join_back(b, carry, keys, keys_present)
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"))
     for c in carried:
         out = out.withColumn(prefix + c, prev[c])

@@ -73,7 +73,8 @@ def app_event_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     events = counted_events(spark, tables_dir).select("line_id", "arrival_ts", "app_id", "platform_id")
     counted = running_sums(
-        events, ["app_id", "platform_id"], ["arrival_ts", "line_id"], {"running_count": F.lit(1).cast("long")}
+        events, ["app_id", "platform_id"], ["arrival_ts", "line_id"], {"running_count": F.lit(1).cast("long")},
+        keys_present=True,
     )
     return counted.select("line_id", event_map_key("app_id", "platform_id").alias("map_key"), "running_count")
 

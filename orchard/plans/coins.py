@@ -73,7 +73,7 @@ def coin_violation_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
         reports(spark, tables_dir), "user_name", "ts", "change_seq", "coins", "coin_limit", ttl_ms=CASE_GAP_MS
     )
     starts = F.when(F.col("alert_kind") == "first", 1).otherwise(0).cast("long")
-    cases = running_sums(alerts, ["user_name"], ["ts", "change_seq"], {"case_no": starts}, bucket_seconds=60)
+    cases = running_sums(alerts, ["user_name"], ["ts", "change_seq"], {"case_no": starts}, 60, keys_present=True)
     return (
         cases.groupBy("user_name", "case_no")
         .agg(

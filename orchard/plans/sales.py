@@ -156,7 +156,7 @@ def item_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["sale_id", "category", "ts", "qty"],
         F.col("category").isNotNull() & F.col("qty").isNotNull(),
     )
-    out = ordered.running_sums(sales, ["category"], ["ts", "sale_id"], {"running_qty": F.col("qty").cast("long")})
+    out = ordered.running_sums(sales, ["category"], ["ts", "sale_id"], {"running_qty": F.col("qty").cast("long")}, keys_present=True)
     return out.select("sale_id", "category", "ts", "qty", "running_qty")
 
 
@@ -170,7 +170,7 @@ def keyed_running_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = distinct_records(
         spark, tables_dir, "goods_sales", ["sale_id", "category", "ts"], F.col("category").isNotNull()
     )
-    out = ordered.running_sums(sales, ["category"], ["ts", "sale_id"], {"reduced_count": F.lit(1).cast("long")})
+    out = ordered.running_sums(sales, ["category"], ["ts", "sale_id"], {"reduced_count": F.lit(1).cast("long")}, keys_present=True)
     return out.select("sale_id", "category", "reduced_count")
 
 
