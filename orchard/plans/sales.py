@@ -193,6 +193,7 @@ def category_total_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["category"],
         ["ts", "sale_id"],
         {"_total": F.col("unit_price"), "step": F.lit(1).cast("long")},
+        keys_present=True,
     )
     total = F.col("_total").cast("decimal(28,2)")
     before = (F.col("_total") - F.col("unit_price")).cast("decimal(28,2)")
