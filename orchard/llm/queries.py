@@ -75,6 +75,6 @@ def vector_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The three best segmentations of each text; the model's folder defaults to ``TOKENIZER_DIR``."""
+    """The three best segmentations of each text with their piece ids; the model's folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encode(_table(spark, tables_dir, "documents"), path, n=3, with_ids=False).drop("ids")
+    return pieces.encode(_table(spark, tables_dir, "documents"), path, n=3)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from orchard.llm import archives, bloom_lm, hnsw, language, main_text, packing, pieces, quality_attention, quality_rules, simhash
+from orchard.llm import archives, bloom_lm, hnsw, language, main_text, packing, pieces, quality_attention, quality_rules, queries, simhash
 from orchard.llm.components import connected_components
 from orchard.llm.labelled import sample_labels
 
@@ -248,6 +248,17 @@ def test_pieces_match_all_segmentations(docs, none):
     assert pieces.encode(none, path).count() == 0
 
 
+def test_segmentations_hold_their_pieces(spark, docs, scratch_dir):
+    path = tokenizer("piece_bpe_32k.model")
+    table = docs.where("doc_id < 5 OR doc_id >= 100").dropDuplicates(["doc_id"])
+    table.write.parquet(f"{scratch_dir}/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in table.collect()}
+    rows = pieces.decode(queries.document_pieces(spark, scratch_dir), path).collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    assert all(r.decoded == texts[r.doc_id] and len(r.ids) == 4 * r.n_pieces for r in rows)
+    assert len({(r.doc_id, bytes(r.ids)) for r in rows}) == len(rows) > 2 * len(texts)
+
+
 def test_main_text(spark):
     page = lambda body: f"<html><head><title>t t t</title><style>p{{}}</style></head><body><nav><ul><li><a href='/a>b'>menu entry here</a></li></ul></nav>{body}<footer>&copy; all rights of this page</footer></body></html>"
     article = "<article><h1>Head  line</h1><p><b>One &amp; two<br>three.<p>Fo<i>ur</i>.</p><div class='share'>tell all your friends</div></article>"
