@@ -7,8 +7,10 @@ shard: a beam search finds the neighbourhood, and from there the search walks
 on through all vectors above the least cosine, so that large groups are not
 cut off by the width of the beam. Every link is verified in double precision.
 
-Before the full search, a sample of queries is compared with brute force over
-all vectors, and the beam is doubled until enough of their links are found.
+Before the full search, vectors that have links are drawn, and their links are
+counted by brute force. The beam is doubled until these vectors find enough of
+them on average, those with few links as well as those with many. If no beam is
+wide enough, every shard is searched exactly.
 
 Vectors that are null, zero, of another length than most, or hold null or
 non-finite components link with nothing, nor do rows without an id. Rows with
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,20 @@ from orchard.llm.components import connected_components
 from orchard.llm.simhash import join_labels
 
 FOUND = "vec_id long, n long, peer long"
+WIDTHS = (16, 32, 64, 128, 256, 512, 1024)
+
+
+@dataclass(frozen=True)
+class Probes:
+    """Vectors to look up and the links that each has; ``made`` ones are not in the table, so no id is their own."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    made: np.ndarray
+    links: np.ndarray
+
+    def pick(self, some: np.ndarray) -> Probes:
+        return Probes(self.ids[some], self.vectors[some], self.made[some], self.links[some])
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -122,18 +139,29 @@ class Graph:
             graph[nodes] = -1
             graph[nodes, : kept.shape[1]] = kept
 
-    def within(self, query: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs found of a query and a vector whose cosine is at least ``least``, as positions."""
-        unit = _unit(query.astype(np.float64)).astype(np.float32)
-        near = np.full((len(query), 1), self.start)
+    def within(self, query: np.ndarray, least: float, width: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs found of a query and a vector whose cosine is at least ``least``, as positions; without ``width``, all there are."""
+        unit, close = _unit(query.astype(np.float64)).astype(np.float32), np.float32(least - 1e-5)
+        q, node = np.nonzero(unit @ self.unit.T >= close) if width is None else self._walk(unit, close, width)
+        right = cosines(query, self.raw, q, node) >= least
+        return q[right], node[right]
+
+    def pairs(self, query: np.ndarray, least: float, width: int | None, at_once: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of ``within``, for a bounded number of queries at a time."""
+        step = max(16, min(at_once, (1 << 25) // len(self.ids)))
+        for i in range(0, len(query), step):
+            q, node = self.within(query[i : i + step], least, width)
+            yield q + i, node
+
+    def _walk(self, unit: np.ndarray, close: np.float32, width: int) -> tuple[np.ndarray, np.ndarray]:
+        near = np.full((len(unit), 1), self.start)
         for layer in range(len(self.layers) - 1, 0, -1):
             near, _ = self._beam(unit, near, layer, 4)
             near = near[:, :1]
         near, cosine = self._beam(unit, near, 0, width)
-        close = np.float32(least - 1e-5)
         q, k = np.nonzero(cosine >= close)
         node = near[q, k]
-        seen = np.zeros((len(query), len(self.ids) + 1), bool)
+        seen = np.zeros((len(unit), len(self.ids) + 1), bool)
         seen[:, -1] = True
         seen[q, node] = True
         found = [(q, node)]
@@ -146,8 +174,7 @@ class Graph:
             q, node = q[some], node[some]
             found.append((q, node))
         q, node = (np.concatenate(x) for x in zip(*found))
-        right = cosines(query, self.raw, q, node) >= least
-        return q[right], node[right]
+        return q, node
 
 
 def cosines(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, at_once: int = 50_000) -> np.ndarray:
@@ -161,7 +188,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(column.flatten(), np.float32).reshape(len(column), -1)
 
 
-def _search(least: float, width: int, at_once: int = 512):
+def _search(least: float, width: int | None):
     """For a cogroup of queries and one shard's graph: links per query, and one link per vector that joins all linked ones."""
 
     def run(queries: pa.Table, index: pa.Table) -> pa.Table:
@@ -172,10 +199,8 @@ def _search(least: float, width: int, at_once: int = 512):
         everyone, places = np.unique(np.concatenate([ids, graph.ids]), return_inverse=True)
         own, theirs = places[: len(ids)], places[len(ids) :]
         label, n = np.arange(len(everyone)), np.zeros(len(everyone), np.int64)
-        step = max(16, min(at_once, (1 << 25) // len(graph.ids)))
-        for i in range(0, len(ids), step):
-            q, node = graph.within(vectors[i : i + step], least, width)
-            q, node = own[q + i], theirs[node]
+        for q, node in graph.pairs(vectors, least, width):
+            q, node = own[q], theirs[node]
             q, node = q[q != node], node[q != node]
             n += np.bincount(q, minlength=len(n))
             join_labels(label, q, node)
@@ -208,21 +233,12 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, least_recall: float
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     graphs = rows.withColumn("shard", shard).groupBy("shard").applyInArrow(_build, "shard int, graph binary").checkpoint()
 
-    def search(queries: DataFrame, blocks: int, width: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
-        asked = queries.select("vec_id", "embedding", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-        index = graphs.select("shard", "graph", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-        return asked.groupBy("shard", "block").cogroup(index.groupBy("shard", "block")).applyInArrow(_search(least, width), FOUND)
-
-    sample = rows.orderBy(F.xxhash64("vec_id", F.lit(2)), "vec_id").limit(audit_rows).checkpoint()
-    links = count_links(rows, sample, least)
-    width = 16
-    while width < 1024:
-        found = search(sample, 1, width).join(F.broadcast(sample.select("vec_id")), "vec_id").agg(F.sum("n")).first()[0] or 0
-        if found >= least_recall * links:
-            break
-        width *= 2
-    found = search(rows, blocks, width).checkpoint()
+    probes = draw_probes(rows, total, least, audit_rows)
+    width = next((w for w in WIDTHS if recall(graphs, probes, least, w) >= least_recall), None)
+    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
+    asked = rows.select("vec_id", "embedding", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    index = graphs.select("shard", "graph", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    found = asked.groupBy("shard", "block").cogroup(index.groupBy("shard", "block")).applyInArrow(_search(least, width), FOUND).checkpoint()
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("peer").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
@@ -231,18 +247,81 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, least_recall: float
     )
 
 
-def count_links(rows: DataFrame, sample: DataFrame, least: float) -> int:
-    """Links of a few sampled vectors with all others, by brute force in blocks."""
-    found = sample.toArrow()
-    if not len(found):
-        return 0
-    ids, few = np.asarray(found.column("vec_id")), _unit(_matrix(found.column("embedding")).astype(np.float64))
+def draw_probes(rows: DataFrame, total: int, least: float, enough: int, at_once: int = 4_000, most: int = 64_000) -> Probes | None:
+    """About ``enough`` vectors that have links, or all there are.
+
+    If links are so rare that ``most`` vectors hold too few, vectors turned
+    away from known ones by up to the least cosine make up the number.
+    """
+    parts = max(1, -(-total // at_once))
+    part = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(parts))
+    found: list[Probes] = []
+    missing = enough
+    for k in range(min(parts, max(1, most // at_once))):
+        drawn = rows.where(part == k).toArrow()
+        if len(drawn):
+            ids, vectors = np.asarray(drawn.column("vec_id")), _matrix(drawn.column("embedding"))
+            some = count_links(rows, ids, vectors, np.zeros(len(ids), bool), least)
+            found.append(some.pick(np.flatnonzero(some.links)[:missing]))
+            missing -= len(found[-1].ids)
+        if not missing:
+            break
+    else:
+        if k + 1 < parts:
+            ids, vectors = ids[:missing], turned(vectors[:missing], least)
+            found.append(count_links(rows, ids, vectors, np.ones(len(ids), bool), least))
+    return Probes(*(np.concatenate([getattr(p, f) for p in found]) for f in ("ids", "vectors", "made", "links"))) if found else None
+
+
+def turned(vectors: np.ndarray, least: float) -> np.ndarray:
+    """Each vector turned in a random direction, to a cosine between ``least`` and 1."""
+    rng = np.random.default_rng(len(vectors))
+    unit, aside = _unit(vectors.astype(np.float64)), rng.normal(size=vectors.shape)
+    aside = _unit(aside - np.einsum("nd,nd->n", aside, unit)[:, None] * unit)
+    cosine = rng.uniform(least, 1, (len(vectors), 1))
+    return (cosine * unit + np.sqrt(1 - cosine**2) * aside).astype(np.float32)
+
+
+def count_links(rows: DataFrame, ids: np.ndarray, vectors: np.ndarray, made: np.ndarray, least: float, at_once: int = 512) -> Probes:
+    """Links of a few vectors with all of ``rows``, by brute force in blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        few, n = _unit(vectors.astype(np.float64)), np.zeros(len(ids), np.int64)
         for batch in batches:
             if len(batch):
-                near = _unit(_matrix(pa.chunked_array([batch.column("embedding")])).astype(np.float64)) @ few.T >= least
-                near &= np.asarray(batch.column("vec_id"))[:, None] != ids
-                yield pa.RecordBatch.from_pydict({"n": [int(near.sum())]})
+                x, own = _unit(_matrix(pa.chunked_array([batch.column("embedding")])).astype(np.float64)), np.asarray(batch.column("vec_id"))
+                for i in range(0, len(ids), at_once):
+                    k = slice(i, i + at_once)
+                    n[k] += ((x @ few[k].T >= least) & ((own[:, None] != ids[k]) | made[k])).sum(0)
+        some = np.flatnonzero(n)
+        yield pa.RecordBatch.from_pydict({"probe": some, "n": n[some]})
 
-    return rows.mapInArrow(run, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return Probes(ids, vectors, made, _per_probe(rows.mapInArrow(run, "probe long, n long"), len(ids)))
+
+
+def recall(graphs: DataFrame, probes: Probes | None, least: float, width: int | None) -> float:
+    """Share of its links that a probe finds on average, in the worst quarter of the probes by number of links.
+
+    Links are not summed over probes, as one large group would outweigh all others.
+    """
+    if probes is None or not len(probes.ids):
+        return 1.0
+
+    def run(index: pa.Table) -> pa.Table:
+        graph: Graph = pickle.loads(index.column("graph")[0].as_py())
+        n = np.zeros(len(probes.ids), np.int64)
+        for q, node in graph.pairs(probes.vectors, least, width):
+            n += np.bincount(q[(graph.ids[node] != probes.ids[q]) | probes.made[q]], minlength=len(n))
+        some = np.flatnonzero(n)
+        return pa.table({"probe": some, "n": n[some]})
+
+    found = _per_probe(graphs.groupBy("shard").applyInArrow(run, "probe long, n long"), len(probes.ids))
+    share = (found / np.maximum(probes.links, 1))[np.argsort(probes.links, kind="stable")]
+    return min(part.mean() for part in np.array_split(share, 4) if len(part))
+
+
+def _per_probe(counts: DataFrame, n: int) -> np.ndarray:
+    out = np.zeros(n, np.int64)
+    for r in counts.groupBy("probe").agg(F.sum("n").alias("n")).collect():
+        out[r["probe"]] = r["n"]
+    return out

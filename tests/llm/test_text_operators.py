@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import pickle
 import random
 import re
 import zlib
@@ -177,6 +178,28 @@ def test_vector_links_match_brute_force(spark):
     assert hnsw.near_duplicates(table.where("vec_id > 5000")).count() == 0
 
 
+def test_recall_audit_sees_small_groups_and_rare_links(spark):
+    """One large group does not hide lost pairs, and a table almost without links still gives vectors to look up."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(6_060, 32)).astype(np.float32)
+    x[:50] = x[0] + rng.normal(0, 0.02, (50, 32))
+    x[51:60:2] = x[50:60:2]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    probes = hnsw.draw_probes(rows, len(x), 0.9, 400)
+    assert sorted(zip(probes.ids, probes.links)) == [*((i, 49) for i in range(50)), *((i, 1) for i in range(50, 60))]
+    filled = hnsw.draw_probes(rows.where("vec_id >= 60"), 6_000, 0.9, 100, at_once=1_000, most=1_000)
+    assert len(filled.ids) == 100 and filled.made.all() and (filled.links > 0).mean() > 0.95
+
+    graph = hnsw.Graph(np.arange(60), x[:60])
+    index = lambda: spark.createDataFrame([(0, pickle.dumps(graph))], "shard int, graph binary")
+    assert hnsw.recall(index(), probes, 0.9, 64) == 1
+    # The pairs are cut off: 10 of 2,460 links.
+    graph.start, graph.layers = 0, graph.layers[:1]
+    graph.layers[0][graph.layers[0] >= 50] = -1
+    assert hnsw.recall(index(), probes, 0.9, 64) < 0.5
+    assert hnsw.recall(index(), probes, 0.9, None) == 1
+
+
 def test_model_scores(docs, none):
     got = {r.doc_id: r for r in bloom_lm.score(docs, bloom_lm.train(docs)).collect()}
     rows = docs.collect()
