@@ -12,9 +12,10 @@ counted by brute force. The beam is doubled until these vectors find enough of
 them on average, those with few links as well as those with many. If no beam is
 wide enough, every shard is searched exactly.
 
-Vectors that are null, zero, of another length than most, or hold null or
-non-finite components link with nothing, nor do rows without an id. Rows with
-one id count as one vector (the smallest).
+Vectors link only with those of their own length, so each length has its own
+shards; lengths with few vectors are compared pair by pair. Vectors that are
+null, zero, or hold null or non-finite components link with nothing, nor do
+rows without an id. Rows with one id count as one vector (the smallest).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -221,30 +223,60 @@ def usable(vectors: DataFrame) -> DataFrame:
     x = F.col("embedding").cast("array<float>")
     fine = F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & fine).select(F.col("vec_id").cast("long").alias("vec_id"), x.alias("embedding"))
-    length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (length["n"] if length else 0)).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def near_duplicates(vectors: DataFrame, least: float = 0.9, least_recall: float = 0.98, shard_rows: int = 100_000, block_rows: int = 16_000, audit_rows: int = 400) -> DataFrame:
+def _compare(least: float, at_once: int = 512):
+    """Links as ``_search`` returns them, for all pairs of a small group."""
+
+    def run(group: pa.Table) -> pa.Table:
+        ids, unit = np.asarray(group.column("vec_id")), _unit(_matrix(group.column("embedding")).astype(np.float64))
+        order = np.argsort(ids)
+        ids, unit = ids[order], unit[order]
+        label, n = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for i in range(0, len(ids), at_once):
+            q, node = np.nonzero(unit[i : i + at_once] @ unit.T >= least)
+            q, node = q[q + i != node] + i, node[q + i != node]
+            n += np.bincount(q, minlength=len(n))
+            join_labels(label, q, node)
+        some = np.flatnonzero(n)
+        return pa.table({"vec_id": ids[some], "n": n[some], "peer": ids[label[some]]})
+
+    return run
+
+
+def near_duplicates(
+    vectors: DataFrame, least: float = 0.9, least_recall: float = 0.98, shard_rows: int = 100_000, block_rows: int = 16_000, audit_rows: int = 400, few_rows: int = 2_000
+) -> DataFrame:
     """``vec_id, n_links, component_id`` per row of ``vectors``."""
     rows = usable(vectors).checkpoint()
-    total = rows.count()
+    length = F.size("embedding")
+    totals = [(r["n"], r["count"]) for r in rows.groupBy(length.alias("n")).count().orderBy(F.desc("count"), "n").collect()] or [(0, 0)]
+    # The most common length always has graphs.
+    large = [totals[0], *(x for x in totals[1:] if x[1] > few_rows)]
+    found = [_links(rows.where(length == n), total, least, least_recall, shard_rows, block_rows, audit_rows) for n, total in large]
+    if len(large) < len(totals):
+        found.append(rows.where(~length.isin([n for n, _ in large])).groupBy(length).applyInArrow(_compare(least), FOUND).checkpoint())
+    links = reduce(DataFrame.union, found)
+    groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("peer").alias("b")))
+    counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
+    return ids.join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
+    )
+
+
+def _links(rows: DataFrame, total: int, least: float, least_recall: float, shard_rows: int, block_rows: int, audit_rows: int) -> DataFrame:
+    """Links among vectors of one length, from graphs."""
     shards, blocks = max(8, -(-total // shard_rows)), max(1, -(-total // block_rows))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     graphs = rows.withColumn("shard", shard).groupBy("shard").applyInArrow(_build, "shard int, graph binary").checkpoint()
-
     probes = draw_probes(rows, total, least, audit_rows)
     width = next((w for w in WIDTHS if recall(graphs, probes, least, w) >= least_recall), None)
     block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
     asked = rows.select("vec_id", "embedding", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     index = graphs.select("shard", "graph", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    found = asked.groupBy("shard", "block").cogroup(index.groupBy("shard", "block")).applyInArrow(_search(least, width), FOUND).checkpoint()
-    groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("peer").alias("b")))
-    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
-    return ids.join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
-    )
+    return asked.groupBy("shard", "block").cogroup(index.groupBy("shard", "block")).applyInArrow(_search(least, width), FOUND).checkpoint()
 
 
 def draw_probes(rows: DataFrame, total: int, least: float, enough: int, at_once: int = 4_000, most: int = 64_000) -> Probes | None:

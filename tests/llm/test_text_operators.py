@@ -178,6 +178,17 @@ def test_vector_links_match_brute_force(spark):
     assert hnsw.near_duplicates(table.where("vec_id > 5000")).count() == 0
 
 
+@pytest.mark.parametrize("few_rows", [100, 2])
+def test_vectors_link_within_their_length(spark, few_rows):
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=16).tolist()) for i in range(60)] + [(i, rng.normal(size=9).tolist()) for i in range(60, 70)]
+    rows += [(100 + i, rows[i][1]) for i in (3, 61, 62)] + [(200, rows[61][1]), (201, [1.0, 2.0]), (202, [2.0, 4.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in hnsw.near_duplicates(table, few_rows=few_rows).collect()}
+    want = {3: (1, 3), 103: (1, 3), 61: (2, 61), 161: (2, 61), 200: (2, 61), 62: (1, 62), 162: (1, 62), 201: (1, 201), 202: (1, 201)}
+    assert got == {i: want.get(i, (0, i)) for i, _ in rows}
+
+
 def test_recall_audit_sees_small_groups_and_rare_links(spark):
     """One large group does not hide lost pairs, and a table almost without links still gives vectors to look up."""
     rng = np.random.default_rng(6)
