@@ -124,38 +124,48 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules that pick out ``bad`` rows, in the order in which they were found.
 
-    Candidate thresholds are ``steps`` quantiles of each feature. A rule is
-    taken if at least ``min_precision`` of the rows that it covers are bad, in
-    the growing and in the pruning part alike.
+    Candidate thresholds are ``steps`` quantiles of each feature, over all rows
+    that the growing rule still covers and over the bad ones among them, so that
+    rare kinds can be singled out. A rule is taken if at least ``min_precision``
+    of the rows that it covers in the pruning part are bad; else the next one
+    has to start with another feature or direction.
     """
     stats = stats.persist()
-    cuts = [sorted(set(q)) for q in stats.approxQuantile(list(FEATURES), [(i + 1) / (steps + 1) for i in range(steps)], 0.002)]
-    binned = stats.select(
-        "*",
-        F.array(*[_thresholds_below(F.col(f), c) for f, c in zip(FEATURES, cuts)]).alias("bins"),
-    ).persist()
     rules: list[Rule] = []
-    left = binned
+    left, failed = stats, set()
     while len(rules) < max_rules:
-        rule = _prune(left.where("prune"), _grow(left.where("NOT prune"), cuts, max_conditions, min_rows), min_precision)
-        if not rule:
+        grown = _grow(left.where("NOT prune"), steps, max_conditions, min_rows, failed)
+        if not grown:
             break
-        rules.append(rule := _center(left, rule))
-        left = left.where(~covers(rule))
-    binned.unpersist()
+        # Centered first, so that the rule that is judged is the one that is used.
+        if rule := _prune(left.where("prune"), _center(left.where("NOT prune"), grown), min_precision):
+            rules.append(rule)
+            left, failed = left.where(~covers(rule)), set()
+        else:
+            failed.add((grown[0].feature, grown[0].above))
     stats.unpersist()
     return rules
 
 
+def _cuts(rows: DataFrame, steps: int) -> list[list[float]]:
+    """Quantiles of each feature, over all rows and over the bad ones."""
+    at = [(i + 1) / (steps + 1) for i in range(steps)]
+    found = rows.agg(*[F.percentile_approx(x, at) for f in FEATURES for x in (F.col(f), F.when(F.col("bad") == 1, F.col(f)))]).first()
+    return [sorted({*(every or []), *(bad or [])}) for every, bad in zip(found[::2], found[1::2])]
+
+
 def _thresholds_below(value: Column, thresholds: list[float]) -> Column:
     return F.size(F.filter(F.array(*map(F.lit, thresholds)), lambda t: t < value)) if thresholds else F.lit(0)
 
 
-def _grow(rows: DataFrame, cuts: list[list[float]], max_conditions: int, min_rows: int) -> Rule:
+def _grow(rows: DataFrame, steps: int, max_conditions: int, min_rows: int, failed: set[tuple[str, bool]]) -> Rule:
+    """The rule of best gain, condition by condition, whose first one is of no feature and direction in ``failed``."""
     rule: Rule = ()
     while len(rule) < max_conditions:
         inside = rows.where(covers(rule)) if rule else rows
-        found = inside.select("bad", F.posexplode("bins").alias("f", "bin")).groupBy("f", "bin").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).collect()
+        cuts = _cuts(inside, steps)
+        bins = F.array(*[_thresholds_below(F.col(f), c) for f, c in zip(FEATURES, cuts)])
+        found = inside.select("bad", F.posexplode(bins).alias("f", "bin")).groupBy("f", "bin").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).collect()
         n, bad = (sum(r[k] for r in found if r["f"] == 0) for k in ("n", "bad"))
         if not bad or bad == n:
             break
@@ -165,6 +175,8 @@ def _grow(rows: DataFrame, cuts: list[list[float]], max_conditions: int, min_row
                 over = [(r["n"], r["bad"]) for r in found if r["f"] == f and r["bin"] > k]
                 high = (sum(x[0] for x in over), sum(x[1] for x in over))
                 for above, (m, hit) in ((True, high), (False, (n - high[0], bad - high[1]))):
+                    if not rule and (FEATURES[f], above) in failed:
+                        continue
                     if hit and m >= min_rows and (g := hit * (math.log2(hit / m) - math.log2(bad / n))) > gain:
                         best, gain = Condition(FEATURES[f], above, t), g
         if best is None:

@@ -9,6 +9,8 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +79,20 @@ def test_rules_count_and_reject(docs, labels, none):
     assert quality_rules.learn_rules(quality_rules.labelled_statistics(none, labels)) == []
 
 
+def test_rules_find_rare_kinds_after_a_vague_one(spark):
+    """One in a hundred rows is bad and differs in one feature only; a larger kind cannot be told from good rows."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(6_000):
+        rare, vague = i % 100 == 0, i % 10 == 1
+        upper, length = rng.uniform(0.4, 0.6) if rare else rng.uniform(0, 0.3), rng.uniform(8, 9) if vague else rng.uniform(3, 6)
+        rows.append((0.0, 0.0, 0.0, upper, length, int(rare or (vague and rng.random() < 0.5)), rng.random() < 0.33))
+    stats = spark.createDataFrame(rows, ", ".join(f"{f} double" for f in quality_rules.FEATURES) + ", bad int, prune boolean")
+    rules = quality_rules.learn_rules(stats)
+    found = stats.where(reduce(or_, map(quality_rules.covers, rules))) if rules else stats.limit(0)
+    assert found.where("upper_share > 0.35").count() >= 55 and found.where("bad = 0").count() <= 3
+
+
 def test_attention_tells_poor_from_plain(docs, labels, none):
     model = quality_attention.train(docs, sample_labels(labels.where("doc_id % 3 != 1"), "quality", 500))
     got = quality_attention.score_documents(docs, model).toPandas()
