@@ -79,6 +79,11 @@ def test_rules_count_and_reject(docs, labels, none):
     assert quality_rules.learn_rules(quality_rules.labelled_statistics(none, labels)) == []
 
 
+def test_rules_learn_from_all_labels_of_a_medium_table(spark):
+    table = spark.range(9_000).selectExpr("id AS doc_id", "concat_ws(' ', sequence(id, id + 60)) AS text", "cast(id % 2 AS int) AS quality")
+    assert quality_rules.labelled_statistics(table, table.select("doc_id", "quality")).count() == 9_000
+
+
 def test_rules_find_rare_kinds_after_a_vague_one(spark):
     """One in a hundred rows is bad and differs in one feature only; a larger kind cannot be told from good rows."""
     rng = random.Random(9)
