@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import bloom_lm, hnsw, language, main_text, packing, pieces, quality_attention, quality_rules, simhash
+from orchard.llm import bloom_lm, hnsw, language, main_text, merges, packing, pieces, quality_attention, quality_rules, simhash
 from orchard.llm.labelled import id_fold, sample_labels
 
 
@@ -78,3 +78,10 @@ def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """The three best segmentations of each text with their piece ids; the model's folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode(_table(spark, tables_dir, "documents"), path, n=3)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each text's token ids and of what they decode to; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = merges.decode(merges.encode(_table(spark, tables_dir, "documents"), path), path)
+    return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
