@@ -52,6 +52,7 @@ class Merges:
             self.found.add_word(key, (len(key), i))
         self.found.make_automaton()
         self.fits: dict[tuple[int, int], bool] = {}
+        self.whole: dict[int, bool] = {}
 
     def growth(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens at one edge of ``token`` while it is merged, each with the rank of the merge that ends it."""
@@ -63,20 +64,34 @@ class Merges:
             ends = self.rank[self.made[token]]
             token = self.made[token][side]
 
+    def meet(self, left: int, right: int) -> bool:
+        """Whether two tokens can grow side by side without a merge across the line between them.
+
+        Of equal merges the one further left comes first.
+        """
+        a, b, i, j = self.growth(left, 1), self.growth(right, 0), 0, 0
+        while True:
+            (x, x_ends), (y, y_ends) = a[i], b[j]
+            if x_ends == y_ends == NEVER:
+                return True
+            joined = self.rank.get((x, y), NEVER)
+            if joined < x_ends and joined <= y_ends:
+                return False
+            i, j = (i + 1, j) if x_ends <= y_ends else (i, j + 1)
+
     def may_follow(self, left: int, right: int) -> bool:
-        """Whether no merge joins the two tokens; of equal merges the one further left comes first."""
+        """Whether the two tokens stay apart when they are grown."""
         known = self.fits.get((left, right))
         if known is None:
-            a, b, i, j = self.growth(left, 1), self.growth(right, 0), 0, 0
-            known = True
-            while known:
-                (x, x_ends), (y, y_ends) = a[i], b[j]
-                joined = self.rank.get((x, y), NEVER)
-                known = not (joined < x_ends and joined <= y_ends)
-                if x_ends == y_ends == NEVER:
-                    break
-                i, j = (i + 1, j) if x_ends <= y_ends else (i, j + 1)
-            self.fits[left, right] = known
+            known = self.fits[left, right] = (left, right) not in self.rank and self.meet(left, right)
+        return known
+
+    def arises(self, token: int) -> bool:
+        """Whether merging the token's own text gives the token; other merges may come first."""
+        known = self.whole.get(token)
+        if known is None:
+            a, b = self.made.get(token, (None, None))
+            known = self.whole[token] = a is None or (self.arises(a) and self.arises(b) and self.meet(a, b))
         return known
 
     def encode(self, word: str) -> list[int]:
@@ -89,7 +104,7 @@ class Merges:
         while at < len(text):
             while begin[at]:
                 size, token = begin[at].pop()
-                if not ids or self.may_follow(ids[-1], token):
+                if self.arises(token) and (not ids or self.may_follow(ids[-1], token)):
                     ids.append(token)
                     sizes.append(size)
                     at += size

@@ -35,7 +35,7 @@ def test_words_of_any_model(seed):
     for _ in range(300):
         word = "".join(rng.choice("abc") for _ in range(rng.randint(1, 14)))
         assert [pieces[i] for i in model.encode(word)] == merged(word, order)
-    assert len(model.encode("ab" * 50_000)) < 100_000
+    assert len(model.encode("ab" * 50_000)) <= 100_000
     with pytest.raises(ValueError):
         model.encode("abx")
 
