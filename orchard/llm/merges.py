@@ -31,6 +31,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orchard.llm.packing import WordTokens
 from orchard.llm.text import portions, utf8
@@ -197,4 +198,4 @@ def decode(rows: DataFrame, tokenizer: str) -> DataFrame:
             texts = [text[a : max(a, b - 1)] for a, b in zip(ends.tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*batch.schema.names, "decoded"])
 
-    return rows.mapInArrow(run, rows.schema.add("decoded", "string"))
+    return rows.mapInArrow(run, StructType([*rows.schema, StructField("decoded", StringType())]))
