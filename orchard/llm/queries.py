@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import bloom_lm, hnsw, language, main_text, merges, packing, pieces, quality_attention, quality_rules, simhash
+from orchard.llm import alignment, bloom_lm, hnsw, language, main_text, merges, packing, pieces, quality_attention, quality_rules, simhash
 from orchard.llm.labelled import id_fold, sample_labels
 
 
@@ -85,3 +85,11 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = merges.decode(merges.encode(_table(spark, tables_dir, "documents"), path), path)
     return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Linked tokens of a byte-level and a SentencePiece tokenizer per text, rated by the documents in which the pairs occur."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    rows, _ = alignment.align(_table(spark, tables_dir, "documents"), *paths)
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
