@@ -62,63 +62,106 @@ def parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, np.append(start[1:], len(data)), np.searchsorted(offsets, start, side="right") - 1
 
 
+class Spelling:
+    """UTF-8 texts of a tokenizer's ids."""
+
+    def __init__(self, names: list[bytes]):
+        self.size = np.array([len(x) for x in names], np.int64)
+        self.at, self.data = np.cumsum(self.size) - self.size, np.frombuffer(b"".join(names), np.uint8)
+
+    def __call__(self, ids: np.ndarray) -> bytes:
+        return self.data[spans(self.at[ids], self.size[ids])].tobytes()
+
+
+#: Ids as decimal numbers, each with room for a mark after it.
+NUMBERS = Spelling([b"%d," % i for i in range(1 << 17)])
+
+
 class Aligner:
     """Groups and links of texts under two tokenizers."""
 
-    def __init__(self, a_path: str, b_path: str, most_parts: int = 400_000):
+    def __init__(self, a_path: str, b_path: str, most_parts: int = 500_000, most_links: int = 4_096):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         import sentencepiece
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         self.a, self.b = Tokenizer.from_file(a_path), sentencepiece.SentencePieceProcessor(model_file=b_path)
         self.a.encode_special_tokens = True
         # A byte-level vocabulary writes each byte as one character: itself if it is visible, else one from 256 on.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         byte_of = {chr(c): c for c in plain} | {chr(256 + i): c for i, c in enumerate(x for x in range(256) if x not in plain)}
-        assert set(byte_of) == set(ByteLevel.alphabet())
-        self.a_bytes = [bytes(byte_of.get(c, 0) for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
+        self.a_spelt = Spelling([bytes(byte_of.get(c, 0) for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())])
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace(SPACE, " ").encode() for i, x in enumerate(names)]
+        self.b_spelt = Spelling([bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace(SPACE, " ").encode() for i, x in enumerate(names)])
         if any(SPACE in x.lstrip(SPACE) for x in names):
             raise ValueError("tokenizer B joins words")
         self.space = self.b.piece_to_id(SPACE)
-        self.known: dict[int, tuple | None] = {}
-        self.most_parts = most_parts
-
-    def align(self, part: bytes, a: list[int], b: list[int]) -> tuple | None:
-        """Spelt groups, linked pairs, links of each, and the numbers of A tokens, B tokens, groups and links."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != part or b"".join(b_parts) != part:
-            return None
-        groups, links = [], Counter()
-        i = j = i_from = j_from = a_end = b_end = 0
-        while i < len(a):
-            a_end += len(a_parts[i])
-            i += 1
-            while b_end < a_end:
-                b_end += len(b_parts[j])
-                j += 1
-            if a_end == b_end:
-                x, y = a[i_from:i], b[j_from:j]
-                groups.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
-                if len(x) == len(y) == 1:
-                    links[x[0] * len(self.b_bytes) + y[0]] += 1
+        self.known: dict[int, bytes] = {}
+        self.most_parts, self.most_links = most_parts, most_links
+
+    def _learn(self, groups: list[list[tuple[int, bytes]]]) -> None:
+        """Keep both sides' ids of new parts. The parts of a group may be encoded as one text."""
+        texts = [b"".join(part for _, part in group) for group in groups]
+        strings = [x.decode() for x in texts]
+        found = [e.ids for e in self.a.encode_batch_fast(strings, add_special_tokens=False)]
+        others = self.b.encode([x[1:] for x in strings], num_threads=1)  # puts the space back itself
+        alone = []
+        for group, text, x, y in zip(groups, texts, found, others):
+            a, b = np.array(x, np.int64), np.array(y if text != b" " else [self.space], np.int64)
+            if self.a_spelt(a) != text or self.b_spelt(b) != text:
+                if len(group) == 1:
+                    self.known[group[0][0]] = b""
                 else:
-                    y_times = Counter(y).items()
-                    for p, m in Counter(x).items():
-                        for q, n in y_times:
-                            links[p * len(self.b_bytes) + q] += m * n
-                i_from, j_from = i, j
-        pairs, times = np.array(list(links), np.int64), np.array(list(links.values()), np.int64)
-        return ";".join(groups).encode(), pairs.tobytes(), times.tobytes(), (len(a), len(b), len(groups), int(times.sum()))
-
-    def _learn(self, new: dict[int, bytes]) -> None:
-        texts = [x.decode() for x in new.values()]
-        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        b = self.b.encode([x[1:] for x in texts], num_threads=1)  # puts the space back itself
-        for (key, part), x, y in zip(new.items(), a, b):
-            self.known[key] = self.align(part, x, y if part != b" " else [self.space])
+                    alone += [[x] for x in group]
+                continue
+            ends = np.cumsum([len(part) for _, part in group])
+            a_to, b_to = (np.searchsorted(np.cumsum(side.size[i]), ends) + 1 for side, i in ((self.a_spelt, a), (self.b_spelt, b)))
+            # Per part: how many ids A has, these ids, then those of B.
+            n_a, n_b = np.diff(a_to, prepend=0), np.diff(b_to, prepend=0)
+            to = a_to + b_to + np.arange(1, len(group) + 1)
+            out = np.empty(to[-1], np.uint32)
+            begin = to - n_a - n_b - 1
+            out[begin], out[spans(begin + 1, n_a)], out[spans(begin + 1 + n_a, n_b)] = n_a, a, b
+            coded, cuts = out.tobytes(), (4 * to).tolist()
+            self.known.update((key, coded[i:j]) for (key, _), i, j in zip(group, [0, *cuts], cuts))
+        if alone:
+            self._learn(alone)
+
+    def align(self, coded: list[bytes]) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray, dict]:
+        """For encoded parts: their four numbers, spelt groups, numbers of links and links; of long groups only the distinct links."""
+        size = np.array([len(x) // 4 for x in coded], np.int64)
+        flat, begin = np.frombuffer(b"".join(coded), np.uint32).astype(np.int64), np.cumsum(size) - size
+        n_a = np.zeros(len(size), np.int64)
+        n_a[size > 0] = flat[begin[size > 0]]
+        n_b = np.maximum(size - 1 - n_a, 0)
+        a, b = flat[spans(begin + 1, n_a)], flat[spans(begin + 1 + n_a, n_b)]
+        a_end, b_end = np.cumsum(self.a_spelt.size[a]), np.cumsum(self.b_spelt.size[b])
+        a_last = np.flatnonzero(b_end[np.searchsorted(b_end, a_end)] == a_end) + 1 if len(a) else np.zeros(0, np.int64)
+        b_last = np.searchsorted(b_end, a_end[a_last - 1]) + 1
+        in_a, in_b = np.diff(a_last, prepend=0), np.diff(b_last, prepend=0)
+        part = np.searchsorted(np.cumsum(n_a), a_last - 1, side="right")
+
+        # Groups in writing: ids of A, then of B; the last of A has a bar after it, the last of B a semicolon.
+        ids = np.empty(len(a) + len(b), np.int64)
+        at = a_last + b_last - in_a - in_b
+        ids[spans(at, in_a)], ids[spans(at + in_a, in_b)] = a, b
+        text = np.frombuffer(NUMBERS(ids), np.uint8).copy()
+        ends = np.cumsum(NUMBERS.size[ids])
+        text[ends[at + in_a - 1] - 1], text[ends[a_last + b_last - 1] - 1] = ord("|"), ord(";")
+        cuts = np.append(0, ends)[np.append(0, np.cumsum(n_a + n_b))].tolist()
+        text = text.tobytes()
+        spelt = [text[i : max(i, j - 1)] for i, j in zip(cuts, cuts[1:])]
+
+        links = in_a * in_b
+        long: dict[int, Counter] = {}
+        for g in np.flatnonzero(links > self.most_links):
+            x, y = Counter(a[a_last[g] - in_a[g] : a_last[g]].tolist()), Counter(b[b_last[g] - in_b[g] : b_last[g]].tolist()).items()
+            long.setdefault(int(part[g]), Counter()).update({p * len(self.b_spelt.size) + q: m * n for p, m in x.items() for q, n in y})
+        each = np.repeat(np.where(links > self.most_links, 0, in_b), in_a)
+        pairs = np.repeat(a, each) * len(self.b_spelt.size) + b[spans(np.repeat(b_last - in_b, in_a), each)]
+        count = lambda weights=None: np.bincount(part, weights, minlength=len(coded)).astype(np.int64)
+        facts = np.stack([n_a, n_b, count(), count(links)], 1)
+        return facts, spelt, count(np.where(links > self.most_links, 0, links)), pairs, long
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Per text the four numbers and the digest of its groups; then text, pair and number of all its links."""
@@ -129,21 +172,26 @@ class Aligner:
         if len(self.known) + len(keys) > self.most_parts:
             self.known = {}
         raw = data.tobytes()
-        self._learn({k: raw[start[i] : end[i]] for k, i in zip(keys, first) if k not in self.known})
-        found = [self.known[k] for k in keys]
-        lost = np.array([x is None for x in found], bool)
-        spelt = ~np.isin(doc, doc[lost[which]]) if lost.any() else np.ones(len(doc), bool)
-        doc, which = doc[spelt], which[spelt]
-        found = [x or (b"", b"", b"", (0, 0, 0, 0)) for x in found]
-        facts = np.array([x[3] for x in found], np.int64).reshape(-1, 4)
+        new = [(k, raw[start[i] : end[i]], last) for k, i, last in zip(keys, first, np.isin(end[first], offsets).tolist()) if k not in self.known]
+        # The end of a text may be white space, which would run into the next part.
+        inner = [(k, part) for k, part, last in new if not last]
+        self._learn([inner[i : i + 500] for i in range(0, len(inner), 500)] + [[(k, part)] for k, part, last in new if last])
+        coded = [self.known[k] for k in keys]
+        lost = np.array([not x for x in coded], bool)
+        if lost.any():
+            spelt = ~np.isin(doc, doc[lost[which]])
+            doc, which = doc[spelt], which[spelt]
+        facts, groups, size, pairs, long = self.align(coded)
         totals = np.stack([np.bincount(doc, facts[which, i], minlength=len(column)) for i in range(4)], 1).astype(np.int64)
-        groups, at = [x[0] for x in found], np.searchsorted(doc, np.arange(len(column) + 1)).tolist()
-        order = which.tolist()
+        at, order = np.searchsorted(doc, np.arange(len(column) + 1)).tolist(), which.tolist()
         digests = [hashlib.sha256(b";".join([groups[i] for i in order[a:b]])).hexdigest() if b > a else "" for a, b in zip(at, at[1:])]
-        size = np.array([len(x[1]) // 8 for x in found], np.int64)
-        take = spans((np.cumsum(size) - size)[which], size[which])
-        pairs, times = (np.frombuffer(b"".join([x[i] for x in found]), np.int64)[take] for i in (1, 2))
-        return totals, digests, np.repeat(doc, size[which]), pairs, times
+        pairs = pairs[spans((np.cumsum(size) - size)[which], size[which])]
+        of, times = np.repeat(doc, size[which]), np.ones(len(pairs), np.int64)
+        for part, links in long.items():
+            for own in doc[which == part]:
+                of = np.append(of, np.full(len(links), own))
+                pairs, times = np.append(pairs, [*links]), np.append(times, [*links.values()])
+        return totals, digests, of, pairs, times
 
 
 @lru_cache(maxsize=1)
@@ -198,10 +246,13 @@ def documents_of(found: pa.Array, docs: int) -> tuple[np.ndarray, np.ndarray]:
 def postings(doc: np.ndarray, pair: np.ndarray, times: np.ndarray, docs: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Distinct pairs of a chunk, the number of documents of each and its planes."""
     key = pair << 16 | doc
-    order = np.argsort(key)
-    key = key[order]
+    if times.max() == 1:
+        key.sort()
+    else:
+        order = np.argsort(key)
+        key, times = key[order], times[order]
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    times, key = np.add.reduceat(times[order], first), key[first]
+    times, key = np.add.reduceat(times, first), key[first]
     pair, doc = key >> 16, key & 0xFFFF
     begin = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
     held = np.diff(np.append(begin, len(pair)))
@@ -231,7 +282,7 @@ def _index(texts: DataFrame, a_path: str, b_path: str, most_links: int) -> DataF
         def finished() -> Iterator[pa.RecordBatch]:
             if links:
                 pair, held, planes = postings(*map(np.concatenate, zip(*waiting)), docs)
-                a, b = np.divmod(pair, len(align.b_bytes))
+                a, b = np.divmod(pair, len(align.b_spelt.size))
                 for i in range(0, len(pair), 20_000):
                     to = slice(i, i + 20_000)
                     yield batch(chunk=np.full(len(a[to]), chunk), a=a[to].astype(np.int32), b=b[to].astype(np.int32), docs=held[to].astype(np.int32), planes=planes[to])

@@ -21,16 +21,12 @@ def by_hand(texts: list[str | None], a_path: str, b_path: str) -> list[tuple]:
         a = known.a.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
         b = known.b.encode(text) if text else []
         groups, links = [], Counter()
-        joined = [b"".join(names[i] for i in ids) for ids, names in ((a, known.a_bytes), (b, known.b_bytes))]
+        joined = [spelt(np.array(ids, np.int64)) for ids, spelt in ((a, known.a_spelt), (b, known.b_spelt))]
         if joined != [(" " + (text or "")).encode()] * 2:
             a = b = []
         ends = []
-        for ids, names in ((a, known.a_bytes), (b, known.b_bytes)):
-            at, own = 0, []
-            for i in ids:
-                at += len(names[i])
-                own.append(at)
-            ends.append(own)
+        for ids, spelt in ((a, known.a_spelt), (b, known.b_spelt)):
+            ends.append(np.cumsum(spelt.size[np.array(ids, np.int64)]).tolist())
         begin = 0
         for end in sorted(set(ends[0]) & set(ends[1])):
             x, y = ([i for i, e in zip(ids, own) if begin < e <= end] for ids, own in ((a, ends[0]), (b, ends[1])))
