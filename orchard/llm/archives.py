@@ -3,8 +3,9 @@
 An ARC file begins with a block that names its version, which fixes the
 fields of the header line before each record: five in version 1, ten in
 version 2. The last field is the length of the content that follows. From
-these the converter makes what WARC asks for: a record id that is the same in
-every run, an ISO time stamp, a content type, and the SHA-1 of the payload
+these the converter makes what WARC asks for: a record id taken from the
+file's name and the record's place in it, so that copies of a record have ids of
+their own and every run gives the same ones, an ISO time stamp, a content type, and the SHA-1 of the payload
 (what follows the HTTP header, if there is one).
 
 Records with equal payloads of at least ``least_bytes`` become one ``response``
@@ -51,12 +52,13 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def parse_arc(content: bytes) -> Iterator[dict]:
-    """The records of one archive, without the version block at its start."""
+def parse_arc(content: bytes, name: str = "") -> Iterator[dict]:
+    """The records of one archive called ``name``, without the version block at its start."""
     file, fields = _opened(content), None
     while line := file.readline():
         if not line.strip():
             continue
+        place = file.tell()
         parts = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
         length = int(parts[-1])
         body = file.read(length)
@@ -76,12 +78,12 @@ def parse_arc(content: bytes) -> Iterator[dict]:
         own = digest(payload)
         yield {
             "uri": row["url"], "ip": row["ip"], "date": f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z", "mime": row["mime"],
-            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join((row['url'], row['date'], own)))}",
+            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join((name, str(place), row['url'], row['date'], own)))}",
             "http": http.decode("utf-8", "replace"), "payload": payload, "payload_digest": own,
         }
 
 
-def parse_warc(content: bytes) -> Iterator[dict]:
+def parse_warc(content: bytes, name: str = "") -> Iterator[dict]:
     """Response, resource and revisit records of one WARC archive."""
     file = _opened(content)
     while line := file.readline():
@@ -111,9 +113,9 @@ def _read(spark: SparkSession, path: str, parse, schema: str, batch_bytes: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column("content"):
+            for content, path in zip(batch.column("content"), batch.column("path")):
                 rows, size = [], 0
-                for row in parse(content.as_py()):
+                for row in parse(content.as_py(), path.as_py().rsplit("/", 1)[-1]):
                     rows.append(row)
                     size += len(row["payload"] or b"")
                     if size > batch_bytes:
@@ -121,7 +123,7 @@ def _read(spark: SparkSession, path: str, parse, schema: str, batch_bytes: int =
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, fields)
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, schema)
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, schema)
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:

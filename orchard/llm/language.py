@@ -110,7 +110,8 @@ def train(docs: DataFrame, per_language: int = 750, buckets: int = 1 << 15) -> L
 
     Only ids whose hash lies in the share that holds twice as many are ranked,
     so a common language does not pass through one task. The shares are one row
-    per language, as many as the softmax has columns.
+    per language, as many as the softmax has columns. Without any document of a
+    known language, as in an empty table, all texts will be of unknown language.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
     share = known.groupBy("lang").agg((F.lit(2.0 * per_language + 100) / F.count("*")).alias("share"))
@@ -119,7 +120,7 @@ def train(docs: DataFrame, per_language: int = 750, buckets: int = 1 << 15) -> L
     ids = low.select("doc_id", turn.alias("turn")).where(F.col("turn") <= per_language).select("doc_id").distinct()
     rows = docs.where("lang IS NOT NULL").select("doc_id", "lang", "text").join(F.broadcast(ids), "doc_id").orderBy("doc_id", "lang", "text").toPandas()
     if rows.empty:
-        raise ValueError("training needs documents with a language")
+        return LanguageModel([UNKNOWN], np.zeros((buckets, 1)), np.zeros((1, 1)), np.zeros(1))
     languages = sorted(rows["lang"].unique())
     grams, n = subwords(pa.array(rows["text"]), buckets)
     return fit(grams, n, rows["lang"].map(languages.index).to_numpy(), languages, buckets)
@@ -133,7 +134,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batch: pa.RecordBatch) -> dict:
         text = pc.fill_null(batch.column("text"), "")
         p = model.probabilities(model.logits(*subwords(text, buckets)))
-        letters = np.asarray(pc.match_substring_regex(text, r"\p{L}"))
+        letters = np.asarray(pc.match_substring_regex(text, r"\p{L}")) & (model.languages != [UNKNOWN])
         best = np.where(letters, p.argmax(1), len(model.languages))
         top = np.where(letters, p.max(1), 0.0)
         return {"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()), "score": top, "accepted": letters & (top >= model.least_score)}

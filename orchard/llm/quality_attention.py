@@ -131,7 +131,10 @@ def fit(x: np.ndarray, n: np.ndarray, y: np.ndarray, hidden: int = 16, epochs: i
 
 
 def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
-    """Fit on labelled documents: ``labels`` is a bounded sample with ``doc_id, label``."""
+    """Fit on labelled documents: ``labels`` is a bounded sample with ``doc_id, label``.
+
+    Without documents of both labels, as in an empty table, every text will score 0.5.
+    """
 
     def encode(batch: pa.RecordBatch) -> dict:
         x, n = passages(batch.column("text"))
@@ -141,7 +144,8 @@ def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     some = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select(F.col("label").cast("int").alias("label"), "text")
     rows = some.mapInArrow(per_batch("text", encode), "label int, x binary").toPandas()
     if rows["label"].nunique() < 2:
-        raise ValueError("training needs labelled documents of both kinds")
+        model = fit(np.zeros((1, WIDTH)), np.ones(1, int), np.zeros(1), epochs=0)
+        return AttentionModel(model.mean, model.scale, {k: np.zeros_like(w) for k, w in model.weights.items()})
     rows = rows.sort_values(["x", "label"])  # the order in which tasks end must not matter
     x = np.frombuffer(b"".join(rows["x"]), np.float16).reshape(-1, WIDTH).astype(np.float64)
     return fit(x, rows["x"].map(len).to_numpy() // (2 * WIDTH), rows["label"].to_numpy(float))

@@ -53,7 +53,8 @@ def _repeat_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more.
 
     Each window becomes one long: its hash, with the low bits replaced by its
-    position. Sorting puts equal windows side by side.
+    position. Sorting puts equal windows side by side. As long texts leave few
+    bits for the hash, the words of neighbours with equal ones are compared.
     """
 
     def window_keys(bits: Column) -> Column:
@@ -62,9 +63,14 @@ def _repeat_words(words: Column) -> Column:
         return _let(F.sort_array(keys), lambda ordered: twins(ordered, bits))
 
     def twins(ordered: Column, bits: Column) -> Column:
-        apart = lambda x, y: F.call_function("shiftright", x.bitwiseXOR(y), bits)
-        same = F.filter(ordered, lambda x, j: (apart(F.get(ordered, j - 1), x) == 0) | (apart(F.get(ordered, j + 1), x) == 0))
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        word = lambda x, k: F.get(words, x.bitwiseAND(mask).cast("int") + k)
+
+        def equal(x: Column, y: Column) -> Column:
+            alike = F.call_function("shiftright", x.bitwiseXOR(y), bits) == 0
+            return alike & (word(x, 0) == word(y, 0)) & (word(x, 1) == word(y, 1)) & (word(x, 2) == word(y, 2))
+
+        same = F.filter(ordered, lambda x, j: equal(F.get(ordered, j - 1), x) | equal(F.get(ordered, j + 1), x))
         return _let(F.sort_array(F.transform(same, lambda x: x.bitwiseAND(mask))), covered)
 
     def covered(at: Column) -> Column:
@@ -120,7 +126,7 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
 
 
 def learn_rules(
-    stats: DataFrame, max_rules: int = 8, max_conditions: int = 3, min_precision: float = 0.9, min_rows: int = 10, steps: int = 40
+    stats: DataFrame, max_conditions: int = 3, min_precision: float = 0.9, min_rows: int = 10, steps: int = 40
 ) -> list[Rule]:
     """Rules that pick out ``bad`` rows, in the order in which they were found.
 
@@ -128,12 +134,13 @@ def learn_rules(
     that the growing rule still covers and over the bad ones among them, so that
     rare kinds can be singled out. A rule is taken if at least ``min_precision``
     of the rows that it covers in the pruning part are bad; else the next one
-    has to start with another feature or direction.
+    has to start with another feature or direction. Learning ends when no such
+    rule is left.
     """
     stats = stats.persist()
     rules: list[Rule] = []
     left, failed = stats, set()
-    while len(rules) < max_rules:
+    while True:
         grown = _grow(left.where("NOT prune"), steps, max_conditions, min_rows, failed)
         if not grown:
             break

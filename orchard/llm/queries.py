@@ -50,7 +50,7 @@ def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of all documents in sequences of 4096 tokens; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack(_table(spark, tables_dir, "documents"), path, end_id=2)
+    pieces = packing.pack(_table(spark, tables_dir, "documents"), path, end_id=2, max_segments=4096)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

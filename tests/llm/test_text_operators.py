@@ -105,8 +105,9 @@ def test_attention_tells_poor_from_plain(docs, labels, none):
     assert ((held.score >= 0.5) == (held.doc_id < 60)).all() and got.score.between(0, 1).all()
     assert quality_attention.kept_documents(docs, model).count() == (got.score >= 0.5).sum()
     assert quality_attention.score_documents(none, model).count() == 0
-    with pytest.raises(ValueError):
-        quality_attention.train(docs, sample_labels(labels.where("quality = 1"), "quality", 500))
+    for some in (docs, none):
+        constant = quality_attention.train(some, sample_labels(labels.where("quality = 1"), "quality", 500))
+        assert {r.score for r in quality_attention.score_documents(docs, constant).collect()} == {0.5}
 
 
 def test_attention_gradients_match_differences():
@@ -137,8 +138,8 @@ def test_language(spark, none):
     unseen = got[(got.doc_id >= 80) & (got.doc_id < 120)]
     assert (unseen.lang_pred == np.where(unseen.doc_id % 2, "aa", "bb")).all()
     assert (got[got.doc_id >= 200].lang_pred == "und").all() and (got[got.doc_id >= 200].score == 0).all()
-    with pytest.raises(ValueError):
-        language.train(none)
+    unlearned = language.identify(table, language.train(none)).collect()
+    assert {(r.lang_pred, r.score, r.accepted) for r in unlearned} == {("und", 0.0, False)} and len(unlearned) == len(rows)
 
 
 def fingerprint(text: str | None) -> int:
@@ -347,6 +348,7 @@ def test_archives(spark, scratch_dir):
         with open(f"{scratch_dir}/arc/{version}.arc", "wb") as f:
             f.write(arc(version, some))
     records = archives.read_arc(spark, f"{scratch_dir}/arc")
+    assert records.select("record_id").distinct().count() == len(bodies)
     archives.write_warc(records, f"{scratch_dir}/warc", order=records["uri"])
     got = {r.uri: r for r in archives.read_warc(spark, f"{scratch_dir}/warc").collect()}
     assert set(got) == set(bodies)
@@ -360,3 +362,26 @@ def test_archives(spark, scratch_dir):
             assert bytes(got[uri].payload) == payload and got[uri].type == ("response" if body else "resource")
     with pytest.raises(ValueError):
         list(archives.parse_arc(arc(1, half)[:-9]))
+
+
+def test_copies_of_an_archived_page(spark, scratch_dir):
+    """Two equal records and a third page with their payload: one response, two revisits."""
+    http = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n"
+    os.makedirs(f"{scratch_dir}/arc")
+    with open(f"{scratch_dir}/arc/1.arc", "wb") as f:
+        f.write(arc(1, [("http://a/1", http + b"same"), ("http://a/1", http + b"same"), ("http://a/2", http + b"same")]))
+    records = archives.read_arc(spark, f"{scratch_dir}/arc")
+    archives.write_warc(records, f"{scratch_dir}/warc", order=records["uri"])
+    got = archives.read_warc(spark, f"{scratch_dir}/warc").collect()
+    first = [r for r in got if r.type == "response"]
+    assert len(got) == 3 and [r.uri for r in first] == ["http://a/1"]
+    assert {r.refers_to for r in got if r.type == "revisit"} == {first[0].record_id}
+
+
+def test_no_false_repeats_when_hashes_are_short(spark, monkeypatch):
+    """With all hashes equal, only the words themselves can tell windows apart."""
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *words: F.lit(1).cast("long"))
+    table = spark.createDataFrame([("a b c d e f g h",), ("a b c d a b c",)], "text string")
+    assert [r.n_repeat_words for r in quality_rules.text_statistics(table).collect()][0] == 0
