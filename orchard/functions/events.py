@@ -56,7 +56,7 @@ def _parse(text: Column) -> Column:
 
 def _raw_fields(v: Column, text: Column) -> Column:
     """Whether the line is one JSON object, and each field as a variant (null when absent)."""
-    alone = F.try_variant_get(v, "$[1]", "string") == _END
+    alone = (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
     shape_ok = alone & text.rlike(_SHAPE) & F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
     return F.struct(
         F.coalesce(shape_ok, F.lit(False)).alias("_shape"),

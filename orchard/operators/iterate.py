@@ -20,6 +20,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 
 def iterate_until(
@@ -41,7 +42,6 @@ def iterate_until(
     """
     frontier = seeds.withColumn("rounds", F.lit(0).cast("int"))
     spark = seeds.sparkSession
-    wrote = False
     for r in count(1) if max_rounds is None else range(1, max_rounds + 1):
         stepped = step(frontier).withColumn("rounds", F.col("rounds") + 1).persist()
         reached = done(stepped)
@@ -50,7 +50,6 @@ def iterate_until(
         finished.withColumn("round_no", F.lit(r)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("round_no").parquet(out_path)
-        wrote = True
         frontier = stepped.where(~leaving)
         if r % checkpoint_every == 0:
             frontier = frontier.checkpoint(eager=True)
@@ -62,6 +61,6 @@ def iterate_until(
         frontier.withColumn("reached", F.lit(False)).withColumn("round_no", F.lit(max_rounds + 1)).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("round_no").parquet(out_path)
-    if not wrote:
-        return seeds.limit(0)
-    return spark.read.parquet(out_path).drop("round_no")
+    schema = StructType([*frontier.schema, StructField("reached", BooleanType()), StructField("round_no", IntegerType())])
+    # Rounds in which no row leaves write no file.
+    return spark.read.schema(schema).parquet(out_path).drop("round_no")

@@ -21,8 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,17 +73,31 @@ def run_hourly_recompute(
     checkpoint: str,
     max_files_per_trigger: int | None = 1,
     trigger: dict | None = None,
+    summary: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Keep ``base/out`` equal to ``compute`` over all rows of ``feeds`` received so far.
 
     ``affected(fresh)`` maps each feed's newly stored rows to a frame of
     ``out_hour`` values the batch can change; ``compute(stores, hours)``
     returns the output rows of those hours (with an ``out_hour`` column),
-    reading the hour-partitioned stores (``ts_hour`` column) it needs.
+    reading the hour-partitioned stores (``ts_hour`` column) it needs. What
+    ``summary`` makes of these rows, ``out_hour`` included, is kept in
+    ``base/summary``.
     """
     streams = {name: stream_table(spark, tables_dir, name, max_files_per_trigger) for name in feeds}
     tagged = tagged_union(streams)
-    out_path = f"{base}/out"
+    nothing = {name: spark.createDataFrame([], sinks.stored(SCHEMAS[name])).drop(sinks.RUN_COL, sinks.BATCH_COL) for name in feeds}
+    empty = compute(nothing, [0]).limit(0)
+    # Empty files that carry the schemas, so that tables without rows can be read.
+    empty.coalesce(1).write.mode("overwrite").parquet(f"{base}/schema/out")
+    if summary:
+        summary(empty).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{base}/schema/summary")
+
+    def replace(rows: DataFrame, name: str) -> None:
+        # One file per span, or several if it is busy, instead of one per span and task.
+        rows.hint("rebalance", F.col(OUT_HOUR)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            OUT_HOUR
+        ).parquet(f"{base}/{name}")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -97,25 +110,25 @@ def run_hourly_recompute(
         hours = sorted(r[0] for r in affected(fresh).select(OUT_HOUR).distinct().collect() if r[0] is not None)
         if not hours:
             return
-        stores = {name: session.read.parquet(f"{base}/store/{name}").drop(sinks.RUN_COL, sinks.BATCH_COL) for name in feeds}
-        # One file per hour instead of one per hour and task.
-        result = compute(stores, hours).repartition(OUT_HOUR)
-        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(OUT_HOUR).parquet(
-            out_path
-        )
-        # An empty file carrying the output schema, so an output with no rows yet still reads.
-        result.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{base}/schema")
+        stores = {
+            name: sinks.read_written(session, f"{base}/store/{name}", sinks.stored(SCHEMAS[name])).drop(sinks.RUN_COL, sinks.BATCH_COL)
+            for name in feeds
+        }
+        replace(compute(stores, hours), "out")
+        if summary:
+            replace(summary(_written(session, base, "out").where(F.col(OUT_HOUR).isin(hours))), "summary")
 
     writer = tagged.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _written(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return sinks.read_written(spark, f"{base}/{name}", spark.read.parquet(f"{base}/schema/{name}").schema)
+
+
 def read_output(spark: SparkSession, base: str) -> DataFrame:
     """The recomputed output table without its partition column (empty before any row)."""
-    try:
-        return spark.read.parquet(f"{base}/out").drop(OUT_HOUR)
-    except AnalysisException:
-        return spark.read.parquet(f"{base}/schema").drop(OUT_HOUR)
+    return _written(spark, base, "out").drop(OUT_HOUR)
 
 
 def _in_hours(df: DataFrame, hours: list[int], shift: int = 0) -> DataFrame:
@@ -307,11 +320,16 @@ def _category_kept(df: DataFrame) -> Column:
     return F.col("category").isNotNull()
 
 
-def _running_qty(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
-    out = _running_from(stores, hours, _qty_kept, {"running_qty": F.col("qty").cast("long")})
+def _qty_within_spans(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
+    sales = _in_hours(stores["goods_sales"].where(_qty_kept(stores["goods_sales"])), hours).withColumn(OUT_HOUR, hour_of("ts"))
+    out = ordered.running_sums(sales, ["category", OUT_HOUR], ["ts", "sale_id"], {"running_qty": F.col("qty").cast("long")}, keys_present=True)
     return out.select("sale_id", "category", "ts", "qty", "running_qty", OUT_HOUR)
 
 
+def _span_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(OUT_HOUR, "category").agg(F.sum("qty").cast("long").alias("total"))
+
+
 def _reduced_count(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
     out = _running_from(stores, hours, _category_kept, {"reduced_count": F.lit(1).cast("long")})
     return out.select("sale_id", "category", "reduced_count", OUT_HOUR)
@@ -338,13 +356,26 @@ def run_item_running_sum(
     spark: SparkSession, tables_dir: str, base: str, checkpoint: str,
     max_files_per_trigger: int | None = 1, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Per category running quantity after every sale, kept exact as late sales arrive."""
+    """Per category running quantity after every sale, kept exact as late sales arrive.
+
+    Stored totals begin anew in each six-hour span, next to one total per span
+    and category, so a late sale rewrites its own span only.
+    :func:`read_running_sums` adds what earlier spans contribute.
+    """
     return run_hourly_recompute(
-        spark, tables_dir, ["goods_sales"], _affected_sales(_qty_kept), _running_qty,
-        base, checkpoint, max_files_per_trigger, trigger,
+        spark, tables_dir, ["goods_sales"], _affected_sales(_qty_kept), _qty_within_spans,
+        base, checkpoint, max_files_per_trigger, trigger, _span_totals,
     )
 
 
+def read_running_sums(spark: SparkSession, base: str) -> DataFrame:
+    """The table that :func:`run_item_running_sum` keeps: ``sale_id, category, ts, qty, running_qty``."""
+    earlier = Window.partitionBy("category").orderBy(OUT_HOUR).rowsBetween(Window.unboundedPreceding, -1)
+    carries = _written(spark, base, "summary").select(OUT_HOUR, "category", F.sum("total").over(earlier).alias("_carry"))
+    rows = _written(spark, base, "out").join(carries, [OUT_HOUR, "category"], "left")
+    return rows.select("sale_id", "category", "ts", "qty", (F.col("running_qty") + F.coalesce("_carry", F.lit(0))).alias("running_qty"))
+
+
 def run_keyed_running_reduce(
     spark: SparkSession, tables_dir: str, base: str, checkpoint: str,
     max_files_per_trigger: int | None = 1, trigger: dict | None = None,

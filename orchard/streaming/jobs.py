@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from orchard.functions import money, times
 from orchard.operators import joins, nesting
@@ -36,6 +37,15 @@ from orchard.streaming.sources import EARLIEST, raw_records, stream_table
 DEFAULT_TRIGGER = {"availableNow": True}
 FILES_PER_BATCH = 1_000
 
+#: Columns of the tables that the jobs below keep.
+CATEGORY_TOTALS = "day date, category string, revenue decimal(38,2), qty_sum long, sales long, last_ts timestamp"
+DAY_TOTALS = "day date, category string, total_price decimal(28,2), sales long"
+LATEST_VIOLATIONS = "user_name string, v struct<change_seq: long, ts: timestamp, coins: int, coin_limit: int>, violations long"
+TICKS = "rate_seq long, feed string, from_ccy string, to_ccy string, rate decimal(10,2), ts timestamp"
+RAW_LINES = "line_id long, shard string, value string, arrival_ts timestamp"
+WALL_TOTALS = "day_start timestamp, category string, total decimal(28,2)"
+WALL_BOARD = "batch_id long, refreshed_at timestamp, day_start timestamp, rank int, category string, category_total decimal(28,2), grand_total decimal(28,2)"
+
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
@@ -74,7 +84,7 @@ def run_dedup_upsert(
 def _dedup_query(spark: SparkSession, tables_dir: str, name: str, key: str) -> DataFrame:
     base = run_dir(spark, f"{name}_dedup")
     finish(run_dedup_upsert(spark, tables_dir, name, key, f"{base}/table", f"{base}/checkpoint", None))
-    return sinks.read_table(spark, f"{base}/table").select(*SCHEMAS[name].fieldNames())
+    return sinks.read_written(spark, f"{base}/table", sinks.stored(SCHEMAS[name])).select(*SCHEMAS[name].fieldNames())
 
 
 def sales_dedup_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +167,7 @@ def category_day_totals_upsert_query(spark: SparkSession, tables_dir: str) -> Da
     """The per-day, per-category totals table after the whole sales stream."""
     base = run_dir(spark, "category_day_totals")
     finish(run_category_day_totals(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", None))
-    return sinks.read_latest(spark, f"{base}/table", ["day", "category"]).select(
+    return sinks.read_latest(spark, f"{base}/table", ["day", "category"], CATEGORY_TOTALS).select(
         "day", "category", "revenue", "qty_sum", "sales", "last_ts"
     )
 
@@ -195,7 +205,7 @@ def resumable_day_totals_query(spark: SparkSession, tables_dir: str) -> DataFram
     """The restartable day totals after the whole sales stream."""
     base = run_dir(spark, "resumable_day_totals")
     finish(run_resumable_day_totals(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", None))
-    return sinks.read_latest(spark, f"{base}/table", ["day", "category"]).select(
+    return sinks.read_latest(spark, f"{base}/table", ["day", "category"], DAY_TOTALS).select(
         "day", "category", "total_price", "sales"
     )
 
@@ -216,7 +226,7 @@ def latest_violation_upsert_query(spark: SparkSession, tables_dir: str) -> DataF
     """The latest-violation table after the whole coin stream."""
     base = run_dir(spark, "latest_violation")
     finish(run_latest_violation(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", None))
-    return sinks.read_latest(spark, f"{base}/table", ["user_name"]).select(
+    return sinks.read_latest(spark, f"{base}/table", ["user_name"], LATEST_VIOLATIONS).select(
         "user_name", "v.change_seq", "v.ts", "v.coins", "v.coin_limit", "violations"
     )
 
@@ -237,7 +247,7 @@ def typed_stream_source_query(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every stored order record, as the typed order stream delivered it."""
     base = run_dir(spark, "typed_stream_source")
     finish(run_typed_stream_source(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", FILES_PER_BATCH))
-    return spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{base}/table")
+    return sinks.read_written(spark, f"{base}/table", SCHEMAS["shop_orders"])
 
 
 def keep_tick(tick: dict) -> dict:
@@ -261,7 +271,7 @@ def custom_sink_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rate ticks the per-record callback received over the whole stream."""
     base = run_dir(spark, "custom_sink")
     finish(run_custom_sink(spark, tables_dir, keep_tick, f"{base}/received", f"{base}/checkpoint", None))
-    return spark.read.parquet(f"{base}/received").select("rate_seq", "feed", "from_ccy", "to_ccy", "rate", "ts")
+    return sinks.read_written(spark, f"{base}/received", TICKS)
 
 
 def run_labelled_min_max(
@@ -291,8 +301,9 @@ def run_labelled_min_max(
 def labelled_sink_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sliding minima and maxima written with one output location per label, read back."""
     base = run_dir(spark, "labelled_sink")
-    sinks.write_labelled(sales_windows.labelled_sink(spark, tables_dir), f"{base}/out", "label")
-    out = spark.read.parquet(f"{base}/out")
+    found = sales_windows.labelled_sink(spark, tables_dir)
+    sinks.write_labelled(found, f"{base}/out", "label")
+    out = sinks.read_written(spark, f"{base}/out", found.schema)
     return out.select("label", "window_start", "category", F.col("value").cast("int").alias("value"))
 
 
@@ -309,7 +320,7 @@ def raw_record_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines arriving from 2026-11-10 00:00 UTC on, as the ingest job stores them."""
     base = run_dir(spark, "raw_record_ingest")
     finish(run_raw_record_ingest(spark, tables_dir, app_events.INGEST_START, f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table").select("line_id", "shard", "value", "arrival_ts")
+    return sinks.read_written(spark, f"{base}/table", RAW_LINES)
 
 
 def run_app_event_ingest(
@@ -345,7 +356,9 @@ def app_event_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
             spark, tables_dir, EARLIEST, f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint"
         )
     )
-    return sinks.read_table(spark, f"{base}/events").select("line_id", "arrival_ts", *app_events.FIELD_NAMES)
+    fields = app_events.decode_json_events(spark, tables_dir).select(*app_events.FIELD_NAMES).schema
+    lines = SCHEMAS["app_event_lines"]
+    return sinks.read_written(spark, f"{base}/events", StructType([lines["line_id"], lines["arrival_ts"], *fields]))
 
 
 # ------------------------------------------------------------- live joins
@@ -570,7 +583,7 @@ def run_wall_clock_leaderboard(
         changed = batch.select(F.col("w.start").alias("day_start"), "category", "total")
         sinks.write_changed(changed, batch_id, totals_path)
         days = changed.select("day_start").distinct()
-        current = sinks.read_latest(batch.sparkSession, totals_path, ["day_start", "category"]).join(
+        current = sinks.read_latest(batch.sparkSession, totals_path, ["day_start", "category"], WALL_TOTALS).join(
             days, "day_start", "left_semi"
         )
 
@@ -595,9 +608,7 @@ def leaderboard_wall_clock_refresh_query(spark: SparkSession, tables_dir: str) -
     """The refreshes of the processing-time leaderboard after the sales stream has been read."""
     base = run_dir(spark, "wall_clock_leaderboard")
     finish(run_wall_clock_leaderboard(spark, tables_dir, base, f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/board").select(
-        "batch_id", "refreshed_at", "day_start", "rank", "category", "category_total", "grand_total"
-    )
+    return sinks.read_written(spark, f"{base}/board", WALL_BOARD)
 
 
 # ------------------------------------------------ keyed-state window maximum

@@ -12,9 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orchard.plans import coins, sales_windows
+from orchard.plans import coins, orders, rates, sales_windows
 from orchard.session import run_dir
-from orchard.streaming import appends, incremental, jobs
+from orchard.streaming import appends, incremental, jobs, sinks
 
 FILES_PER_BATCH = jobs.FILES_PER_BATCH
 
@@ -25,10 +25,11 @@ def _recomputed(spark: SparkSession, tables_dir: str, run: Callable[..., Streami
     return incremental.read_output(spark, base)
 
 
-def _appended(spark: SparkSession, tables_dir: str, run: Callable[..., StreamingQuery]) -> DataFrame:
+def _appended(spark: SparkSession, tables_dir: str, run: Callable[..., StreamingQuery], batch_form: Callable[..., DataFrame]) -> DataFrame:
+    """The job's output table, which has the columns of the same query over stored tables."""
     base = run_dir(spark, run.__name__)
     jobs.finish(run(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", max_files_per_trigger=FILES_PER_BATCH))
-    return spark.read.parquet(f"{base}/table")
+    return sinks.read_written(spark, f"{base}/table", batch_form(spark, tables_dir).schema)
 
 
 def day_sales_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +41,9 @@ def day_sales_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running quantity of each category after every sale."""
-    return _recomputed(spark, tables_dir, incremental.run_item_running_sum)
+    base = run_dir(spark, "item_running_sum")
+    jobs.finish(incremental.run_item_running_sum(spark, tables_dir, base, f"{base}/checkpoint", FILES_PER_BATCH))
+    return incremental.read_running_sums(spark, base)
 
 
 def order_conversion_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,17 +73,17 @@ def coin_violation_alerts_ttl(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def order_sql_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that an SQL statement over the stream's view lets through."""
-    return _appended(spark, tables_dir, appends.run_order_sql_filter)
+    return _appended(spark, tables_dir, appends.run_order_sql_filter, orders.order_sql_filter)
 
 
 def rate_feed_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three feeds into yuan, merged into one labelled output."""
-    return _appended(spark, tables_dir, appends.run_rate_feed_union).select("label", "rate_seq", "feed", "from_ccy", "to_ccy", "rate", "ts")
+    return _appended(spark, tables_dir, appends.run_rate_feed_union, rates.rate_feed_union)
 
 
 def record_route_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order and rate records, each written to the output of its route."""
-    return _appended(spark, tables_dir, appends.run_record_route_split).select("route", "source", "src_id", "record_text")
+    return _appended(spark, tables_dir, appends.run_record_route_split, orders.record_route_split)
 
 
 def sliding_window_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COL = "batch_id"
 RUN_COL = "run_id"
@@ -57,11 +58,26 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table that a job writes to ``path``, with its declared schema; empty before the first row."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if not _is_missing(e):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 #: Stores are partitioned by the start of six-hour spans of event time: few enough for small feeds to write quickly.
 HOUR_COL = "ts_hour"
 SPAN_SECONDS = 6 * 3600
 
 
+def stored(schema: StructType) -> StructType:
+    """Schema of a store of such rows, as :func:`insert_new_keys` writes it with a time column."""
+    return StructType([*schema, StructField(HOUR_COL, LongType()), StructField(RUN_COL, StringType()), StructField(BATCH_COL, LongType())])
+
+
 def insert_new_keys(
     batch: DataFrame,
     batch_id: int,
@@ -81,8 +97,9 @@ def insert_new_keys(
     With ``time_col`` (an event time that copies share) the table is also
     partitioned by the six-hour span of that time, and a batch is only compared
     with the spans it touches: partition pruning keeps the anti join to recent
-    data instead of the whole table, and rows are shuffled by hour before
-    the write so each hour gets one file per batch rather than one per task.
+    data instead of the whole table, and rows are shuffled by span before
+    the write so each span gets one file per batch, or several if it is busy,
+    rather than one per task.
     With ``return_fresh`` the rows this batch inserted are returned.
     """
     spark = batch.sparkSession
@@ -104,11 +121,11 @@ def insert_new_keys(
             fresh = fresh.join(seen.select(key), key, "left_anti")
     out = fresh.withColumn(RUN_COL, F.lit(run)).withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
     if time_col is not None:
-        out = out.repartition(HOUR_COL)
+        out = out.hint("rebalance", F.col(HOUR_COL))
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
     if not return_fresh:
         return None
-    return spark.read.parquet(path).where(attempt).drop(RUN_COL, BATCH_COL)
+    return read_written(spark, path, out.schema).where(attempt).drop(RUN_COL, BATCH_COL)
 
 
 def write_changed(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -116,15 +133,15 @@ def write_changed(batch: DataFrame, batch_id: int, path: str) -> None:
     _write_batch(batch, batch_id, path)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The upserted table: for each key, the row from the highest batch id."""
-    df = spark.read.parquet(path)
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+    """The upserted table: for each key, the row from the highest batch id. With its ``schema`` it may have no rows yet."""
+    df = read_written(spark, path, f"{schema}, {BATCH_COL} long") if schema else spark.read.parquet(path)
     newest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
     return df.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn", BATCH_COL)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """An insert-only table written by :func:`insert_new_keys` or :func:`append_batch`."""
+    """An insert-only table written by :func:`insert_new_keys` or :func:`append_batch`, once it has rows."""
     return spark.read.parquet(path).drop(RUN_COL, BATCH_COL, HOUR_COL)
 
 

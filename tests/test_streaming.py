@@ -308,7 +308,7 @@ def test_recomputed_running_sum_survives_restart_and_late_rows(spark, tmp_path,
     _run(incremental.run_item_running_sum(spark, src, base, ck))
     release(held)
     _run(incremental.run_item_running_sum(spark, src, base, ck))
-    assert_same_rows(incremental.read_output(spark, base), ITEM_RUNNING_SUM_SQL, tables_dir(SF))
+    assert_same_rows(incremental.read_running_sums(spark, base), ITEM_RUNNING_SUM_SQL, tables_dir(SF))
 
 
 @pytest.mark.parametrize(
