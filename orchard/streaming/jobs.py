@@ -402,13 +402,6 @@ def run_interval_join_with_late_drop(
     return _start(pairs.writeStream.format("parquet").option("path", target), checkpoint, trigger)
 
 
-def interval_join_with_late_drop_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live interval join's output after the whole order and rate streams."""
-    base = run_dir(spark, "interval_join_late_drop")
-    finish(run_interval_join_with_late_drop(spark, tables_dir, f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table")
-
-
 # ------------------------------------------------------- streaming leaderboard
 
 
