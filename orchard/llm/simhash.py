@@ -58,8 +58,9 @@ def fingerprints(column: pa.Array, width: int = 3) -> np.ndarray:
     held = np.flatnonzero(n)
     at = np.searchsorted(words.doc[begins], held)
     count = np.diff(np.append(at, len(begins)))
-    bits = np.unpackbits(h.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    votes = np.add.reduceat(bits, at, axis=0, dtype=np.int64)
+    # One byte of the hashes at a time: the sums need eight times the room of the bits.
+    columns = np.ascontiguousarray(h.astype(">u8").view(np.uint8).reshape(-1, 8).T)
+    votes = np.hstack([np.add.reduceat(np.unpackbits(c[:, None], axis=1), at, axis=0, dtype=np.int64) for c in columns])
     out[held] = np.packbits(2 * votes > count[:, None], axis=1).view(">u8").ravel()
     return out
 
