@@ -11,10 +11,11 @@ running day total at every tick, idle ticks included. Computed as:
 3. ``explode(sequence(tick, next_tick - 1 tick))`` fills idle ticks in
    parallel, row by row.
 
-Rankings per second (:func:`top_k_per_day`) work on one day's per-second
-totals at a time: after step 1 a day holds at most seconds-per-day rows per
-key whatever the data volume, and ranking it in one vectorized pass avoids
-sorting the filled (second x key) rows twice through a shuffle.
+Rankings per second (:func:`top_k_per_day`) work on one hour's totals at a
+time. Each key's running total is carried into every hour in which it still
+holds, so an hour needs no other hour, and holds at most 3,600 rows per key
+whatever the data volume. Ranking it in one vectorized pass avoids sorting the
+filled (second x key) rows twice through a shuffle.
 """
 
 from __future__ import annotations
@@ -82,21 +83,20 @@ def fill_ticks(totals: DataFrame, tick_seconds: int = 1) -> DataFrame:
     return exploded.withColumn("tick_start", F.timestamp_seconds("_tick_s")).drop("next_tick", "_tick_s")
 
 
+SECONDS_PER_HOUR = 3_600
 _RANKED_SCHEMA = "day date, tick_s long, rank int, key string, total_cents long, grand_cents long"
 
 
-def _rank_one_day(k: int, day_seconds: int):
+def _rank_one_hour(k: int):
     import numpy as np
     import pandas as pd
 
     def rank(pdf: pd.DataFrame) -> pd.DataFrame:
         day = pdf["day"].iloc[0]
-        start = int(pd.Timestamp(day).value // 1_000_000_000)
-        end = start + day_seconds
         keys = np.array(sorted(pdf["key"].unique()))
         col = np.searchsorted(keys, pdf["key"].to_numpy())
         first = int(pdf["tick_s"].min())
-        n = end - first
+        n = SECONDS_PER_HOUR - first % SECONDS_PER_HOUR
         row = pdf["tick_s"].to_numpy().astype(np.int64) - first
         cents = np.zeros((n, len(keys)), dtype=np.int64)
         changed = np.zeros((n, len(keys)), dtype=bool)
@@ -130,25 +130,27 @@ def _rank_one_day(k: int, day_seconds: int):
     return rank
 
 
-def top_k_per_day(totals: DataFrame, key: str, k: int, day_seconds: int = 86_400) -> DataFrame:
+def top_k_per_day(totals: DataFrame, key: str, k: int) -> DataFrame:
     """Top ``k`` keys at every second of each day, with the day's grand total.
 
     ``totals`` is the output of :func:`day_tick_totals` (running totals at the
-    seconds with data). One group per day holds at most seconds-per-day rows
-    per key whatever the input volume; within it the totals are
-    forward-filled over the seconds, ranked (total descending, key
-    ascending) and summed in exact integer cents with numpy. Seconds run from
-    the day's first second with data to its last second.
+    seconds with data). Within each hour the totals, those carried in
+    included, are forward-filled over the seconds, ranked (total descending,
+    key ascending) and summed in exact integer cents with numpy. Seconds run
+    from the day's first second with data to its last second.
 
     Returns ``day, tick_start, rank, <key>, total_cents, grand_cents``.
     """
+    first, last = F.unix_seconds("tick_start"), F.unix_seconds("next_tick") - 1
+    hours = F.sequence(first - F.pmod(first, F.lit(SECONDS_PER_HOUR)), last, F.lit(SECONDS_PER_HOUR).cast("long"))
     src = totals.select(
         "day",
-        F.unix_seconds("tick_start").alias("tick_s"),
+        F.explode(hours).alias("hour_s"),
+        first.alias("first_s"),
         F.col(key).cast("string").alias("key"),
         (F.col("day_total") * F.lit(100)).cast("long").alias("cents"),
-    )
-    ranked = src.groupBy("day").applyInPandas(_rank_one_day(k, day_seconds), _RANKED_SCHEMA)
+    ).select("day", "hour_s", F.greatest("first_s", "hour_s").alias("tick_s"), "key", "cents")
+    ranked = src.groupBy("day", "hour_s").applyInPandas(_rank_one_hour(k), _RANKED_SCHEMA)
     return ranked.select(
         "day",
         F.timestamp_seconds("tick_s").alias("tick_start"),

@@ -5,9 +5,10 @@ and the latest-violation table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orchard.functions import times
 from orchard.operators.alerts import is_violation, violation_alerts
 from orchard.operators.ordered import running_sums
 from orchard.operators.windows import keyed_count_windows
@@ -63,6 +64,24 @@ def coin_violation_alerts_ttl(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def player_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For the players first seen on each UTC day, how many were active again one, two or more days later.
+
+    Any report makes its player active on the day of its event time. Each
+    player's days are gathered in one array, which never holds more entries
+    than there are days.
+    """
+    seen = raw(spark, tables_dir, "coin_changes").where(F.col("user_name").isNotNull() & F.col("ts").isNotNull())
+    players = seen.groupBy("user_name").agg(F.collect_set(times.utc_date("ts")).alias("days"))
+    active = players.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("active_players"))
+    # All of a group are active on its first day, and never more of them later.
+    group = F.max("active_players").over(Window.partitionBy("first_day"))
+    return counts.withColumn("new_players", group).select(
+        "first_day", "days_later", "new_players", "active_players", (F.col("active_players") / F.col("new_players")).alias("share")
+    )
+
+
 def coin_violation_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of a player that follow each other within 3 s, gathered into one case for review.
 
@@ -172,3 +191,12 @@ SELECT user_name, arg_max(change_seq, (epoch_us(ts), change_seq)) AS change_seq,
        arg_max(coin_limit, (epoch_us(ts), change_seq)) AS coin_limit, count(*) AS violations
 FROM v GROUP BY user_name
 """
+
+PLAYER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_name, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM coin_changes WHERE user_name IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT user_name, min(day) AS first_day FROM a GROUP BY 1),
+n AS (SELECT first_day, count(*) AS new_players FROM f GROUP BY 1)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, new_players, count(*) AS active_players,
+       CAST(count(*) AS DOUBLE) / new_players AS share
+FROM a JOIN f USING (user_name) JOIN n USING (first_day) GROUP BY first_day, day, new_players
+"""

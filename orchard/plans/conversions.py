@@ -9,12 +9,13 @@ de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions import money, times
 from orchard.operators import joins, nesting
 from orchard.operators.dedup import distinct_copies
+from orchard.operators.ordered import running_max_before
 from orchard.plans.inputs import distinct_records, raw
 
 WINDOW_S = 10
@@ -141,6 +142,44 @@ def daily_usd_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_usd_totals(usd_orders(spark, tables_dir))
 
 
+def with_rate_in_force(rows: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Add the ``rate`` of the last tick at or before each row's ``ts``, however old; null before the first tick.
+
+    Rows and ticks pass through one running maximum in order of time, which
+    works in buckets of a minute, so neither side is matched with all of the other.
+    """
+    tick = ticks.select("ts", F.struct("ts", "rate_seq", "rate").alias("_tick"))
+    both = tick.unionByName(rows, allowMissingColumns=True).withColumn("_asks", F.col("_tick").isNull())
+    seen = running_max_before(both, ["ts", "_asks"], "_tick", "_latest", bucket_seconds=60)
+    return seen.where("_asks").withColumn("rate", F.col("_latest.rate")).drop("_tick", "_asks", "_latest")
+
+
+def daily_exchange_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, the yuan orders in US dollars when placed and at the day's close, and the gain between.
+
+    Orders placed before there was any rate are counted, but enter no sum.
+    """
+    ticks = usable_rates(spark, tables_dir).where((F.col("from_ccy") == "CNY") & (F.col("to_ccy") == "USD"))
+    orders = orders_with_totals(spark, tables_dir).where(F.col("currency") == "CNY").select("ts", "total_amt")
+    valued = with_rate_in_force(orders, ticks).withColumn("day", times.utc_date("ts"))
+    last_moment = F.timestamp_micros(F.unix_micros(times.date_start(F.date_add("day", 1))) - 1)
+    days = orders.select(times.utc_date("ts").alias("day")).distinct().withColumn("ts", last_moment)
+    closing = with_rate_in_force(days, ticks).select("day", F.col("rate").alias("closing_rate"))
+
+    def total(rate: str) -> Column:
+        usd = F.when(F.col("rate").isNotNull(), money.convert("total_amt", rate))
+        return F.coalesce(F.sum(usd), F.lit(0)).cast("decimal(38,2)")
+
+    sums = valued.join(closing, "day").groupBy("day", "closing_rate").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("rate").isNull()).alias("unvalued_orders"),
+        total("rate").alias("usd_when_placed"),
+        total("closing_rate").alias("usd_at_close"),
+    )
+    gain = (F.col("usd_at_close") - F.col("usd_when_placed")).cast("decimal(38,2)")
+    return sums.select("day", "orders", "unvalued_orders", "closing_rate", "usd_when_placed", "usd_at_close", gain.alias("gain"))
+
+
 def convert_sale_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each yuan sale's amount in dollars at the last CNY-to-USD rate of its 10-second window.
 
@@ -249,6 +288,24 @@ FROM j WHERE currency = 'CNY' GROUP BY 1
 """
 )
 
+DAILY_EXCHANGE_GAIN_SQL = f"""
+WITH {_ORDERS},
+t AS (SELECT ts, arg_max(rate, rate_seq) AS rate FROM r WHERE from_ccy = 'CNY' AND to_ccy = 'USD' GROUP BY ts),
+p AS (
+    SELECT CAST(o.ts AT TIME ZONE 'UTC' AS DATE) AS day, total_amt, t.rate
+    FROM o ASOF LEFT JOIN t ON o.ts >= t.ts WHERE o.currency = 'CNY'
+),
+d AS (SELECT DISTINCT day, CAST(day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' AS day_end FROM p),
+c AS (SELECT d.day, t.rate AS closing_rate FROM d ASOF LEFT JOIN t ON d.day_end > t.ts),
+s AS (
+    SELECT day, closing_rate, count(*) AS orders, count(*) FILTER (WHERE rate IS NULL) AS unvalued_orders,
+           CAST(coalesce(sum({_convert_sql('total_amt', 'rate')}) FILTER (WHERE rate IS NOT NULL), 0) AS DECIMAL(38,2)) AS usd_when_placed,
+           CAST(coalesce(sum({_convert_sql('total_amt', 'closing_rate')}) FILTER (WHERE rate IS NOT NULL), 0) AS DECIMAL(38,2)) AS usd_at_close
+    FROM p JOIN c USING (day) GROUP BY day, closing_rate
+)
+SELECT *, CAST(usd_at_close - usd_when_placed AS DECIMAL(38,2)) AS gain FROM s
+"""
+
 CONVERT_SALE_AMOUNTS_SQL = f"""
 WITH s AS (
     SELECT DISTINCT sale_id, ts, CAST(unit_price * qty AS DECIMAL(29,2)) AS amount FROM goods_sales

@@ -4,16 +4,17 @@ totals, changelogs and late-arrival reports.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.functions import times
 from orchard.operators import ordered, rows
 from orchard.operators.iterate import iterate_until
 from orchard.operators.windows import window_bounds
-from orchard.plans.inputs import distinct_records, raw
+from orchard.plans.inputs import distinct_records, goods_types, raw
 from orchard.session import run_dir
 
 # Field order of a sale record, as the positional projection counts it.
@@ -29,6 +30,7 @@ FEEDBACK_LIMIT = 100
 # Tolerated disorder of the sales feed: a row more than this behind the
 # greatest event time already seen counts as late.
 LATE_BOUND_MS = 100
+GOODS_NO = r"\AGN[0-9]{10}\z"
 
 
 def checked_sales(sales: DataFrame, types: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def checked_sales(sales: DataFrame, types: DataFrame) -> DataFrame:
     code = F.translate(F.trim("category"), ascii_uppercase, ascii_lowercase)
     known = types.select(F.col("category").alias("_known"))
     checks = {
-        "goods_no": F.col("goods_no").rlike(r"\AGN[0-9]{10}\z"),
+        "goods_no": F.col("goods_no").rlike(GOODS_NO),
         "category": F.col("category").isNotNull(),
         "unit_price": F.col("unit_price") >= 0,
         "currency": F.col("currency").isin(*CURRENCIES),
@@ -82,6 +84,73 @@ def category_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mispriced_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales at less than half or more than twice the usual price of their product in their currency.
+
+    The usual price is the exact lower median. It is read off the counts of
+    the distinct prices, so a product with very many sales costs no more than
+    one with many prices, and only the few suspicious prices are joined back.
+    """
+    product = ["goods_no", "currency"]
+    sales = distinct_records(
+        spark,
+        tables_dir,
+        "goods_sales",
+        ["sale_id", "ts", "goods_no", "currency", "unit_price"],
+        (F.col("unit_price") >= 0) & F.col("currency").isNotNull() & F.col("goods_no").rlike(GOODS_NO),
+    )
+    prices = sales.groupBy(*product, "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    every = Window.partitionBy(*product)
+    up_to = every.orderBy("unit_price").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = prices.withColumn("product_sales", F.sum("n").over(every)).withColumn("_up_to", F.sum("n").over(up_to))
+    usual = F.min(F.when(F.col("_up_to") * 2 >= F.col("product_sales"), F.col("unit_price"))).over(every)
+    wrong = (F.col("unit_price") * 2 < F.col("usual_price")) | (F.col("unit_price") > F.col("usual_price") * 2)
+    suspicious = ranked.withColumn("usual_price", usual).where(wrong).select(*product, "unit_price", "usual_price", "product_sales")
+    return sales.join(suspicious, [*product, "unit_price"]).select(
+        "sale_id", "ts", *product, "unit_price", "usual_price", "product_sales"
+    )
+
+
+def forecast_demand(hourly: DataFrame, categories: DataFrame, day: date) -> DataFrame:
+    """``hour_start, category, forecast`` for each hour of ``day``, from sales that arrived before it.
+
+    A category is expected to sell what it sold the day before, spread over
+    the hours as all sales of the past week were. One category's sales in one
+    hour are few and vary by chance; these two sums vary far less.
+    """
+    known = hourly.where((F.col("arrival_day") < F.lit(day)) & F.col("day").between(F.lit(day - timedelta(7)), F.lit(day - timedelta(1))))
+    level = known.where(F.col("day") == F.lit(day - timedelta(1))).groupBy("category").agg(F.sum("qty").alias("level"))
+    of_day = F.hour(F.to_utc_timestamp("hour_start", F.current_timezone()))
+    by_hour = known.groupBy(of_day.alias("hour")).agg(F.sum("qty").alias("sold"))
+    share = by_hour.select("hour", (F.col("sold") / F.sum("sold").over(Window.partitionBy())).alias("share"))
+    grid = categories.select("category", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    start = F.timestamp_micros(F.unix_micros(times.date_start(F.lit(day))) + F.col("hour").cast("long") * times.MICROS_PER_HOUR)
+    return grid.join(level, "category", "left").join(share, "hour", "left").select(
+        start.alias("hour_start"), "category", F.coalesce(F.col("level") * F.col("share"), F.lit(0.0)).alias("forecast")
+    )
+
+
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's expected quantity per hour of the day after the last sale, and of the last day itself as a trial.
+
+    The sales are added up by hour and day of arrival once; that table has a
+    row per category and hour, and a few more for late sales.
+    """
+    types = goods_types(spark, tables_dir)
+    good = checked_sales(distinct_records(spark, tables_dir, "goods_sales"), types).where(F.size("faults") == 0)
+    folder = f"{run_dir(spark, 'hourly_demand')}/hours"
+    hourly = good.groupBy("category", times.utc_hour("ts").alias("hour_start"), times.utc_date("arrival_ts").alias("arrival_day")).agg(F.sum("qty").alias("qty"))
+    hourly.withColumn("day", times.utc_date("hour_start")).write.parquet(folder)
+    hourly = spark.read.schema("category string, hour_start timestamp, arrival_day date, qty long, day date").parquet(folder)
+    last = hourly.agg(F.max("day")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "hour_start timestamp, category string, actual long, forecast double")
+    both = forecast_demand(hourly, types, last).union(forecast_demand(hourly, types, last + timedelta(1)))
+    actual = hourly.groupBy("hour_start", "category").agg(F.sum("qty").alias("sold"))
+    known = F.when(F.col("hour_start") < times.date_start(F.lit(last + timedelta(1))), F.coalesce("sold", F.lit(0)))
+    return both.join(actual, ["hour_start", "category"], "left").select("hour_start", "category", known.cast("long").alias("actual"), "forecast")
+
+
 def goods_project_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions 0, 2 and 4 of each sale record: goods number, unit price, quantity."""
     return rows.project_positions(raw(spark, tables_dir, "goods_sales"), [0, 2, 4], SALE_RECORD_FIELDS)
@@ -278,6 +347,16 @@ SELECT to_timestamp(CAST((epoch_us(ts) // 3600000000) * 3600 AS DOUBLE)) AS hour
 FROM s GROUP BY ALL
 """
 
+MISPRICED_SALES_SQL = """
+WITH s AS (SELECT DISTINCT sale_id, ts, goods_no, currency, unit_price FROM goods_sales
+           WHERE unit_price >= 0 AND currency IS NOT NULL AND regexp_full_match(goods_no, 'GN[0-9]{10}')),
+r AS (SELECT *, row_number() OVER (PARTITION BY goods_no, currency ORDER BY unit_price) AS place,
+             count(*) OVER (PARTITION BY goods_no, currency) AS product_sales FROM s),
+u AS (SELECT goods_no, currency, product_sales, unit_price AS usual_price FROM r WHERE place = (product_sales + 1) // 2)
+SELECT sale_id, ts, goods_no, currency, unit_price, usual_price, product_sales
+FROM s JOIN u USING (goods_no, currency) WHERE unit_price * 2 < usual_price OR unit_price > usual_price * 2
+"""
+
 GOODS_PROJECT_POSITIONS_SQL = "SELECT goods_no, unit_price, qty FROM goods_sales"
 
 WORD_UPPER_MAP_SQL = "SELECT sale_id, upper(category) AS word_upper FROM goods_sales"

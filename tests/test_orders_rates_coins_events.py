@@ -25,6 +25,7 @@ CASES = [
     (conversions.window_cogroup, conversions.WINDOW_COGROUP_SQL),
     (conversions.order_usd_left_join, conversions.ORDER_USD_LEFT_JOIN_SQL),
     (conversions.daily_usd_order_revenue, conversions.DAILY_USD_ORDER_REVENUE_SQL),
+    (conversions.daily_exchange_gain, conversions.DAILY_EXCHANGE_GAIN_SQL),
     (conversions.convert_sale_amounts, conversions.CONVERT_SALE_AMOUNTS_SQL),
     (rates.rate_window_last, rates.RATE_WINDOW_LAST_SQL),
     (rates.rate_feed_union, rates.RATE_FEED_UNION_SQL),
@@ -36,6 +37,7 @@ CASES = [
     (coins.coin_daily_violations, coins.COIN_DAILY_VIOLATIONS_SQL),
     (coins.coin_violation_alerts, coins.COIN_VIOLATION_ALERTS_SQL),
     (coins.coin_violation_alerts_ttl, coins.COIN_VIOLATION_ALERTS_TTL_SQL),
+    (coins.player_retention, coins.PLAYER_RETENTION_SQL),
     (coins.coin_violation_cases, coins.COIN_VIOLATION_CASES_SQL),
     (coins.keyed_count_window, coins.KEYED_COUNT_WINDOW_SQL),
     (coins.latest_violation_upsert, coins.LATEST_VIOLATION_UPSERT_SQL),

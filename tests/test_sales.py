@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from orchard.plans import sales, sales_windows
-from tests.conftest import assert_same_rows, tables_dir
+from tests.conftest import assert_same_rows, duck_for, tables_dir
 
 CASES = [
     (sales.category_hourly_revenue, sales.CATEGORY_HOURLY_REVENUE_SQL),
+    (sales.mispriced_sales, sales.MISPRICED_SALES_SQL),
     (sales.goods_project_positions, sales.GOODS_PROJECT_POSITIONS_SQL),
     (sales.word_upper_map, sales.WORD_UPPER_MAP_SQL),
     (sales.word_flat_map, sales.WORD_FLAT_MAP_SQL),
@@ -37,3 +38,21 @@ CASES = [
 def test_matches_sql(spark, sf, query, sql):
     d = tables_dir(sf)
     assert assert_same_rows(query(spark, d), sql, d) > 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
+def test_forecast_beats_the_day_before(spark, sf):
+    d = tables_dir(sf)
+    found = sales.hourly_demand_forecast(spark, d).toPandas()
+    assert len(found) == 48 * 24 and not found.duplicated(["hour_start", "category"]).any()
+    assert (found["forecast"] >= 0).all()
+    trial = found[found["actual"].notna()]
+    assert len(trial) == 24 * 24
+    before = duck_for(d).execute(f"""
+        WITH s AS (SELECT * FROM ({sales.SALES_CLEAN_INGEST_SQL}) WHERE len(faults) = 0),
+        d AS (SELECT date_trunc('day', max(ts)) AS last FROM s)
+        SELECT epoch_us(date_trunc('hour', ts)) // 3600000000 % 24 AS hour, category, sum(qty) AS qty FROM s, d
+        WHERE arrival_ts < last AND ts >= last - INTERVAL 1 DAY AND ts < last GROUP BY ALL""").df()
+    trial = trial.assign(hour=trial["hour_start"].dt.hour).merge(before, "left", ["hour", "category"]).fillna({"qty": 0})
+    error, simple = ((trial[c].astype(float) - trial["actual"].astype(float)).pow(2).sum() for c in ("forecast", "qty"))
+    assert error < simple
