@@ -7,6 +7,10 @@ shard: a beam search finds the neighbourhood, and from there the search walks
 on through all vectors above the least cosine, so that large groups are not
 cut off by the width of the beam. Every link is verified in double precision.
 
+Links join vectors to components, and all links of a vector lie within its own.
+They are counted there by comparing each pair once, for both of its ends. Large
+components are cut into parts, and each task compares two of them.
+
 Before the full search, vectors that have links are drawn, and their links are
 counted by brute force. The beam is doubled until these vectors find enough of
 them on average, those with few links as well as those with many. If no beam is
@@ -33,7 +37,7 @@ from pyspark.sql import functions as F
 from orchard.llm.components import connected_components
 from orchard.llm.simhash import join_labels
 
-FOUND = "vec_id long, n long, peer long"
+FOUND = "vec_id long, peer long"
 WIDTHS = (16, 32, 64, 128, 256, 512, 1024)
 
 
@@ -191,23 +195,20 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _search(least: float, width: int | None):
-    """For a cogroup of queries and one shard's graph: links per query, and one link per vector that joins all linked ones."""
+    """For a cogroup of queries and one shard's graph: one link per vector that joins all linked ones."""
 
     def run(queries: pa.Table, index: pa.Table) -> pa.Table:
         if not len(queries) or not len(index):
-            return pa.table({"vec_id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "peer": pa.array([], pa.int64())})
+            return pa.table({"vec_id": pa.array([], pa.int64()), "peer": pa.array([], pa.int64())})
         graph: Graph = pickle.loads(index.column("graph")[0].as_py())
         ids, vectors = np.asarray(queries.column("vec_id")), _matrix(queries.column("embedding"))
         everyone, places = np.unique(np.concatenate([ids, graph.ids]), return_inverse=True)
         own, theirs = places[: len(ids)], places[len(ids) :]
-        label, n = np.arange(len(everyone)), np.zeros(len(everyone), np.int64)
+        label = np.arange(len(everyone))
         for q, node in graph.pairs(vectors, least, width):
-            q, node = own[q], theirs[node]
-            q, node = q[q != node], node[q != node]
-            n += np.bincount(q, minlength=len(n))
-            join_labels(label, q, node)
-        some = np.flatnonzero((n > 0) | (label != np.arange(len(label))))
-        return pa.table({"vec_id": everyone[some], "n": n[some], "peer": everyone[label[some]]})
+            join_labels(label, own[q], theirs[node])
+        some = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"vec_id": everyone[some], "peer": everyone[label[some]]})
 
     return run
 
@@ -233,18 +234,66 @@ def _compare(least: float, at_once: int = 512):
         ids, unit = np.asarray(group.column("vec_id")), _unit(_matrix(group.column("embedding")).astype(np.float64))
         order = np.argsort(ids)
         ids, unit = ids[order], unit[order]
-        label, n = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        label = np.arange(len(ids))
         for i in range(0, len(ids), at_once):
-            q, node = np.nonzero(unit[i : i + at_once] @ unit.T >= least)
-            q, node = q[q + i != node] + i, node[q + i != node]
-            n += np.bincount(q, minlength=len(n))
-            join_labels(label, q, node)
-        some = np.flatnonzero(n)
-        return pa.table({"vec_id": ids[some], "n": n[some], "peer": ids[label[some]]})
+            q, node = np.nonzero(linked(unit[i : i + at_once], unit[i:], least))
+            join_labels(label, q + i, node + i)
+        some = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.table({"vec_id": ids[some], "peer": ids[label[some]]})
+
+    return run
+
+
+def linked(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Which unit vectors of ``a`` and ``b`` link. Pairs at the very limit are summed as :func:`cosines` does, so that all agree."""
+    cosine = a @ b.T
+    yes = cosine >= least
+    i, j = np.nonzero(np.abs(cosine - least) < 1e-12)
+    yes[i, j] = np.einsum("nd,nd->n", a[i], b[j]) >= least
+    return yes
+
+
+def _count(least: float, at_once: int = 512):
+    """Links per vector of a group, for each component in it: within its part, or between its two parts if ``apart``."""
+
+    def run(group: pa.Table) -> pa.Table:
+        component, part = (np.asarray(group.column(c)) for c in ("component", "part"))
+        order = np.lexsort((part, component))
+        ids, component, part = np.asarray(group.column("vec_id"))[order], component[order], part[order]
+        unit, apart = _unit(_matrix(group.column("embedding"))[order].astype(np.float64)), np.asarray(group.column("apart"))[order]
+        n = np.zeros(len(ids), np.int64)
+        starts = np.flatnonzero(np.append(True, component[1:] != component[:-1]))
+        for start, end in zip(starts, np.append(starts[1:], len(ids))):
+            middle = start + np.searchsorted(part[start:end], part[end - 1]) if apart[start] else end
+            for i in range(start, middle, at_once):
+                stop = min(i + at_once, middle)
+                other = middle if apart[start] else i
+                yes = linked(unit[i:stop], unit[other:end], least)
+                if not apart[start]:
+                    yes &= np.arange(other, end) > np.arange(i, stop)[:, None]
+                n[i:stop] += yes.sum(1)
+                n[other:end] += yes.sum(0)
+        return pa.table({"vec_id": ids, "n": n})
 
     return run
 
 
+def component_links(rows: DataFrame, groups: DataFrame, least: float, block_rows: int) -> DataFrame:
+    """``vec_id, n_links`` of all vectors in ``groups`` (``vec_id, component``), exactly."""
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    total = groups.count()
+    parts = F.ceil(F.col("size") / block_rows).cast("int")
+    members = rows.join(groups.join(sizes, "component"), "vec_id").withColumn("parts", parts)
+    members = members.withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(3)), F.col("parts")).cast("int"))
+    # Each part meets every other one and itself. Small components of one length share tasks.
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, -(-total // block_rows))))
+    home = F.struct(F.size("embedding").alias("length"), (F.col("parts") > 1).alias("large"), F.when(F.col("parts") > 1, F.col("component")).otherwise(shared).alias("id"))
+    members = members.select("vec_id", "embedding", "component", "part", (F.col("part") != F.col("other")).alias("apart"), home.alias("home"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    counts = members.groupBy("home", "low", "high").applyInArrow(_count(least), "vec_id long, n long")
+    return counts.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+
+
 def near_duplicates(
     vectors: DataFrame, least: float = 0.9, least_recall: float = 0.98, shard_rows: int = 100_000, block_rows: int = 16_000, audit_rows: int = 400, few_rows: int = 2_000
 ) -> DataFrame:
@@ -258,10 +307,10 @@ def near_duplicates(
     if len(large) < len(totals):
         found.append(rows.where(~length.isin([n for n, _ in large])).groupBy(length).applyInArrow(_compare(least), FOUND).checkpoint())
     links = reduce(DataFrame.union, found)
-    groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("peer").alias("b")))
-    counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("peer").alias("b"))).withColumnRenamed("node", "vec_id")
+    counts = component_links(rows, groups, least, block_rows)
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
-    return ids.join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
+    return ids.join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
     )
 

@@ -211,6 +211,21 @@ def test_vectors_link_within_their_length(spark, few_rows):
     assert got == {i: want.get(i, (0, i)) for i, _ in rows}
 
 
+@pytest.mark.parametrize("block_rows", [7, 40, 1_000])
+def test_links_count_at_both_ends(spark, block_rows):
+    """A chain, one dense group and many pairs, in components larger and smaller than a block."""
+    rng = np.random.default_rng(9)
+    angle = np.arange(50) * 0.2
+    x = np.concatenate([np.pad(np.stack([np.cos(angle), np.sin(angle)], 1), ((0, 0), (0, 14))), rng.normal(size=(1, 16)) + rng.normal(0, 0.1, (60, 16)), np.repeat(rng.normal(size=(30, 16)), 2, 0)])
+    near = linked = hnsw._unit(x) @ hnsw._unit(x).T >= 0.9
+    for _ in range(8):
+        linked = linked @ linked
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    groups = spark.createDataFrame([(i, int(row.argmax())) for i, row in enumerate(linked)], "vec_id long, component long")
+    got = dict(hnsw.component_links(hnsw.usable(rows), groups, 0.9, block_rows).collect())
+    assert got == {i: n - 1 for i, n in enumerate(near.sum(1).tolist())}
+
+
 def test_recall_audit_sees_small_groups_and_rare_links(spark):
     """One large group does not hide lost pairs, and a table almost without links still gives vectors to look up."""
     rng = np.random.default_rng(6)
