@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orchard.plans import coins, orders, rates, sales_windows
+from orchard.plans import coins, orders, rates, sales_windows, screen
 from orchard.session import run_dir
 from orchard.streaming import appends, incremental, jobs, sinks
 
@@ -36,7 +36,8 @@ def day_sales_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-second top three categories of each day with the day's running total."""
     base = run_dir(spark, "day_sales_leaderboard")
     jobs.finish(jobs.run_day_sales_leaderboard(spark, tables_dir, base, f"{base}/checkpoint", FILES_PER_BATCH))
-    return spark.read.parquet(f"{base}/board").select("day", "tick_start", "rank", "category", "category_total", "grand_total")
+    schema = screen.day_sales_leaderboard(spark, tables_dir).schema
+    return sinks.read_written(spark, f"{base}/board", schema).select(*schema.names)
 
 
 def item_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:

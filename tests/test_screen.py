@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from orchard.plans import screen
+from orchard.streaming import queries
 from tests.conftest import assert_same_rows, tables_dir
 
 
@@ -47,6 +48,16 @@ def _sales_table(spark, path, rows):
     )
 
 
+def test_live_leaderboard(spark, scratch_dir):
+    d = tables_dir("sf0.001")
+    board = queries.day_sales_leaderboard(spark, d)
+    assert board.columns == screen.day_sales_leaderboard(spark, d).columns
+    assert assert_same_rows(board, screen.DAY_SALES_LEADERBOARD_SQL, d) > 0
+    for name in ("goods_sales", "goods_types"):
+        spark.read.parquet(f"{d}/{name}.parquet").limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert queries.day_sales_leaderboard(spark, scratch_dir).count() == 0
+
+
 def test_leaderboard_hand_case(spark, scratch_dir):
     t0 = datetime(2026, 11, 11, 0, 0, 0, tzinfo=timezone.utc)
     t2 = datetime(2026, 11, 11, 0, 0, 2, 500000, tzinfo=timezone.utc)
