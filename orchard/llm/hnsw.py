@@ -58,18 +58,33 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _rounded_unit(x: np.ndarray, at_once: int = 10_000) -> np.ndarray:
+    """Unit vectors in single precision, made a few at a time."""
+    out = np.empty(x.shape, np.float32)
+    for i in range(0, len(x), at_once):
+        out[i : i + at_once] = _unit(x[i : i + at_once].astype(np.float64))
+    return out
+
+
 class Graph:
-    """A layered neighbour graph over unit vectors. Many queries take each step of a search together."""
+    """A layered neighbour graph over unit vectors. Many queries take each step of a search together.
+
+    A layer has one row of neighbours for each of its own vectors; ``rows`` tells
+    where. Unit vectors are made anew when a graph is loaded, so that only the
+    vectors themselves are sent along with it.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, links: int = 12, width: int = 48, at_once: int = 256):
         self.ids, self.raw = ids, vectors
-        self.unit = _unit(vectors.astype(np.float64)).astype(np.float32)
+        self.unit = _rounded_unit(vectors)
         rng = np.random.default_rng(len(ids))
         order = rng.permutation(len(ids))
         level = np.minimum((-np.log(1 - rng.random(len(ids))) / np.log(links)).astype(int), 6)
         level[order[0]] = top = int(level.max())
         self.start = order[0]
-        self.layers = [np.full((len(ids), 2 * links), -1, np.int32) for _ in range(top + 1)]
+        members = [level >= layer for layer in range(top + 1)]
+        self.rows = [np.cumsum(m, dtype=np.int32) - np.int32(1) for m in members]
+        self.layers = [np.full((m.sum(), 2 * links), -1, np.int32) for m in members]
         self.links = links
         done = 1
         while done < len(order):
@@ -84,9 +99,16 @@ class Graph:
                     some = new[mine]
                     self._connect(layer, some, np.concatenate([near[mine], np.tile(some, (len(some), 1))], 1))
 
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "unit"}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.unit = _rounded_unit(self.raw)
+
     def _beam(self, query: np.ndarray, start: np.ndarray, layer: int, width: int, steps: int = 4) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest vectors found for each query, with their cosines; -1 fills up short rows."""
-        graph, rows = self.layers[layer], np.arange(len(query))[:, None]
+        graph, place, rows = self.layers[layer], self.rows[layer], np.arange(len(query))[:, None]
         seen = np.zeros((len(query), len(self.ids) + 1), bool)  # the last column stands for -1
         seen[:, -1] = True
         seen[rows, start] = True
@@ -98,7 +120,7 @@ class Graph:
             pick = np.argsort(np.where(fresh, -cosine, 3), axis=1)[:, :steps]
             chosen = np.where(fresh[rows, pick], near[rows, pick], -1)
             fresh[rows, pick] = False
-            found = np.where(chosen[:, :, None] >= 0, graph[chosen], -1).reshape(len(query), -1)
+            found = np.where(chosen[:, :, None] >= 0, graph[place[chosen]], -1).reshape(len(query), -1)
             found = np.sort(found, axis=1)
             found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
             found[seen[rows, found]] = -1
@@ -129,9 +151,9 @@ class Graph:
         return options[rows, rank]
 
     def _connect(self, layer: int, new: np.ndarray, options: np.ndarray) -> None:
-        graph, most = self.layers[layer], self.layers[layer].shape[1]
+        graph, place, most = self.layers[layer], self.rows[layer], self.layers[layer].shape[1]
         own = self._diverse(new, options, self.links)
-        graph[new, : own.shape[1]] = own
+        graph[place[new], : own.shape[1]] = own
         # The way back: each neighbour gets the new nodes among its options, and keeps the best.
         source, target = np.repeat(new, own.shape[1]), own.ravel()
         source, target = source[target >= 0], target[target >= 0]
@@ -141,51 +163,58 @@ class Graph:
         if len(nodes):
             extra = np.full((len(nodes), n.max()), -1)
             extra[np.repeat(np.arange(len(nodes)), n), np.arange(len(target)) - np.repeat(at, n)] = source
-            kept = self._diverse(nodes, np.concatenate([graph[nodes], extra], 1), most)
-            graph[nodes] = -1
-            graph[nodes, : kept.shape[1]] = kept
+            kept = self._diverse(nodes, np.concatenate([graph[place[nodes]], extra], 1), most)
+            graph[place[nodes]] = -1
+            graph[place[nodes], : kept.shape[1]] = kept
 
-    def within(self, query: np.ndarray, least: float, width: int | None) -> tuple[np.ndarray, np.ndarray]:
+    def within(self, query: np.ndarray, least: float, width: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All pairs found of a query and a vector whose cosine is at least ``least``, as positions; without ``width``, all there are."""
-        unit, close = _unit(query.astype(np.float64)).astype(np.float32), np.float32(least - 1e-5)
-        q, node = np.nonzero(unit @ self.unit.T >= close) if width is None else self._walk(unit, close, width)
-        right = cosines(query, self.raw, q, node) >= least
-        return q[right], node[right]
+        unit, close = _rounded_unit(query), np.float32(least - 1e-5)
+        for q, node in [np.nonzero(unit @ self.unit.T >= close)] if width is None else self._walk(unit, close, width):
+            right = cosines(query, self.raw, q, node) >= least
+            yield q[right], node[right]
 
     def pairs(self, query: np.ndarray, least: float, width: int | None, at_once: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of ``within``, for a bounded number of queries at a time."""
-        step = max(16, min(at_once, (1 << 25) // len(self.ids)))
+        step = max(16, min(at_once, (1 << (25 if width else 22)) // len(self.ids)))
         for i in range(0, len(query), step):
-            q, node = self.within(query[i : i + step], least, width)
-            yield q + i, node
+            for q, node in self.within(query[i : i + step], least, width):
+                yield q + i, node
 
-    def _walk(self, unit: np.ndarray, close: np.float32, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def _walk(self, unit: np.ndarray, close: np.float32, width: int, at_once: int = 50_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs above ``close``, from the nearest ones on to their neighbours; ``at_once`` of them are followed together."""
         near = np.full((len(unit), 1), self.start)
         for layer in range(len(self.layers) - 1, 0, -1):
             near, _ = self._beam(unit, near, layer, 4)
             near = near[:, :1]
         near, cosine = self._beam(unit, near, 0, width)
         q, k = np.nonzero(cosine >= close)
-        node = near[q, k]
-        seen = np.zeros((len(unit), len(self.ids) + 1), bool)
-        seen[:, -1] = True
-        seen[q, node] = True
-        found = [(q, node)]
-        while len(q):
-            q, node = np.repeat(q, self.layers[0].shape[1]), self.layers[0][node].ravel()
-            some = ~seen[q, node]
-            q, node = np.divmod(np.unique(q[some] * len(self.ids) + node[some]), len(self.ids))
-            seen[q, node] = True
-            some = np.concatenate([np.einsum("nd,nd->n", unit[q[i : i + 50_000]], self.unit[node[i : i + 50_000]]) for i in range(0, len(q), 50_000)] or [np.zeros(0)]) >= close
-            q, node = q[some], node[some]
-            found.append((q, node))
-        q, node = (np.concatenate(x) for x in zip(*found))
-        return q, node
+        n, links = len(self.ids), self.layers[0]
+        # A pair is held as one number: in large groups there are very many.
+        found = q * n + near[q, k]
+        seen = np.zeros(len(unit) * n, bool)
+        seen[found] = True
+        while len(found):
+            further = []
+            for i in range(0, len(found), at_once):
+                q, node = np.divmod(found[i : i + at_once].astype(np.int64), n)
+                yield q, node
+                more = np.where(links[node] >= 0, q[:, None] * n + links[node], -1).ravel()
+                more = more[more >= 0]
+                more = np.unique(more[~seen[more]])
+                seen[more] = True
+                for k in range(0, len(more), at_once):
+                    some = more[k : k + at_once]
+                    q, node = np.divmod(some, n)
+                    further.append(some[np.einsum("nd,nd->n", unit[q], self.unit[node]) >= close].astype(np.int32 if len(seen) < 1 << 31 else np.int64))
+            found = np.concatenate(further or [found[:0]])
 
 
 def cosines(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, at_once: int = 50_000) -> np.ndarray:
-    """Cosines of ``a[i]`` and ``b[j]`` in double precision."""
-    a, b = _unit(a.astype(np.float64)), _unit(b.astype(np.float64))
+    """Cosines of ``a[i]`` and ``b[j]`` in double precision, to which only the vectors named are turned."""
+    used = np.zeros(len(b), bool)
+    used[j] = True
+    a, b, j = _unit(a.astype(np.float64)), _unit(b[used].astype(np.float64)), (np.cumsum(used) - 1)[j]
     return np.concatenate([np.einsum("nd,nd->n", a[i[k : k + at_once]], b[j[k : k + at_once]]) for k in range(0, len(i), at_once)] or [np.zeros(0)])
 
 
@@ -200,7 +229,7 @@ def _search(least: float, width: int | None):
     def run(queries: pa.Table, index: pa.Table) -> pa.Table:
         if not len(queries) or not len(index):
             return pa.table({"vec_id": pa.array([], pa.int64()), "peer": pa.array([], pa.int64())})
-        graph: Graph = pickle.loads(index.column("graph")[0].as_py())
+        graph: Graph = pickle.loads(index.column("graph")[0].as_buffer())
         ids, vectors = np.asarray(queries.column("vec_id")), _matrix(queries.column("embedding"))
         everyone, places = np.unique(np.concatenate([ids, graph.ids]), return_inverse=True)
         own, theirs = places[: len(ids)], places[len(ids) :]
@@ -253,7 +282,7 @@ def linked(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
     return yes
 
 
-def _count(least: float, at_once: int = 512):
+def _count(least: float, at_once: int = 64):
     """Links per vector of a group, for each component in it: within its part, or between its two parts if ``apart``."""
 
     def run(group: pa.Table) -> pa.Table:
@@ -317,7 +346,9 @@ def near_duplicates(
 
 def _links(rows: DataFrame, total: int, least: float, least_recall: float, shard_rows: int, block_rows: int, audit_rows: int) -> DataFrame:
     """Links among vectors of one length, from graphs."""
-    shards, blocks = max(8, -(-total // shard_rows)), max(1, -(-total // block_rows))
+    shards = max(8, -(-total // shard_rows))
+    # Each block gets a copy of every graph, so large tables have larger blocks.
+    blocks = max(1, min(-(-total // block_rows), max(8, -(-total // (4 * block_rows)))))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     graphs = rows.withColumn("shard", shard).groupBy("shard").applyInArrow(_build, "shard int, graph binary").checkpoint()
     probes = draw_probes(rows, total, least, audit_rows)
@@ -389,7 +420,7 @@ def recall(graphs: DataFrame, probes: Probes | None, least: float, width: int |
         return 1.0
 
     def run(index: pa.Table) -> pa.Table:
-        graph: Graph = pickle.loads(index.column("graph")[0].as_py())
+        graph: Graph = pickle.loads(index.column("graph")[0].as_buffer())
         n = np.zeros(len(probes.ids), np.int64)
         for q, node in graph.pairs(probes.vectors, least, width):
             n += np.bincount(q[(graph.ids[node] != probes.ids[q]) | probes.made[q]], minlength=len(n))

@@ -7,6 +7,7 @@ import os
 import pickle
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import reduce
@@ -400,3 +401,17 @@ def test_no_false_repeats_when_hashes_are_short(spark, monkeypatch):
     monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *words: F.lit(1).cast("long"))
     table = spark.createDataFrame([("a b c d e f g h",), ("a b c d a b c",)], "text string")
     assert [r.n_repeat_words for r in quality_rules.text_statistics(table).collect()][0] == 0
+
+
+def test_graphs_stay_small_when_sent_and_searched():
+    """A graph is sent as little more than its vectors, and a group in which all link is followed in portions."""
+    rng = np.random.default_rng(7)
+    x = (rng.normal(size=64) + rng.normal(0, 0.02, (3_000, 64))).astype(np.float32)
+    sent = pickle.dumps(hnsw.Graph(np.arange(len(x)), x))
+    assert len(sent) < 1.8 * x.nbytes
+    graph = pickle.loads(sent)
+    tracemalloc.start()
+    found = sum(len(q) for q, _ in graph.pairs(x[:400], 0.9, 32))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 0.995 * 400 * len(x) and peak < 120e6
