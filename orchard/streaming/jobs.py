@@ -575,7 +575,9 @@ def run_wall_clock_leaderboard(
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(F.col("w.start").alias("day_start"), "category", "total")
         sinks.write_changed(changed, batch_id, totals_path)
-        days = changed.select("day_start").distinct()
+        # What was stored is read back, as every use of the batch would run its whole input again.
+        stored = sinks.read_written(batch.sparkSession, totals_path, f"{WALL_TOTALS}, {sinks.BATCH_COL} long")
+        days = stored.where(F.col(sinks.BATCH_COL) == batch_id).select("day_start").distinct()
         current = sinks.read_latest(batch.sparkSession, totals_path, ["day_start", "category"], WALL_TOTALS).join(
             days, "day_start", "left_semi"
         )
@@ -600,7 +602,7 @@ def run_wall_clock_leaderboard(
 def leaderboard_wall_clock_refresh_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refreshes of the processing-time leaderboard after the sales stream has been read."""
     base = run_dir(spark, "wall_clock_leaderboard")
-    finish(run_wall_clock_leaderboard(spark, tables_dir, base, f"{base}/checkpoint"))
+    finish(run_wall_clock_leaderboard(spark, tables_dir, base, f"{base}/checkpoint", max_files_per_trigger=FILES_PER_BATCH))
     return sinks.read_written(spark, f"{base}/board", WALL_BOARD)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators.iterate import iterate_until
 from orchard.plans import sales
+from orchard.sources.tables import SCHEMAS
 from orchard.streaming import jobs
 from tests.conftest import tables_dir
 
@@ -65,3 +66,20 @@ def test_wall_clock_board_ranks_the_processing_day(spark, scratch_dir):
     ordered = sorted(totals, key=lambda r: (-r.t, r.category))[:3]
     assert [(r.category, r.category_total) for r in last] == [(r.category, r.t) for r in ordered]
     assert last[0].grand_total == sum((r.t for r in totals), Decimal(0))
+
+
+def _batches(monkeypatch, query, spark, tables: str) -> int:
+    """How many batches with rows the stream behind ``query`` takes."""
+    ended, finish = [], jobs.finish
+    monkeypatch.setattr(jobs, "finish", lambda q: (finish(q), ended.append(q)))
+    assert query(spark, tables).count() > 0
+    return sum(p["numInputRows"] > 0 for q in ended for p in q.recentProgress)
+
+
+def test_wall_clock_board_takes_waiting_files_together(spark, scratch_dir, monkeypatch):
+    """Sales that wait in several files are one refresh, however many files there are."""
+    rows = [(i, "plum" if i % 3 else "fig", i) for i in range(12)]
+    sales = spark.createDataFrame(rows, "sale_id long, category string, unit_price int")
+    full = sales.select(*[F.col(f.name).cast(f.dataType) if f.name in sales.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["goods_sales"]])
+    full.repartition(6).write.parquet(f"{scratch_dir}/goods_sales.parquet")
+    assert _batches(monkeypatch, jobs.leaderboard_wall_clock_refresh_query, spark, scratch_dir) == 1
