@@ -271,7 +271,8 @@ def custom_sink_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rate ticks the per-record callback received over the whole stream."""
     base = run_dir(spark, "custom_sink")
     finish(run_custom_sink(spark, tables_dir, keep_tick, f"{base}/received", f"{base}/checkpoint", None))
-    return sinks.read_written(spark, f"{base}/received", TICKS)
+    ticks = sinks.read_written(spark, f"{base}/received", TICKS)
+    return ticks.drop(sinks.RUN_COL, sinks.BATCH_COL)
 
 
 def run_labelled_min_max(
@@ -319,7 +320,7 @@ def run_raw_record_ingest(
 def raw_record_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines arriving from 2026-11-10 00:00 UTC on, as the ingest job stores them."""
     base = run_dir(spark, "raw_record_ingest")
-    finish(run_raw_record_ingest(spark, tables_dir, app_events.INGEST_START, f"{base}/table", f"{base}/checkpoint"))
+    finish(run_raw_record_ingest(spark, tables_dir, app_events.INGEST_START, f"{base}/table", f"{base}/checkpoint", FILES_PER_BATCH))
     return sinks.read_written(spark, f"{base}/table", RAW_LINES)
 
 
@@ -353,12 +354,13 @@ def app_event_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "app_event_ingest")
     finish(
         run_app_event_ingest(
-            spark, tables_dir, EARLIEST, f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint"
+            spark, tables_dir, EARLIEST, f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint", FILES_PER_BATCH
         )
     )
     fields = app_events.decode_json_events(spark, tables_dir).select(*app_events.FIELD_NAMES).schema
     lines = SCHEMAS["app_event_lines"]
-    return sinks.read_written(spark, f"{base}/events", StructType([lines["line_id"], lines["arrival_ts"], *fields]))
+    schema = StructType([lines["line_id"], lines["arrival_ts"], *fields])
+    return sinks.read_written(spark, f"{base}/events", schema).select(*schema.names)
 
 
 # ------------------------------------------------------------- live joins

@@ -83,3 +83,12 @@ def test_wall_clock_board_takes_waiting_files_together(spark, scratch_dir, monke
     full = sales.select(*[F.col(f.name).cast(f.dataType) if f.name in sales.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["goods_sales"]])
     full.repartition(6).write.parquet(f"{scratch_dir}/goods_sales.parquet")
     assert _batches(monkeypatch, jobs.leaderboard_wall_clock_refresh_query, spark, scratch_dir) == 1
+
+
+def test_event_ingest_takes_waiting_files_together(spark, scratch_dir, monkeypatch):
+    """Lines made up for the test, in several files, are ingested in one batch and come back as the decoded fields only."""
+    lines = spark.range(12).select(F.col("id").alias("line_id"), F.lit("s").alias("shard"), F.timestamp_seconds(F.col("id") + 1_794_268_800).alias("arrival_ts"), F.lit('{"event_id": 102}').alias("line"))
+    lines.select(*SCHEMAS["app_event_lines"].names).repartition(6).write.parquet(f"{scratch_dir}/app_event_lines.parquet")
+    assert _batches(monkeypatch, jobs.app_event_ingest_query, spark, scratch_dir) == 1
+    assert _batches(monkeypatch, jobs.raw_record_ingest_query, spark, scratch_dir) == 1
+    assert "batch_id" not in jobs.app_event_ingest_query(spark, scratch_dir).columns
