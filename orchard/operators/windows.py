@@ -1,8 +1,9 @@
 """Time windows and count windows.
 
 Time windows are ``[start, start + size)`` aligned to the epoch, built with
-Spark's ``window`` (sliding windows expand each row into size/slide copies
-before a partial aggregate), and emit nothing when empty.
+Spark's ``window``, and emit nothing when empty. Sliding windows first sum up
+panes, which are as long as the greatest length that divides size and slide.
+Each window then merges its panes, so no row is copied into all its windows.
 
 Count windows number rows over the whole input in a total order with the
 two-level positions of :mod:`orchard.operators.ordered`, so no step runs in a
@@ -12,12 +13,14 @@ single task.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import gcd
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orchard.functions import times
 from orchard.operators.ordered import positions
 
 
@@ -50,6 +53,58 @@ def windowed_agg(
     )
 
 
+#: Panes are put in order in blocks of this many, so that no key's panes pass through one task.
+PANES_PER_BLOCK = 8192
+
+
+def windows_of_panes(panes: DataFrame, keys: Sequence[str], values: Sequence[str], n: int) -> DataFrame:
+    """``keys, _first, _panes`` for every run of ``n`` pane numbers ``_first, _first + 1, ...`` that holds a pane of the key.
+
+    ``panes`` has one row per key and ``_pane``; ``_panes`` lists ``_pane`` and
+    ``values`` of those in the run, in order. Each run comes from its last pane.
+    """
+    pane, start = F.col("_pane"), F.col("_block") * PANES_PER_BLOCK
+    blocks = F.sequence(times.floor_div(pane - F.lit(n - 1), PANES_PER_BLOCK), times.floor_div(pane, PANES_PER_BLOCK))
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_pane")
+    near = panes.withColumn("_block", F.explode(blocks)).select(
+        *keys, "_pane", "_block",
+        F.lead("_pane").over(in_order).alias("_next"),
+        F.collect_list(F.struct("_pane", *values)).over(in_order.rangeBetween(1 - n, 0)).alias("_near"),
+    )
+    first = F.greatest(pane - F.lit(n - 1), start)
+    last = F.least(pane, F.col("_next") - F.lit(n), start + F.lit(PANES_PER_BLOCK - 1))
+    runs = near.where(last >= first).select(*keys, "_near", F.explode(F.sequence(first, last)).alias("_first"))
+    return runs.select(*keys, "_first", F.filter("_near", lambda p: p["_pane"] >= F.col("_first")).alias("_panes"))
+
+
+def sliding_agg(
+    df: DataFrame,
+    ts: str,
+    keys: Sequence[str],
+    aggs: dict[str, tuple[Column, Callable[[Column, Column], Column]]],
+    size_s: int,
+    slide_s: int,
+) -> DataFrame:
+    """Aggregate per key and sliding time window: ``window_start, window_end, *keys, *aggs``.
+
+    Each aggregate comes with the function that merges its values of two panes.
+    """
+    pane_s = gcd(size_s, slide_s)
+    pane = times.bucket_of(ts, pane_s * times.MICROS_PER_SECOND)
+    panes = df.groupBy(*keys, pane.alias("_pane")).agg(*[c.alias(n) for n, (c, _) in aggs.items()])
+    runs = windows_of_panes(panes, keys, list(aggs), size_s // pane_s).where(F.pmod("_first", F.lit(slide_s // pane_s)) == 0)
+
+    def merged(name: str, merge: Callable[[Column, Column], Column]) -> Column:
+        values = F.col("_panes")[name]
+        return F.aggregate(F.slice(values, 2, size_s // pane_s), values[0], merge).alias(name)
+
+    start = F.col("_first") * F.lit(pane_s)
+    return runs.select(
+        F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + F.lit(size_s)).alias("window_end"),
+        *keys, *[merged(n, merge) for n, (_, merge) in aggs.items()],
+    )
+
+
 def apply_per_window(
     df: DataFrame,
     ts: str,

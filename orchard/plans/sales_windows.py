@@ -8,11 +8,13 @@ order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import rows
-from orchard.operators.windows import sliding_count_windows, tumbling_count_windows, windowed_agg
+from orchard.operators.windows import sliding_agg, sliding_count_windows, tumbling_count_windows, windowed_agg
 from orchard.plans.inputs import distinct_records
 
 SLIDING_SIZE_S = 60
@@ -26,6 +28,14 @@ COUNT_SLIDING_SLIDE = 5
 SALE_COLUMNS = ["sale_id", "ts", "goods_no", "category", "unit_price", "currency", "qty"]
 
 
+def lesser(a: Column, b: Column) -> Column:
+    return F.least(a, b)
+
+
+def greater(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
 def counted_sales(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Distinct sales with a category and a quantity (only ``columns`` kept)."""
     return distinct_records(
@@ -39,11 +49,11 @@ def counted_sales(spark: SparkSession, tables_dir: str, columns: list[str] | Non
 
 def sliding_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category, total quantity in 60-second windows sliding every 10 seconds."""
-    return windowed_agg(
+    return sliding_agg(
         counted_sales(spark, tables_dir),
         "ts",
         ["category"],
-        {"qty_sum": F.sum("qty").cast("long")},
+        {"qty_sum": (F.sum("qty").cast("long"), add)},
         SLIDING_SIZE_S,
         SLIDING_SLIDE_S,
     )
@@ -54,14 +64,14 @@ def goods_sliding_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One product holds a large share of all sales; the partial aggregate
     merges its rows within each input split before the shuffle, so the hot
-    key reaches the final aggregate as one row per split and window.
+    key reaches the final aggregate as one row per split and ten seconds.
     """
     sales = distinct_records(spark, tables_dir, "goods_sales", ["sale_id", "ts", "goods_no", "qty"], F.col("qty").isNotNull())
-    return windowed_agg(
+    return sliding_agg(
         sales,
         "ts",
         ["goods_no"],
-        {"qty_sum": F.sum("qty").cast("long"), "sales": F.count(F.lit(1))},
+        {"qty_sum": (F.sum("qty").cast("long"), add), "sales": (F.count(F.lit(1)), add)},
         SLIDING_SIZE_S,
         SLIDING_SLIDE_S,
     )
@@ -69,11 +79,11 @@ def goods_sliding_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sliding_window_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category and sliding window, the smallest and largest quantity."""
-    return windowed_agg(
+    return sliding_agg(
         counted_sales(spark, tables_dir),
         "ts",
         ["category"],
-        {"min_qty": F.min("qty"), "max_qty": F.max("qty")},
+        {"min_qty": (F.min("qty"), lesser), "max_qty": (F.max("qty"), greater)},
         SLIDING_SIZE_S,
         SLIDING_SLIDE_S,
     )
