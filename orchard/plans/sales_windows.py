@@ -108,19 +108,19 @@ def labelled_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sliding_window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category and sliding window, the whole sale holding the smallest quantity.
 
-    Ties go to the earliest sale by ``(ts, sale_id)``; ``min_by`` keeps this
-    a plain aggregate with a partial step.
+    Ties go to the earliest sale by ``(ts, sale_id)``: records are compared
+    column by column, and no two share the first three.
     """
-    record = F.struct("sale_id", "ts", "goods_no", "unit_price", "currency", "qty")
-    out = windowed_agg(
+    record = F.struct("qty", "ts", "sale_id", "goods_no", "unit_price", "currency")
+    out = sliding_agg(
         counted_sales(spark, tables_dir, SALE_COLUMNS),
         "ts",
         ["category"],
-        {"_rec": F.min_by(record, F.struct("qty", "ts", "sale_id"))},
+        {"_rec": (F.min(record), lesser)},
         SLIDING_SIZE_S,
         SLIDING_SLIDE_S,
     )
-    return out.select("window_start", "window_end", "category", "_rec.*")
+    return out.select("window_start", "window_end", "category", *[F.col("_rec")[c].alias(c) for c in SALE_COLUMNS if c != "category"])
 
 
 def sliding_window_count_map(spark: SparkSession, tables_dir: str) -> DataFrame:
