@@ -169,30 +169,34 @@ def sliding_count_windows(
 
     Firing ``f`` (1, 2, ...) happens once ``slide*f`` rows exist and covers
     rows ``max(0, slide*f - size)`` to ``slide*f - 1``; early firings cover
-    fewer rows. Each row joins the ``size/slide`` firings that cover it.
-    Returns ``firing_no, rows_covered, by_key``.
+    fewer rows. Returns ``firing_no, rows_covered, by_key``.
     """
     if slide <= 0 or size <= 0:
         raise ValueError("size and slide must be positive")
-    numbered = positions(df, [], order, "_pos", bucket_seconds).withColumn("_i", F.col("_pos") - 1)
-    first = (F.col("_i") / slide).cast("long") + 1
-    last = ((F.col("_i") + size) / slide).cast("long")
-    fired = numbered.select(
-        F.explode(F.sequence(first, F.greatest(first, last))).alias("firing_no"), "_i", key, value
-    ).where(
-        # guards slide > size, where a row may fall in no firing at all
-        (F.col("firing_no") * slide - 1 >= F.col("_i")) & (F.col("firing_no") * slide - size <= F.col("_i"))
-    )
-    per_key = fired.groupBy("firing_no", key).agg(
-        F.sum(value).cast("long").alias("_sum"), F.max("_i").alias("_last"), F.count(F.lit(1)).alias("_n")
+    length = gcd(size, slide)
+    n = size // length
+    pane = times.floor_div(F.col("_pos") - 1, length).alias("_pane")
+    numbered = positions(df, [], order, "_pos", bucket_seconds)
+    per_key = numbered.groupBy(pane, key).agg(F.sum(value).cast("long").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    panes = per_key.groupBy("_pane").agg(F.collect_list(F.struct(F.col(key).alias("key"), "_sum")).alias("_sums"), F.sum("_n").alias("_n"))
+    end = F.col("_first") + F.lit(n)
+    last = F.element_at("_panes", -1)
+    fired = windows_of_panes(panes, [], ["_sums", "_n"], n).where(
+        (F.pmod(end, F.lit(slide // length)) == 0) & (last["_pane"] == end - 1) & (last["_n"] == length)
     )
-    return (
-        per_key.groupBy("firing_no")
-        .agg(sorted_map(key, "_sum").alias("by_key"), F.max("_last").alias("_last"), F.sum("_n").alias("_n"))
-        .where(F.col("_last") == F.col("firing_no") * slide - 1)
-        .select("firing_no", F.col("_n").cast("int").alias("rows_covered"), "by_key")
+    sums = F.flatten(F.col("_panes")["_sums"])
+    zero = F.lit(0).cast("long")
+    fired = fired.select(
+        (end * F.lit(length) / F.lit(slide)).cast("long").alias("firing_no"),
+        F.aggregate(F.col("_panes")["_n"], zero, lambda a, b: a + b).cast("int").alias("rows_covered"),
+        sums.alias("_sums"), F.array_sort(F.array_distinct(sums["key"])).alias("_keys"),
     )
 
+    def total(k: Column) -> Column:
+        return F.aggregate(F.filter("_sums", lambda e: e["key"] == k), zero, lambda a, e: a + e["_sum"])
+
+    return fired.select("firing_no", "rows_covered", F.map_from_arrays("_keys", F.transform("_keys", total)).alias("by_key"))
+
 
 def keyed_count_windows(
     df: DataFrame,
