@@ -74,6 +74,7 @@ def run_hourly_recompute(
     max_files_per_trigger: int | None = 1,
     trigger: dict | None = None,
     summary: Callable[[DataFrame], DataFrame] | None = None,
+    columns: list[str] | None = None,
 ) -> StreamingQuery:
     """Keep ``base/out`` equal to ``compute`` over all rows of ``feeds`` received so far.
 
@@ -82,11 +83,12 @@ def run_hourly_recompute(
     returns the output rows of those hours (with an ``out_hour`` column),
     reading the hour-partitioned stores (``ts_hour`` column) it needs. What
     ``summary`` makes of these rows, ``out_hour`` included, is kept in
-    ``base/summary``.
+    ``base/summary``. With ``columns`` only these are stored and shuffled.
     """
-    streams = {name: stream_table(spark, tables_dir, name, max_files_per_trigger) for name in feeds}
+    streams = {name: stream_table(spark, tables_dir, name, max_files_per_trigger).select(*columns or "*") for name in feeds}
+    schemas = {name: rows.schema for name, rows in streams.items()}
     tagged = tagged_union(streams)
-    nothing = {name: spark.createDataFrame([], sinks.stored(SCHEMAS[name])).drop(sinks.RUN_COL, sinks.BATCH_COL) for name in feeds}
+    nothing = {name: spark.createDataFrame([], sinks.stored(schemas[name])).drop(sinks.RUN_COL, sinks.BATCH_COL) for name in feeds}
     empty = compute(nothing, [0]).limit(0)
     # Empty files that carry the schemas, so that tables without rows can be read.
     empty.coalesce(1).write.mode("overwrite").parquet(f"{base}/schema/out")
@@ -111,7 +113,7 @@ def run_hourly_recompute(
         if not hours:
             return
         stores = {
-            name: sinks.read_written(session, f"{base}/store/{name}", sinks.stored(SCHEMAS[name])).drop(sinks.RUN_COL, sinks.BATCH_COL)
+            name: sinks.read_written(session, f"{base}/store/{name}", sinks.stored(schemas[name])).drop(sinks.RUN_COL, sinks.BATCH_COL)
             for name in feeds
         }
         replace(compute(stores, hours), "out")
@@ -364,7 +366,7 @@ def run_item_running_sum(
     """
     return run_hourly_recompute(
         spark, tables_dir, ["goods_sales"], _affected_sales(_qty_kept), _qty_within_spans,
-        base, checkpoint, max_files_per_trigger, trigger, _span_totals,
+        base, checkpoint, max_files_per_trigger, trigger, _span_totals, ["sale_id", "ts", "category", "qty"],
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from orchard.plans.sales import ITEM_RUNNING_SUM_SQL
 from orchard.sources.tables import SCHEMAS, table_path
-from orchard.streaming import history, incremental, violations
+from orchard.streaming import history, incremental, jobs, sinks, violations
 from tests.conftest import assert_same_rows, tables_dir
 
 NOON = datetime(2026, 11, 8, 12, tzinfo=timezone.utc)
@@ -77,3 +77,9 @@ def test_a_late_order_is_dropped(spark, scratch_dir):
     store(spark, scratch_dir, "rate_ticks", [tick(1, 0), tick(2, 300), tick(3, 400)])
     found = {(r.order_seq, r.rate_seq) for r in history.interval_join_with_late_drop(spark, scratch_dir, 4).collect()}
     assert (1, 1) in found and not any(order == 2 for order, _ in found)
+
+
+def test_running_sums_store_only_what_they_need(spark, scratch_dir):
+    jobs.finish(incremental.run_item_running_sum(spark, tables_dir("sf0.001"), scratch_dir, f"{scratch_dir}/checkpoint", None))
+    stored = sinks.read_table(spark, f"{scratch_dir}/store/goods_sales")
+    assert sorted(stored.columns) == ["category", "qty", "sale_id", "ts"]
