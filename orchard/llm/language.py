@@ -48,6 +48,15 @@ def subwords(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(mixed, 1).ravel().astype(np.int64), 2 * np.bincount(at, minlength=len(column))
 
 
+def subwords_in_portions(column: pa.Array, buckets: int, at_once: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``subwords``, a few texts at a time: bucket numbers are much smaller than what they are made from."""
+    parts = []
+    for i in range(0, len(column), at_once):
+        grams, n = subwords(column[i : i + at_once], buckets)
+        parts.append((grams.astype(np.int32), n))
+    return np.concatenate([g for g, _ in parts]), np.concatenate([n for _, n in parts])
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -122,7 +131,7 @@ def train(docs: DataFrame, per_language: int = 750, buckets: int = 1 << 15) -> L
     if rows.empty:
         return LanguageModel([UNKNOWN], np.zeros((buckets, 1)), np.zeros((1, 1)), np.zeros(1))
     languages = sorted(rows["lang"].unique())
-    grams, n = subwords(pa.array(rows["text"]), buckets)
+    grams, n = subwords_in_portions(pa.array(rows.pop("text")), buckets)
     return fit(grams, n, rows["lang"].map(languages.index).to_numpy(), languages, buckets)
 
 

@@ -415,3 +415,14 @@ def test_graphs_stay_small_when_sent_and_searched():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found > 0.995 * 400 * len(x) and peak < 120e6
+
+
+def test_subwords_of_many_texts_take_little_memory():
+    texts = pa.array([sentence(random.Random(i), 400) for i in range(600)] + [None, "", "ab"])
+    whole = language.subwords(texts, 1 << 15)
+    tracemalloc.start()
+    grams, n = language.subwords_in_portions(texts, 1 << 15)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (grams == whole[0]).all() and (n == whole[1]).all()
+    assert peak < 1.5 * whole[0].nbytes
