@@ -23,14 +23,13 @@ INTERVAL_MS = 500
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
-    """Orders with their exact totals, lines dropped, each ``order_seq`` once."""
-    with_total = nesting.with_order_total(orders)
-    return distinct_copies(with_total.select("order_seq", "order_id", "ts", "currency", "total_amt"))
+    """Orders with their exact totals, lines dropped."""
+    return nesting.with_order_total(orders).select("order_seq", "order_id", "ts", "currency", "total_amt")
 
 
 def orders_with_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct orders with their exact totals, lines dropped."""
-    return order_totals(raw(spark, tables_dir, "shop_orders"))
+    return distinct_copies(order_totals(raw(spark, tables_dir, "shop_orders")))
 
 
 def usable_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,20 +50,27 @@ def _pairs_out(pairs: DataFrame, extra: list) -> DataFrame:
     )
 
 
-def window_join_pairs(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Orders (with totals) paired with every usable rate of their currency in the same 10-second window."""
+def window_join_pairs(orders: DataFrame, rates: DataFrame, span_s: int | None = None) -> DataFrame:
+    """Orders (with totals) paired with every usable rate of their currency in the same 10-second window.
+
+    With ``span_s`` in order of ``span_start``, as :func:`joins.window_join` says.
+    """
     orders = orders.where(F.col("currency").isNotNull())
     rates = rates.where(joins.nonzero_rate("rate")).select("rate_seq", "from_ccy", "to_ccy", "rate", "ts")
-    pairs = joins.window_join(orders, rates, "currency", "from_ccy", "ts", WINDOW_S)
-    return _pairs_out(pairs, ["window_start"])
+    pairs = joins.window_join(orders, rates, "currency", "from_ccy", "ts", WINDOW_S, span_s)
+    return _pairs_out(pairs, ["window_start", *(["span_start"] if span_s else [])])
 
 
-def interval_join_pairs(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Orders (with totals) paired with every usable rate of their currency set within half a second."""
+def interval_join_pairs(orders: DataFrame, rates: DataFrame, span_s: int | None = None) -> DataFrame:
+    """Orders (with totals) paired with every usable rate of their currency set within half a second.
+
+    With ``span_s`` in order of ``span_start``, as :func:`joins.interval_join` says.
+    """
     orders = orders.where(F.col("currency").isNotNull())
     rates = rates.where(joins.nonzero_rate("rate")).select("rate_seq", "from_ccy", "to_ccy", "rate", "ts")
-    pairs = joins.interval_join(orders, rates, "currency", "from_ccy", -INTERVAL_MS, INTERVAL_MS)
-    return _pairs_out(pairs, [times.whole_millis_between("l_ts", "r_ts").alias("gap_ms")])
+    pairs = joins.interval_join(orders, rates, "currency", "from_ccy", -INTERVAL_MS, INTERVAL_MS, span_s=span_s)
+    gap = times.whole_millis_between("l_ts", "r_ts").alias("gap_ms")
+    return _pairs_out(pairs, [gap, *(["span_start"] if span_s else [])])
 
 
 def order_conversion_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:

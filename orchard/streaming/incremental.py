@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orchard.operators import joins, ordered
 from orchard.operators.alerts import is_violation, violation_alerts
 from orchard.plans import conversions
-from orchard.sources.tables import ARRIVAL_IDS, SCHEMAS
+from orchard.sources.tables import ARRIVAL_IDS
 from orchard.streaming import sinks
 from orchard.streaming.sources import stream_table
 
@@ -74,7 +74,8 @@ def run_hourly_recompute(
     max_files_per_trigger: int | None = 1,
     trigger: dict | None = None,
     summary: Callable[[DataFrame], DataFrame] | None = None,
-    columns: list[str] | None = None,
+    prepare: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    in_order: bool = False,
 ) -> StreamingQuery:
     """Keep ``base/out`` equal to ``compute`` over all rows of ``feeds`` received so far.
 
@@ -83,9 +84,13 @@ def run_hourly_recompute(
     returns the output rows of those hours (with an ``out_hour`` column),
     reading the hour-partitioned stores (``ts_hour`` column) it needs. What
     ``summary`` makes of these rows, ``out_hour`` included, is kept in
-    ``base/summary``. With ``columns`` only these are stored and shuffled.
+    ``base/summary``. What ``prepare`` makes of a feed's rows, each by itself,
+    is stored and shuffled in their place. ``in_order`` says that each task of
+    ``compute`` returns its rows in order of ``out_hour``: they are then
+    written as they come, however many there are.
     """
-    streams = {name: stream_table(spark, tables_dir, name, max_files_per_trigger).select(*columns or "*") for name in feeds}
+    streams = {name: stream_table(spark, tables_dir, name, max_files_per_trigger) for name in feeds}
+    streams |= {name: narrow(streams[name]) for name, narrow in (prepare or {}).items()}
     schemas = {name: rows.schema for name, rows in streams.items()}
     tagged = tagged_union(streams)
     nothing = {name: spark.createDataFrame([], sinks.stored(schemas[name])).drop(sinks.RUN_COL, sinks.BATCH_COL) for name in feeds}
@@ -96,10 +101,11 @@ def run_hourly_recompute(
         summary(empty).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{base}/schema/summary")
 
     def replace(rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(OUT_HOUR).parquet(f"{base}/{name}")
+
+    def by_span(rows: DataFrame) -> DataFrame:
         # One file per span, or several if it is busy, instead of one per span and task.
-        rows.hint("rebalance", F.col(OUT_HOUR)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            OUT_HOUR
-        ).parquet(f"{base}/{name}")
+        return rows.hint("rebalance", F.col(OUT_HOUR))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -116,9 +122,10 @@ def run_hourly_recompute(
             name: sinks.read_written(session, f"{base}/store/{name}", sinks.stored(schemas[name])).drop(sinks.RUN_COL, sinks.BATCH_COL)
             for name in feeds
         }
-        replace(compute(stores, hours), "out")
+        out = compute(stores, hours)
+        replace(out if in_order else by_span(out), "out")
         if summary:
-            replace(summary(_written(session, base, "out").where(F.col(OUT_HOUR).isin(hours))), "summary")
+            replace(by_span(summary(_written(session, base, "out").where(F.col(OUT_HOUR).isin(hours)))), "summary")
 
     writer = tagged.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -139,8 +146,8 @@ def _in_hours(df: DataFrame, hours: list[int], shift: int = 0) -> DataFrame:
     return df.where(F.col(sinks.HOUR_COL).isin(wanted)).drop(sinks.HOUR_COL)
 
 
-def _order_rows(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
-    return conversions.order_totals(_in_hours(stores["shop_orders"], hours).select(*SCHEMAS["shop_orders"].fieldNames()))
+#: Of an order, the jobs below need the total only; its lines make up most of it.
+ORDER_TOTALS = {"shop_orders": conversions.order_totals}
 
 
 # --------------------------------------------------------------- window join
@@ -154,8 +161,8 @@ def _window_join_affected(fresh: dict[str, DataFrame]) -> DataFrame:
 
 def _window_join_compute(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
     # 10-second windows never cross an hour, so each hour is computed from its own rows.
-    pairs = conversions.window_join_pairs(_order_rows(stores, hours), _in_hours(stores["rate_ticks"], hours))
-    return pairs.withColumn(OUT_HOUR, hour_of("window_start"))
+    pairs = conversions.window_join_pairs(_in_hours(stores["shop_orders"], hours), _in_hours(stores["rate_ticks"], hours), SPAN)
+    return pairs.withColumnRenamed("span_start", OUT_HOUR)
 
 
 def run_order_conversion_window_join(
@@ -165,7 +172,7 @@ def run_order_conversion_window_join(
     """Orders and rates as streams, every pair in the same 10-second window, exact and resumable."""
     return run_hourly_recompute(
         spark, tables_dir, ["shop_orders", "rate_ticks"], _window_join_affected, _window_join_compute,
-        base, checkpoint, max_files_per_trigger, trigger,
+        base, checkpoint, max_files_per_trigger, trigger, prepare=ORDER_TOTALS, in_order=True,
     )
 
 
@@ -182,12 +189,10 @@ def _interval_affected(fresh: dict[str, DataFrame]) -> DataFrame:
 
 
 def _interval_compute(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
-    orders = _order_rows(stores, hours)
+    # Output hours follow the order; its rates may lie in the neighbouring hour.
     rates = _in_hours(stores["rate_ticks"], hours, shift=1)
-    pairs = conversions.interval_join_pairs(orders, rates)
-    # Output hours follow the order; the order's time is recovered from the pair.
-    with_hour = pairs.join(orders.select("order_seq", hour_of("ts").alias(OUT_HOUR)), "order_seq")
-    return with_hour
+    pairs = conversions.interval_join_pairs(_in_hours(stores["shop_orders"], hours), rates, SPAN)
+    return pairs.withColumnRenamed("span_start", OUT_HOUR)
 
 
 def run_order_conversion_interval_join(
@@ -197,7 +202,7 @@ def run_order_conversion_interval_join(
     """Orders and rates as streams, every pair set within half a second, no row dropped for lateness."""
     return run_hourly_recompute(
         spark, tables_dir, ["shop_orders", "rate_ticks"], _interval_affected, _interval_compute,
-        base, checkpoint, max_files_per_trigger, trigger,
+        base, checkpoint, max_files_per_trigger, trigger, prepare=ORDER_TOTALS, in_order=True,
     )
 
 
@@ -220,7 +225,7 @@ def run_window_cogroup(
     """Per currency and 10-second window, both feeds' ids, kept exact as late rows arrive."""
     return run_hourly_recompute(
         spark, tables_dir, ["shop_orders", "rate_ticks"], _window_join_affected, _cogroup_compute,
-        base, checkpoint, max_files_per_trigger, trigger,
+        base, checkpoint, max_files_per_trigger, trigger, prepare=ORDER_TOTALS,
     )
 
 
@@ -228,7 +233,7 @@ def run_window_cogroup(
 
 
 def _usd_compute(stores: dict[str, DataFrame], hours: list[int]) -> DataFrame:
-    orders = _order_rows(stores, hours)
+    orders = _in_hours(stores["shop_orders"], hours)
     joined = conversions.orders_at_usd_rates(orders, _in_hours(stores["rate_ticks"], hours))
     return conversions.usd_exchange(joined).join(orders.select("order_seq", hour_of("ts").alias(OUT_HOUR)), "order_seq")
 
@@ -240,7 +245,7 @@ def run_order_usd_left_join(
     """Every order shown in dollars at its window's last USD rate (or in yuan), from the live feeds."""
     return run_hourly_recompute(
         spark, tables_dir, ["shop_orders", "rate_ticks"], _window_join_affected, _usd_compute,
-        base, checkpoint, max_files_per_trigger, trigger,
+        base, checkpoint, max_files_per_trigger, trigger, prepare=ORDER_TOTALS,
     )
 
 
@@ -261,7 +266,7 @@ def _usd_days_affected(fresh: dict[str, DataFrame]) -> DataFrame:
 def _usd_days_compute(stores: dict[str, DataFrame], days: list[int]) -> DataFrame:
     # Output partitions are whole UTC days here; a day's rows are its 24 hours of the stores.
     hours = [d + h for d in days for h in range(0, SECONDS_PER_DAY, SPAN)]
-    orders = _order_rows(stores, hours)
+    orders = _in_hours(stores["shop_orders"], hours)
     joined = conversions.orders_at_usd_rates(orders, _in_hours(stores["rate_ticks"], hours))
     daily = conversions.daily_usd_totals(joined)
     return daily.withColumn(OUT_HOUR, F.unix_date("day").cast("long") * F.lit(SECONDS_PER_DAY))
@@ -274,7 +279,7 @@ def run_daily_usd_order_revenue(
     """Per day, yuan orders in dollars and the unconverted rest, rebuilt for the days a batch touches."""
     return run_hourly_recompute(
         spark, tables_dir, ["shop_orders", "rate_ticks"], _usd_days_affected, _usd_days_compute,
-        base, checkpoint, max_files_per_trigger, trigger,
+        base, checkpoint, max_files_per_trigger, trigger, prepare=ORDER_TOTALS,
     )
 
 
@@ -366,7 +371,8 @@ def run_item_running_sum(
     """
     return run_hourly_recompute(
         spark, tables_dir, ["goods_sales"], _affected_sales(_qty_kept), _qty_within_spans,
-        base, checkpoint, max_files_per_trigger, trigger, _span_totals, ["sale_id", "ts", "category", "qty"],
+        base, checkpoint, max_files_per_trigger, trigger, _span_totals,
+        {"goods_sales": lambda sales: sales.select("sale_id", "ts", "category", "qty")},
     )
 
 

@@ -105,7 +105,8 @@ def insert_new_keys(
     spark = batch.sparkSession
     run = run_of(spark)
     attempt = (F.col(RUN_COL) == run) & (F.col(BATCH_COL) == batch_id)
-    fresh = batch.dropDuplicates([key])
+    # Shuffled first: else each task sorts all that it has read, and input splits can be much larger than partitions.
+    fresh = batch.repartition(F.col(key)).dropDuplicates([key])
     parts = [RUN_COL, BATCH_COL]
     if time_col is not None:
         fresh = fresh.withColumn(HOUR_COL, F.unix_seconds(time_col) - F.pmod(F.unix_seconds(time_col), F.lit(SPAN_SECONDS)))

@@ -13,6 +13,7 @@ import pytest
 from orchard.functions.events import decode_event
 from orchard.plans import coins, conversions, orders, sales, sales_windows, screen
 from orchard.sources.tables import COIN_CHANGES, GOODS_SALES, GOODS_TYPES, RATE_TICKS, SHOP_ORDERS
+from orchard.streaming import incremental, jobs
 
 T0 = datetime(2026, 11, 11, 0, 0, 0, tzinfo=timezone.utc)
 
@@ -179,3 +180,31 @@ def test_only_single_json_objects_are_good(spark):
     bad = ['{"event_id":1}{"event_id":2}', '{"event_id":1} x}', '{"event_id":1},{"event_id":2}', "[1]", '{"event_id":1}]}', "", '{"event_id":1', '{"a":1}],["end of line"],{}']
     rows = with_decoded(spark.createDataFrame([(x,) for x in good + bad], "line string")).collect()
     assert [r.line for r in rows if not r.is_bad] == good
+
+
+def test_pairs_come_in_order_of_their_spans_without_being_sorted(spark, tables):
+    span_s, end = 6 * 3600, 6 * 3600 * 1000
+    line = [("G", "a", D("10.00"), "CNY", 1)]
+    write(spark, tables, "shop_orders", SHOP_ORDERS, [order(1, 1000, "CNY", line), order(2, end - 1, "CNY", line), order(3, end, "CNY", line)])
+    write(spark, tables, "rate_ticks", RATE_TICKS, [rate(10, 1200, "CNY", "USD", "6.00"), rate(11, end + 100, "CNY", "USD", "5.00")])
+    orders_, rates_ = conversions.orders_with_totals(spark, tables), spark.read.parquet(f"{tables}/rate_ticks.parquet")
+    start = int(T0.timestamp())
+    for pair_up, want in (
+        (conversions.window_join_pairs, {(1, 10, start), (3, 11, start + span_s)}),
+        (conversions.interval_join_pairs, {(1, 10, start), (2, 11, start), (3, 11, start + span_s)}),
+    ):
+        pairs = pair_up(orders_, rates_, span_s).sortWithinPartitions("span_start")
+        above_join, join, _ = pairs._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")
+        assert join and "Sort [" not in above_join and "Exchange" not in above_join
+        assert {(r.order_seq, r.rate_seq, r.span_start) for r in pairs.collect()} == want
+
+
+def test_window_join_stream_stores_order_totals_only(spark, tables):
+    line = [("G", "a", D("10.00"), "CNY", 1)]
+    write(spark, tables, "shop_orders", SHOP_ORDERS, [order(1, 1000, "CNY", line)] * 2)
+    write(spark, tables, "rate_ticks", RATE_TICKS, [rate(10, 1200, "CNY", "USD", "6.00")])
+    base = f"{tables}/job"
+    jobs.finish(incremental.run_order_conversion_window_join(spark, tables, base, f"{tables}/ck"))
+    assert [(r.order_seq, r.rate_seq, r.converted) for r in incremental.read_output(spark, base).collect()] == [(1, 10, "1.67")]
+    stored = spark.read.parquet(f"{base}/store/shop_orders")
+    assert "goods" not in stored.columns and [r.total_amt for r in stored.collect()] == [D("10.00")]
