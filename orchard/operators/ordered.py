category_total_changelog: one small summary for all running sums

Symptom: The changelog shuffled about ten times as much as it read.
Evidence: Over 3.6 million sales (60 MB) it wrote 571 MB and read 835 MB of shuffle data, in 1307 task seconds a GB. Running sums kept a summary row per category and second, nearly as many rows as sales, and shuffled it several times for each of the two sums.
Fix: Running sums keep one summary row per minute, compute all sums from the same summary, and shuffle no copies of the summed values. A row without a value now repeats the total before it, where it sometimes had null; no query here sums such rows.
Effect: at 1 GB of input CPU 864 -> 524 s, shuffle 3.95 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 604 -> 377 MB; at 6 GB of input CPU 3638 -> 2204 s, shuffle 19.75 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 830 -> 540 s, shuffle 3.95 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 604 -> 377 MB.

@@ -67,41 +67,41 @@ def _join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str], present:
 FAN_OUT = 1024
 
 
-def _exclusive_prefix(summary: DataFrame, keys: Sequence[str], value: str, kind: str) -> DataFrame:
-    """What all earlier buckets of a key contribute: ``keys, bucket, _carry``.
+def _exclusive_prefix(
+    summary: DataFrame, keys: Sequence[str], carries: dict[str, str], kind: str, present: bool = False
+) -> DataFrame:
+    """What all earlier buckets of a key contribute: ``keys, bucket`` and a column per entry of ``carries``.
 
+    ``carries`` maps each output column to the summary column it is made of.
     ``kind`` is ``sum``, ``max`` or ``last`` (the value of the latest earlier
     bucket). Computed on two levels (buckets within a group of FAN_OUT
     buckets, then groups), so no window holds more than FAN_OUT or
     buckets/FAN_OUT rows per key. Null where no earlier bucket exists.
+    ``present`` promises keys without nulls: both levels then read the same
+    shuffled summary.
     """
-    grp = F.floor(F.col(_BUCKET) / F.lit(FAN_OUT)).cast("long")
-    s = summary.withColumn("_grp", grp)
-    in_grp = Window.partitionBy(*keys, "_grp").orderBy(_BUCKET)
-    over_grp = Window.partitionBy(*keys).orderBy("_grp")
     if kind == "sum":
-        s = s.withColumn("_in", F.sum(value).over(in_grp.rowsBetween(Window.unboundedPreceding, -1)))
-        g = s.groupBy(*keys, "_grp").agg(F.sum(value).alias("_g"))
-        g = g.select(*keys, "_grp", F.sum("_g").over(over_grp.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-        out = _null_safe_join(s, g, [*keys, "_grp"], "inner")
-        carry = F.when(F.col("_in").isNull() & F.col("_before").isNull(), F.lit(None)).otherwise(
-            F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
+        total = F.sum
+        earlier = lambda c, w: F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        both = lambda a, b: F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
+            F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
         )
     elif kind == "max":
-        s = s.withColumn("_in", F.max(value).over(in_grp.rowsBetween(Window.unboundedPreceding, -1)))
-        g = s.groupBy(*keys, "_grp").agg(F.max(value).alias("_g"))
-        g = g.select(*keys, "_grp", F.max("_g").over(over_grp.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-        out = _null_safe_join(s, g, [*keys, "_grp"], "inner")
-        carry = F.greatest("_in", "_before")
+        total, both = F.max, F.greatest
+        earlier = lambda c, w: F.max(c).over(w.rowsBetween(Window.unboundedPreceding, -1))
     elif kind == "last":
-        s = s.withColumn("_in", F.lag(value).over(in_grp))
-        g = s.groupBy(*keys, "_grp").agg(F.max_by(value, _BUCKET).alias("_g"))
-        g = g.select(*keys, "_grp", F.lag("_g").over(over_grp).alias("_before"))
-        out = _null_safe_join(s, g, [*keys, "_grp"], "inner")
-        carry = F.coalesce(F.col("_in"), F.col("_before"))
+        total, both = lambda c: F.max_by(c, _BUCKET), F.coalesce
+        earlier = lambda c, w: F.lag(c).over(w)
     else:
         raise ValueError(kind)
-    return out.select(*keys, _BUCKET, carry.alias("_carry"))
+    s = summary.withColumn("_grp", F.floor(F.col(_BUCKET) / F.lit(FAN_OUT)).cast("long"))
+    in_grp = Window.partitionBy(*keys, "_grp").orderBy(_BUCKET)
+    over_grp = Window.partitionBy(*keys).orderBy("_grp")
+    g = s.groupBy(*keys, "_grp").agg(*[total(value).alias(f"_g_{name}") for name, value in carries.items()])
+    g = g.select(*keys, "_grp", *[earlier(f"_g_{name}", over_grp).alias(f"_before_{name}") for name in carries])
+    s = s.select(*keys, _BUCKET, "_grp", *[earlier(value, in_grp).alias(f"_in_{name}") for name, value in carries.items()])
+    out = _null_safe_join(s, g, [*keys, "_grp"], "inner", keys if present else ())
+    return out.select(*keys, _BUCKET, *[both(F.col(f"_in_{name}"), F.col(f"_before_{name}")).alias(name) for name in carries])
 
 
 def running_sums(
@@ -109,7 +109,7 @@ def running_sums(
     keys: Sequence[str],
     order: Sequence[str],
     sums: dict[str, Column | str],
-    bucket_seconds: int = 1,
+    bucket_seconds: int = 60,
     keys_present: bool = False,
 ) -> DataFrame:
     """Add inclusive running sums per key in ``order``.
@@ -118,26 +118,22 @@ def running_sums(
     entry of ``sums`` maps an output column to the value summed; a constant 1
     gives the 1-based position of the row within its key. ``keys_present``
     promises keys without nulls, which saves one shuffle of the rows.
+    A bucket should hold many rows of a busy key: with hardly more than one,
+    the per-bucket summary is as large as the input.
     """
-    ts = order[0]
-    b = _bucketed(df, ts, bucket_seconds)
-    for name, value in sums.items():
-        b = b.withColumn(f"_v_{name}", times.col_of(value))
-    inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    for name in sums:
-        b = b.withColumn(f"_in_{name}", F.sum(f"_v_{name}").over(inside))
+    b = _bucketed(df, order[0], bucket_seconds)
+    per_bucket = b.groupBy(*keys, _BUCKET).agg(*[F.sum(times.col_of(v)).alias(f"_tot_{n}") for n, v in sums.items()])
+    carry = _exclusive_prefix(per_bucket, keys, {f"_carry_{n}": f"_tot_{n}" for n in sums}, "sum", keys_present)
 
-    per_bucket = b.groupBy(*keys, _BUCKET).agg(*[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in sums])
-    carry = None
-    for n in sums:
-        part = _exclusive_prefix(per_bucket, keys, f"_tot_{n}", "sum").withColumnRenamed("_carry", f"_carry_{n}")
-        carry = part if carry is None else _null_safe_join(carry, part, [*keys, _BUCKET], "inner")
+    inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumns({f"_in_{n}": F.sum(times.col_of(v)).over(inside) for n, v in sums.items()})
     out = _join_back(b, carry, keys, keys_present)
     for name in sums:
         carried = F.col(f"_carry_{name}")
         inner = F.col(f"_in_{name}")
-        out = out.withColumn(name, F.when(carried.isNull(), inner).otherwise(inner + carried))
-    return out.drop(_BUCKET, *[f"_{p}_{n}" for n in sums for p in ("v", "in", "carry")])
+        # A row without a value, first in its bucket, has the total of the buckets before.
+        out = out.withColumn(name, F.when(carried.isNull(), inner).otherwise(F.coalesce(inner + carried, carried)))
+    return out.drop(_BUCKET, *[f"_{p}_{n}" for n in sums for p in ("in", "carry")])
 
 
 def positions(
@@ -174,7 +170,7 @@ def previous_row(
     last_in_bucket = b.groupBy(*keys, _BUCKET).agg(
         F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_last")
     )
-    carry = _exclusive_prefix(last_in_bucket, keys, "_last", "last").withColumnRenamed("_carry", "_prev_bucket")
+    carry = _exclusive_prefix(last_in_bucket, keys, {"_prev_bucket": "_last"}, "last")
     out = _join_back(b, carry, keys, keys_present)
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"))
     for c in carried:
@@ -200,7 +196,7 @@ def running_max_before(
     inside = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_in_max", F.max(value).over(inside))
     per_bucket = b.groupBy(_BUCKET).agg(F.max(value).alias("_bucket_max"))
-    carry = _exclusive_prefix(per_bucket, [], "_bucket_max", "max").withColumnRenamed("_carry", "_carry_max")
+    carry = _exclusive_prefix(per_bucket, [], {"_carry_max": "_bucket_max"}, "max")
     out = _join_back(b, carry, [])
     return out.withColumn(name, F.greatest("_in_max", "_carry_max")).drop(_BUCKET, "_in_max", "_carry_max")
 

@@ -48,6 +48,33 @@ def test_running_sums_previous_and_max(spark, monkeypatch, fan_out):
         best = v if best is None else max(best, v)
 
 
+@pytest.mark.parametrize("bucket_seconds", [1, 60])
+def test_running_sums_of_odd_rows(spark, bucket_seconds):
+    """Keys, times and values may be null and rows may be equal; a row without a value repeats the total before it."""
+    second = lambda s: T0 + timedelta(seconds=s)
+    rows = [
+        ("a", None, 1, 5), ("a", second(0), 2, None), ("a", second(5), 3, 2), ("a", second(70), 4, None), ("a", second(70), 5, -3),
+        (None, second(1), 6, 4), (None, second(90), 7, 1), ("b", second(2), 8, None), ("c", second(3), 9, 7), ("c", second(3), 9, 7),
+    ]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id long, v int")
+    sums = lambda rows: ordered.running_sums(rows, ["k"], ["ts", "id"], {"total": "v", "pos": ordered.F.lit(1)}, bucket_seconds)
+    got = sorted((r.id, r.total, r.pos) for r in sums(df).collect())
+    assert got == [(1, 5, 1), (2, 5, 2), (3, 7, 3), (4, 7, 4), (5, 4, 5), (6, 4, 1), (7, 5, 2), (8, None, 1), (9, 7, 1), (9, 14, 2)]
+    assert sums(df.limit(0)).collect() == []
+
+
+def test_running_sums_share_one_small_summary(spark, scratch_dir):
+    """The input is read for the rows and for one summary, whatever the number of sums."""
+    rows = [(i, "ab"[i % 2], T0 + timedelta(seconds=i), i) for i in range(240)]
+    spark.createDataFrame(rows, "id long, k string, ts timestamp, v int").write.parquet(f"{scratch_dir}/rows")
+    df = spark.read.parquet(f"{scratch_dir}/rows").where("k IS NOT NULL")
+    out = ordered.running_sums(df, ["k"], ["ts", "id"], {"total": "v", "pos": ordered.F.lit(1)}, keys_present=True)
+    assert out.where("id = 239").select("total", "pos").collect() == [(sum(range(1, 240, 2)), 120)]
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 2
+
+
 def test_running_reduce_with_user_combiners(spark):
     rows = _rows(300, 11)
     df = spark.createDataFrame(rows, "id long, k string, ts timestamp, v int")
