app_event_running_counts: decode fewer lines, and each field once

Symptom: Counting events took far more CPU than reading and counting them needs.
Evidence: Over 502,500 lines (25 MB) it took 2466 task seconds a GB, 2198 of them in the JVM and 62 in garbage collection, nearly all in three stages that each decoded every line. Filters and later columns checked the JSON kinds of all fields again.
Fix: A good line spells its event id as a plain integer, so only lines with the digits of the counted id are shuffled and decoded. Each field's kind and value are read once and then only compared; all queries over decoded events gain from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 885 -> 286 s, shuffle 0.64 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 153 -> 73 MB; at 6 GB of input CPU 3477 -> 786 s, shuffle 3.76 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 369 -> 252 MB; with hot keys, at 1 GB of input CPU 772 -> 280 s, shuffle 0.64 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 153 -> 73 MB.

@@ -14,6 +14,8 @@ value's JSON kind, so the whole check runs in the JVM without Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,36 +57,36 @@ def _parse(text: Column) -> Column:
 
 
 def _raw_fields(v: Column, text: Column) -> Column:
-    """Whether the line is one JSON object, and each field as a variant (null when absent)."""
+    """Whether the line is one JSON object, and each field's JSON kind and typed value (null when absent).
+
+    A line of this shape starts with a brace, so its first value is an object.
+    """
     alone = (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
-    shape_ok = alone & text.rlike(_SHAPE) & F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
     return F.struct(
-        F.coalesce(shape_ok, F.lit(False)).alias("_shape"),
-        *[F.try_variant_get(v, f"$[0].{name}", "variant").alias(f"_raw_{name}") for name, _ in EVENT_FIELDS],
+        F.coalesce(alone & text.rlike(_SHAPE), F.lit(False)).alias("_shape"),
+        *[F.schema_of_variant(F.try_variant_get(v, f"$[0].{name}", "variant")).alias(f"_kind_{name}") for name, _ in EVENT_FIELDS],
+        *[F.try_variant_get(v, f"$[0].{name}", kind).alias(f"_value_{name}") for name, kind in EVENT_FIELDS],
     )
 
 
-def _decoded_columns(raw: dict[str, Column], shape_ok: Column) -> list[Column]:
-    """``is_bad``, ``defaulted`` and the seven typed fields from the per-field variants."""
+def _decoded_columns(raw: Callable[[str], Column]) -> list[Column]:
+    """``is_bad``, ``defaulted`` and the seven typed fields from what :func:`_raw_fields` found."""
     field_ok = []
     absent = []
     values = {}
     for name, kind in EVENT_FIELDS:
-        r = raw[name]
-        k = F.schema_of_variant(r)
-        missing = r.isNull() | (k == _NULL_KIND)
+        k, typed = raw(f"_kind_{name}"), raw(f"_value_{name}")
+        missing = k.isNull() | (k == _NULL_KIND)
         if kind in ("int", "bigint"):
-            typed = F.try_variant_get(r, "$", kind)
             ok = missing | ((k == _INTEGER_KIND) & typed.isNotNull())
             default = F.lit(NUMBER_DEFAULT).cast(kind)
         else:
-            typed = F.try_variant_get(r, "$", "string")
             ok = missing | (k == _STRING_KIND)
             default = F.lit(TEXT_DEFAULT)
         field_ok.append(ok)
         absent.append(missing)
         values[name] = F.when(missing, default).otherwise(typed)
-    good = shape_ok
+    good = raw("_shape")
     for ok in field_ok:
         good = good & ok
     good = F.coalesce(good, F.lit(False))
@@ -107,22 +109,21 @@ def decode_event(line: Column | str) -> Column:
     :func:`with_decoded`, which parses each line exactly once.
     """
     text = col_of(line)
-    raw = _raw_fields(_parse(text), text)
-    return F.struct(*_decoded_columns({n: raw[f"_raw_{n}"] for n, _ in EVENT_FIELDS}, raw["_shape"]))
+    return F.struct(*_decoded_columns(_raw_fields(_parse(text), text).getField))
 
 
 def with_decoded(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``is_bad``, ``defaulted`` and the seven decoded fields to ``df``.
 
-    The line is parsed once in its own projection and its seven fields are
-    pulled out through a one-row ``inline`` generator. Later filters on
-    decoded fields then stay above the generator instead of being rewritten
-    into the scan with one JSON parse per field reference.
+    The line is parsed once in its own projection and the kinds and values of
+    its seven fields are pulled out through a one-row ``inline`` generator.
+    Later filters on decoded fields then stay above the generator instead of
+    being rewritten into the scan with one JSON parse per field reference, and
+    only compare what the generator found.
     """
     parsed = df.withColumn("_v", _parse(F.col(line)))
     extracted = parsed.select(*df.columns, F.inline(F.array(_raw_fields(F.col("_v"), F.col(line)))))
-    raw = {n: F.col(f"_raw_{n}") for n, _ in EVENT_FIELDS}
-    return extracted.select(*df.columns, *_decoded_columns(raw, F.col("_shape")))
+    return extracted.select(*df.columns, *_decoded_columns(F.col))
 
 
 def event_map_key(app_id: Column | str, platform_id: Column | str) -> Column:

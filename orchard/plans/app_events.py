@@ -43,18 +43,23 @@ def quarantined(lines: DataFrame) -> DataFrame:
     return decoded(lines).where(F.col("is_bad")).select("line_id", "arrival_ts", "line")
 
 
-def app_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def app_event_ingest(spark: SparkSession, tables_dir: str, containing: str | None = None) -> DataFrame:
     """Each distinct line decoded into typed rows; bad lines are left to the quarantine.
 
+    With ``containing``, only lines that hold this text are shuffled and decoded.
     The streaming job :func:`orchard.streaming.jobs.run_app_event_ingest`
     writes these rows and the quarantine from a chosen start position.
     """
-    return good_events(distinct_records(spark, tables_dir, "app_event_lines", ["line_id", "shard", "arrival_ts", "line"]))
+    lines = distinct_records(spark, tables_dir, "app_event_lines", ["line_id", "shard", "arrival_ts", "line"])
+    return good_events(lines if containing is None else lines.where(F.col("line").contains(containing)))
 
 
 def counted_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good distinct events with the counted event id."""
-    return app_event_ingest(spark, tables_dir).where(F.col("event_id") == COUNTED_EVENT_ID)
+    """Good distinct events with the counted event id.
+
+    A good line spells its id as a plain integer, so only lines with these digits are decoded.
+    """
+    return app_event_ingest(spark, tables_dir, str(COUNTED_EVENT_ID)).where(F.col("event_id") == COUNTED_EVENT_ID)
 
 
 def app_event_platform_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from decimal import Decimal
 import pytest
 
 from orchard.functions.events import decode_event
-from orchard.plans import coins, conversions, orders, sales, sales_windows, screen
-from orchard.sources.tables import COIN_CHANGES, GOODS_SALES, GOODS_TYPES, RATE_TICKS, SHOP_ORDERS
+from orchard.plans import app_events, coins, conversions, orders, sales, sales_windows, screen
+from orchard.sources.tables import APP_EVENT_LINES, COIN_CHANGES, GOODS_SALES, GOODS_TYPES, RATE_TICKS, SHOP_ORDERS
 from orchard.streaming import incremental, jobs
 
 T0 = datetime(2026, 11, 11, 0, 0, 0, tzinfo=timezone.utc)
@@ -99,6 +99,27 @@ def test_decode_defaults_and_bad_kinds(spark):
     assert got[1].event_id is None and got[8].event_id == 0 and got[8].open_id == "null"
 
 
+def test_running_counts_decode_only_lines_with_the_counted_id(spark, tables):
+    # Made-up event lines: the id in other spellings and places, none at all, a copy, and empty lines.
+    lines = [
+        '{"event_id":102, "app_id":1}', '{"app_id":1,"event_id" : 102 }', '{"event_id":"102", "app_id":1}', '{"event_id":102.0}',
+        '{"event_id":1.02e2}', '{"event_id":101, "open_id":"102"}', '{"open_id":"102"}', '{"event_id":102', "", None,
+        '{"event\\u005fid":102, "app_id":1}', '{"event_id":102, "platform_id":null}',
+    ]
+    rows = [(i, "s", at(1000 * i), line) for i, line in enumerate(lines)]
+    write(spark, tables, "app_event_lines", APP_EVENT_LINES, [*rows, rows[0]])
+    out = app_events.app_event_running_counts(spark, tables)
+    one, none = "appId:1 platformId:0 ", "appId:0 platformId:0 "
+    assert sorted(tuple(r) for r in out.collect()) == [(0, one, 1), (1, one, 2), (10, one, 3), (11, none, 1)]
+    assert "StringContains(line,102)" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_field_is_decoded_once(spark):
+    lines = spark.createDataFrame([(1, "s", at(0), '{"event_id":102}')], APP_EVENT_LINES)
+    plan = app_events.good_events(lines).where("event_id = 102")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("schemaOfVariant(") == len(app_events.FIELD_NAMES)
+
+
 def test_count_windows_tails_and_firings(spark, tables):
     write(spark, tables, "goods_sales", GOODS_SALES, [sale(i, 1000 * i, "a" if i % 2 else "b", qty=1) for i in range(27)])
     tumbling = sales_windows.tumbling_count_window(spark, tables).orderBy("window_no").collect()
