@@ -109,13 +109,14 @@ def insert_new_keys(
     fresh = batch.repartition(F.col(key)).dropDuplicates([key])
     parts = [RUN_COL, BATCH_COL]
     if time_col is not None:
-        fresh = fresh.withColumn(HOUR_COL, F.unix_seconds(time_col) - F.pmod(F.unix_seconds(time_col), F.lit(SPAN_SECONDS)))
+        hour = F.unix_seconds(time_col) - F.pmod(F.unix_seconds(time_col), F.lit(SPAN_SECONDS))
+        fresh = fresh.withColumn(HOUR_COL, hour)
         parts = [HOUR_COL, RUN_COL, BATCH_COL]
     existing = read_batches(spark, path)
     if existing is not None:
         seen = existing.where(~attempt)
         if time_col is not None:
-            hours = [r[0] for r in fresh.select(HOUR_COL).distinct().collect()]
+            hours = [r[0] for r in batch.select(hour.alias(HOUR_COL)).distinct().collect()]
             seen = seen.where(F.col(HOUR_COL).isin(hours))
             fresh = fresh.join(seen.select(HOUR_COL, key), [HOUR_COL, key], "left_anti")
         else:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orchard.plans.sales import ITEM_RUNNING_SUM_SQL
 from orchard.sources.tables import SCHEMAS, table_path
@@ -83,3 +84,27 @@ def test_running_sums_store_only_what_they_need(spark, scratch_dir):
     jobs.finish(incremental.run_item_running_sum(spark, tables_dir("sf0.001"), scratch_dir, f"{scratch_dir}/checkpoint", None))
     stored = sinks.read_table(spark, f"{scratch_dir}/store/goods_sales")
     assert sorted(stored.columns) == ["category", "qty", "sale_id", "ts"]
+
+
+def test_a_merge_finds_the_spans_of_its_batch_without_a_shuffle_of_the_rows(spark, scratch_dir, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    collect = frame.collect
+    sold = lambda low, high: spark.range(low, high).select("id", F.timestamp_seconds(F.col("id") * 3600).alias("ts"))
+    first = sold(0, 4)
+    sinks.insert_new_keys(first, 0, f"{scratch_dir}/table", "id", "ts")
+    monkeypatch.setattr(frame, "collect", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or collect(df))
+    more = first.union(sold(3, 6)).union(spark.range(9, 10).select("id", F.lit(None).cast("timestamp")))
+    sinks.insert_new_keys(more, 1, f"{scratch_dir}/table", "id", "ts")
+    assert plans and not any("Repartition" in plan for plan in plans)
+    assert sorted(r.id for r in sinks.read_table(spark, f"{scratch_dir}/table").collect()) == [0, 1, 2, 3, 4, 5, 9]
+
+
+def test_running_sums_read_the_stored_sales_twice(spark, scratch_dir):
+    """Once for the sales and once for their summary."""
+    jobs.finish(incremental.run_item_running_sum(spark, tables_dir("sf0.001"), scratch_dir, f"{scratch_dir}/checkpoint", None))
+    stored = spark.read.parquet(f"{scratch_dir}/store/goods_sales")
+    hours = [r[0] for r in stored.select(sinks.HOUR_COL).distinct().collect()]
+    out = incremental._qty_within_spans({"goods_sales": stored}, hours)
+    assert len(out.collect()) == spark.read.parquet(f"{scratch_dir}/out").count()
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 2
